@@ -168,3 +168,131 @@ __all__ = [
     "price_iqr_fences", "price_outlier_count", "price_outlier_retention", "seller_describe",
     "seller_price_quartiles", "seller_share", "typed_duplicate_groups",
 ]
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+
+PREPARED_LISTINGS_SQL = """
+SELECT listing_id, updated_at, posted_by,
+       CAST(under_construction AS DOUBLE) <> 0 AS under_construction,
+       CAST(rera AS DOUBLE) <> 0 AS rera,
+       bhk_no,
+       CAST(ready_to_move AS DOUBLE) <> 0 AS ready_to_move,
+       CAST(resale AS DOUBLE) <> 0 AS resale,
+       address,
+       CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude,
+       CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+       CASE WHEN isnan(square_ft) THEN NULL ELSE square_ft END / 10.764 AS square_m,
+       CASE WHEN isnan(price_lacs) THEN NULL ELSE price_lacs END * 100000.0 / 94.94 AS price_gbp
+FROM listing_records
+"""
+
+PRICE_IQR_FENCES_SQL = f"""
+WITH p AS ({PREPARED_LISTINGS_SQL}),
+q AS (SELECT count(price_gbp) AS n,
+             quantile_cont(price_gbp, 0.25) AS q1,
+             quantile_cont(price_gbp, 0.75) AS q3 FROM p)
+SELECT n, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q
+"""
+
+PRICE_OUTLIER_RETENTION_SQL = f"""
+WITH p AS ({PREPARED_LISTINGS_SQL}), f AS ({PRICE_IQR_FENCES_SQL})
+SELECT count(*) AS n_before,
+       count(*) FILTER (WHERE price_gbp > lower AND price_gbp < upper) AS n_after,
+       count(*) FILTER (WHERE price_gbp < lower) AS n_below,
+       count(*) FILTER (WHERE price_gbp > upper) AS n_above,
+       count(*) FILTER (WHERE price_gbp = lower OR price_gbp = upper) AS n_on_fence,
+       count(*) FILTER (WHERE price_gbp IS NULL) AS n_null
+FROM p, f
+"""
+
+PRICE_OUTLIER_COUNT_SQL = f"""
+WITH p AS ({PREPARED_LISTINGS_SQL}), f AS ({PRICE_IQR_FENCES_SQL})
+SELECT count(price_gbp) AS n,
+       count(*) FILTER (WHERE price_gbp < lower OR price_gbp > upper) AS n_outliers
+FROM p, f
+"""
+
+PRICE_BOX_SUMMARY_SQL = f"""
+WITH p AS ({PREPARED_LISTINGS_SQL}),
+q AS (SELECT quantile_cont(price_gbp, 0.25) AS q1, quantile_cont(price_gbp, 0.5) AS median,
+             quantile_cont(price_gbp, 0.75) AS q3 FROM p),
+f AS (SELECT q1, median, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT q1, median, q3, lower, upper,
+       min(price_gbp) FILTER (WHERE price_gbp >= lower) AS whisker_low,
+       max(price_gbp) FILTER (WHERE price_gbp <= upper) AS whisker_high,
+       count(*) FILTER (WHERE price_gbp < lower OR price_gbp > upper) AS n_outliers
+FROM p, f GROUP BY q1, median, q3, lower, upper
+"""
+
+PRICE_DESCRIBE_SQL = f"""
+WITH p AS ({PREPARED_LISTINGS_SQL})
+SELECT count(price_gbp) AS n, avg(price_gbp) AS mean, stddev_samp(price_gbp) AS std,
+       min(price_gbp) AS min, quantile_cont(price_gbp, 0.25) AS q1,
+       quantile_cont(price_gbp, 0.5) AS median, quantile_cont(price_gbp, 0.75) AS q3,
+       max(price_gbp) AS max
+FROM p
+"""
+
+SELLER_PRICE_QUARTILES_SQL = f"""
+WITH p AS ({PREPARED_LISTINGS_SQL})
+SELECT posted_by, count(price_gbp) AS n, min(price_gbp) AS min,
+       quantile_cont(price_gbp, 0.25) AS q1, quantile_cont(price_gbp, 0.5) AS median,
+       quantile_cont(price_gbp, 0.75) AS q3, max(price_gbp) AS max
+FROM p GROUP BY posted_by
+"""
+
+TYPED_DUPLICATE_GROUPS_SQL = """
+SELECT posted_by, under_construction, rera, bhk_no, bhk_or_rk, square_ft, ready_to_move, resale,
+       address, longitude, latitude, price_lacs, count(*) AS n, count(DISTINCT listing_id) AS n_ids
+FROM listing_records
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+SELLER_SHARE_SQL = """
+WITH c AS (SELECT posted_by, count(*) AS n FROM listing_records WHERE posted_by IS NOT NULL GROUP BY posted_by)
+SELECT posted_by, n, 100.0 * n / sum(n) OVER () AS pct,
+       CAST(row_number() OVER (ORDER BY n DESC, posted_by) AS INTEGER) AS rank
+FROM c
+"""
+
+SELLER_DESCRIBE_SQL = """
+WITH c AS (SELECT posted_by, count(*) AS n FROM listing_records WHERE posted_by IS NOT NULL GROUP BY posted_by)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS n, count(*) AS n_distinct,
+       arg_min(posted_by, (-n, posted_by)) AS top, CAST(coalesce(max(n), 0) AS BIGINT) AS freq
+FROM c
+"""
+
+MISSING_VALUE_PROFILE_SQL = """
+UNPIVOT (
+  SELECT
+    {'n_rows': count(*), 'n_null': count(*) - count(listing_id), 'n_nan': 0, 'n_blank': 0} AS listing_id,
+    {'n_rows': count(*), 'n_null': count(*) - count(posted_by), 'n_nan': 0,
+     'n_blank': count(*) FILTER (WHERE regexp_full_match(posted_by, '[\\x00-\\x20]*'))} AS posted_by,
+    {'n_rows': count(*), 'n_null': count(*) - count(under_construction), 'n_nan': 0, 'n_blank': 0} AS under_construction,
+    {'n_rows': count(*), 'n_null': count(*) - count(rera), 'n_nan': 0, 'n_blank': 0} AS rera,
+    {'n_rows': count(*), 'n_null': count(*) - count(bhk_no), 'n_nan': 0, 'n_blank': 0} AS bhk_no,
+    {'n_rows': count(*), 'n_null': count(*) - count(bhk_or_rk), 'n_nan': 0,
+     'n_blank': count(*) FILTER (WHERE regexp_full_match(bhk_or_rk, '[\\x00-\\x20]*'))} AS bhk_or_rk,
+    {'n_rows': count(*), 'n_null': count(*) - count(square_ft), 'n_nan': count(*) FILTER (WHERE isnan(square_ft)), 'n_blank': 0} AS square_ft,
+    {'n_rows': count(*), 'n_null': count(*) - count(ready_to_move), 'n_nan': 0, 'n_blank': 0} AS ready_to_move,
+    {'n_rows': count(*), 'n_null': count(*) - count(resale), 'n_nan': 0, 'n_blank': 0} AS resale,
+    {'n_rows': count(*), 'n_null': count(*) - count(address), 'n_nan': 0,
+     'n_blank': count(*) FILTER (WHERE regexp_full_match(address, '[\\x00-\\x20]*'))} AS address,
+    {'n_rows': count(*), 'n_null': count(*) - count(longitude), 'n_nan': count(*) FILTER (WHERE isnan(longitude)), 'n_blank': 0} AS longitude,
+    {'n_rows': count(*), 'n_null': count(*) - count(latitude), 'n_nan': count(*) FILTER (WHERE isnan(latitude)), 'n_blank': 0} AS latitude,
+    {'n_rows': count(*), 'n_null': count(*) - count(price_lacs), 'n_nan': count(*) FILTER (WHERE isnan(price_lacs)), 'n_blank': 0} AS price_lacs,
+    {'n_rows': count(*), 'n_null': count(*) - count(listed_at), 'n_nan': 0, 'n_blank': 0} AS listed_at,
+    {'n_rows': count(*), 'n_null': count(*) - count(updated_at), 'n_nan': 0, 'n_blank': 0} AS updated_at,
+    {'n_rows': count(*), 'n_null': count(*) - count(received_at), 'n_nan': 0, 'n_blank': 0} AS received_at,
+    {'n_rows': count(*), 'n_null': count(*) - count(source_file), 'n_nan': 0,
+     'n_blank': count(*) FILTER (WHERE regexp_full_match(source_file, '[\\x00-\\x20]*'))} AS source_file
+  FROM listing_records
+) ON COLUMNS(*) INTO NAME column_name VALUE s
+"""
+MISSING_VALUE_PROFILE_SQL = f"""
+SELECT column_name, CAST(s.n_rows AS BIGINT) AS n_rows, CAST(s.n_null AS BIGINT) AS n_null,
+       CAST(s.n_nan AS BIGINT) AS n_nan, CAST(s.n_blank AS BIGINT) AS n_blank
+FROM ({MISSING_VALUE_PROFILE_SQL})
+"""

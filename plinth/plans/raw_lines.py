@@ -378,3 +378,152 @@ def _header_schema():
 
     base = cleaned_csv_schema()
     return T.StructType([T.StructField(h, f.dataType, True) for h, f in zip(CLEANED_HEADER_NAMES, base.fields)])
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above. Fields are taken as successive matches of
+# "any run of non-comma, non-quote characters and quoted sections, then a comma" over the
+# line with one comma appended, which splits a balanced CSV line at commas outside quotes.
+
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+RAW_FIELDS_CTE = """
+t AS (SELECT file_name, line_no, received_at, line, regexp_replace(line, '\\r$', '') AS text FROM listing_lines),
+f AS (SELECT *, regexp_extract_all(text || ',', '((?:[^,"]|"[^"]*")*),', 1) AS fs FROM t)
+"""
+
+_UNQUOTE = """list_transform(fs, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                  THEN replace(x[2:-2], '""', '"') ELSE x END)"""
+
+DUPLICATE_RECORD_REPORT_SQL = f"""
+WITH {RAW_FIELDS_CTE},
+r AS (SELECT CASE WHEN len(fs) >= 12 THEN array_to_string(fs[1:12], ',') END AS record FROM f)
+SELECT record, count(*) AS n FROM r WHERE record IS NOT NULL GROUP BY record HAVING count(*) >= 2
+"""
+
+DUPLICATE_FILE_SPREAD_SQL = f"""
+WITH {RAW_FIELDS_CTE},
+r AS (SELECT file_name, array_to_string(fs[1:12], ',') AS record FROM f WHERE len(fs) >= 12),
+k AS (SELECT record, file_name, count(*) AS k FROM r GROUP BY ALL)
+SELECT record, CAST(sum(k) AS BIGINT) AS n, count(*) AS n_files, max(k) AS max_in_file
+FROM k GROUP BY record HAVING sum(k) >= 2
+"""
+
+DUPLICATE_AUDIT_SUMMARY_SQL = f"""
+WITH {RAW_FIELDS_CTE},
+r AS (SELECT CASE WHEN len(fs) >= 12 THEN array_to_string(fs[1:12], ',') END AS record FROM f),
+c AS (SELECT record, count(*) AS n FROM r GROUP BY record)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS n_lines,
+       CAST(coalesce(sum(n) FILTER (WHERE record IS NULL), 0) AS BIGINT) AS n_rejected,
+       CAST(coalesce(sum(n) FILTER (WHERE record IS NOT NULL), 0) AS BIGINT) AS n_records,
+       count(*) FILTER (WHERE record IS NOT NULL) AS n_distinct,
+       count(*) FILTER (WHERE record IS NOT NULL AND n >= 2) AS n_groups,
+       CAST(coalesce(sum(n) FILTER (WHERE record IS NOT NULL), 0) AS BIGINT)
+         - count(*) FILTER (WHERE record IS NOT NULL) AS n_surplus
+FROM c
+"""
+
+DISTINCT_LISTING_LINES_SQL = f"""
+WITH {RAW_FIELDS_CTE}
+SELECT line, row_number() OVER (ORDER BY line) AS position FROM (SELECT DISTINCT text AS line FROM t)
+"""
+
+EMPTY_FIELD_CELLS_SQL = f"""
+WITH {RAW_FIELDS_CTE}
+SELECT file_name, line_no, CAST(i - 1 AS INTEGER) AS column_index
+FROM f, unnest(range(1, len(fs) + 1)) AS u(i)
+WHERE regexp_full_match(fs[i], '[\\x00-\\x20]*')
+"""
+
+BLANK_FIELD_COUNTS_SQL = f"""
+WITH e AS ({EMPTY_FIELD_CELLS_SQL})
+SELECT column_index, count(*) AS n_blank, count(DISTINCT file_name) AS n_files FROM e GROUP BY column_index
+"""
+
+HEADER_LINE_AUDIT_SQL = f"""
+WITH {RAW_FIELDS_CTE}
+SELECT file_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE text = '{RAW_HEADER}') AS n_headers,
+       min(line_no) FILTER (WHERE text = '{RAW_HEADER}') AS first_header_line,
+       coalesce(bool_or(line_no = 1 AND text = '{RAW_HEADER}'), false) AS header_first
+FROM t GROUP BY file_name
+"""
+
+GLOBAL_LINE_NUMBERS_SQL = """
+SELECT file_name, line_no, row_number() OVER (ORDER BY file_name, line_no) AS global_line FROM listing_lines
+"""
+
+_RAW_CHECKED_CTE = f"""
+{RAW_FIELDS_CTE},
+d AS (SELECT *, {_UNQUOTE} AS v FROM f WHERE text <> '{RAW_HEADER}' AND text <> ''),
+c AS (SELECT *,
+        CASE WHEN len(fs) <> 12 THEN 'field_count'
+             WHEN NOT (v[2] IN ('0', '1') AND v[3] IN ('0', '1') AND v[7] IN ('0', '1') AND v[8] IN ('0', '1')) THEN 'flag'
+             WHEN NOT (regexp_full_match(v[4], '[+-]?[0-9]+') AND TRY_CAST(v[4] AS INTEGER) IS NOT NULL) THEN 'bhk_no'
+             WHEN NOT (regexp_full_match(v[6], '{_DEC}') AND regexp_full_match(v[10], '{_DEC}')
+                       AND regexp_full_match(v[11], '{_DEC}') AND regexp_full_match(v[12], '{_DEC}')) THEN 'number'
+        END AS reason
+      FROM d)
+"""
+
+VALIDATED_LISTING_INGEST_SQL = f"""
+WITH {_RAW_CHECKED_CTE}
+SELECT file_name, line_no, received_at, nullif(v[1], '') AS posted_by,
+       CAST(v[2] AS INTEGER) AS under_construction, CAST(v[3] AS INTEGER) AS rera,
+       CAST(v[4] AS INTEGER) AS bhk_no, nullif(v[5], '') AS bhk_or_rk, CAST(v[6] AS DOUBLE) AS square_ft,
+       CAST(v[7] AS INTEGER) AS ready_to_move, CAST(v[8] AS INTEGER) AS resale, nullif(v[9], '') AS address,
+       CAST(v[10] AS DOUBLE) AS longitude, CAST(v[11] AS DOUBLE) AS latitude, CAST(v[12] AS DOUBLE) AS price_lacs
+FROM c WHERE reason IS NULL
+"""
+
+QUARANTINE_REASON_COUNTS_SQL = f"""
+WITH {_RAW_CHECKED_CTE}
+SELECT file_name, reason, count(*) AS n FROM c WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+DUPLICATE_EQUALITY_COMPARISON_SQL = f"""
+WITH {_RAW_CHECKED_CTE},
+a AS (SELECT text, nullif(v[1], '') AS p, CAST(v[2] AS INTEGER) AS uc, CAST(v[3] AS INTEGER) AS r,
+             CAST(v[4] AS INTEGER) AS b, nullif(v[5], '') AS k, CAST(v[6] AS DOUBLE) AS s,
+             CAST(v[7] AS INTEGER) AS m, CAST(v[8] AS INTEGER) AS z, nullif(v[9], '') AS ad,
+             CAST(v[10] AS DOUBLE) AS lo, CAST(v[11] AS DOUBLE) AS la, CAST(v[12] AS DOUBLE) AS pr
+      FROM c WHERE reason IS NULL),
+bt AS (SELECT text, count(*) AS k FROM a GROUP BY text),
+bv AS (SELECT count(*) AS k FROM a GROUP BY p, uc, r, b, k, s, m, z, ad, lo, la, pr)
+SELECT (SELECT count(*) FROM a) AS n_rows,
+       (SELECT count(*) FROM bt WHERE k >= 2) AS text_groups,
+       (SELECT count(*) FROM a) - (SELECT count(*) FROM bt) AS text_surplus,
+       (SELECT count(*) FROM bv WHERE k >= 2) AS value_groups,
+       (SELECT count(*) FROM a) - (SELECT count(*) FROM bv) AS value_surplus
+"""
+
+CONVERTED_LISTING_LINES_SQL = f"""
+WITH {RAW_FIELDS_CTE},
+d AS (SELECT *, {_UNQUOTE} AS v FROM f WHERE text <> '{RAW_HEADER}' AND text <> '')
+SELECT file_name, line_no, v[1] AS posted_by, v[2] AS under_construction, v[3] AS rera, v[4] AS bhk_no,
+       CAST(v[6] AS DOUBLE) / 10.7639104 AS square_m, v[7] AS ready_to_move, v[8] AS resale, v[9] AS address,
+       v[10] AS longitude, v[11] AS latitude, (CAST(v[12] AS DOUBLE) / 94.94) * 100000.0 AS price_gbp
+FROM d
+WHERE len(fs) = 12 AND regexp_full_match(v[6], '{_DEC}') AND regexp_full_match(v[12], '{_DEC}')
+"""
+
+CLEAN_LISTING_FILES_SQL = f"""
+WITH t AS (SELECT DISTINCT regexp_replace(line, '\\r$', '') AS text FROM listing_lines),
+f AS (SELECT *, regexp_extract_all(text || ',', '((?:[^,"]|"[^"]*")*),', 1) AS fs FROM t
+      WHERE text <> '{RAW_HEADER}' AND text <> ''),
+d AS (SELECT *, {_UNQUOTE} AS v FROM f)
+SELECT nullif(v[1], '') AS posted_by,
+       CAST(trunc(CAST(v[2] AS DOUBLE)) AS INTEGER) AS under_construction,
+       CAST(trunc(CAST(v[3] AS DOUBLE)) AS INTEGER) AS rera,
+       CAST(trunc(CAST(v[4] AS DOUBLE)) AS INTEGER) AS bhk_no,
+       CAST(v[6] AS DOUBLE) / 10.7639104 AS square_m,
+       CAST(trunc(CAST(v[7] AS DOUBLE)) AS INTEGER) AS ready_to_move,
+       CAST(trunc(CAST(v[8] AS DOUBLE)) AS INTEGER) AS resale,
+       nullif(v[9], '') AS address, TRY_CAST(v[10] AS DOUBLE) AS longitude, TRY_CAST(v[11] AS DOUBLE) AS latitude,
+       (CAST(v[12] AS DOUBLE) / 94.94) * 100000.0 AS price_gbp
+FROM d
+WHERE len(fs) = 12
+  AND regexp_full_match(v[2], '{_DEC}') AND regexp_full_match(v[3], '{_DEC}') AND regexp_full_match(v[4], '{_DEC}')
+  AND regexp_full_match(v[6], '{_DEC}') AND regexp_full_match(v[7], '{_DEC}') AND regexp_full_match(v[8], '{_DEC}')
+  AND regexp_full_match(v[12], '{_DEC}')
+"""
