@@ -172,6 +172,8 @@ __all__ = [
 
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+# NaN is tested through the text form of a double: on a view over Parquet, DuckDB derives
+# "never NaN" from the file statistics, which leave NaN out, and folds isnan() to false.
 
 PREPARED_LISTINGS_SQL = """
 SELECT listing_id, updated_at, posted_by,
@@ -181,10 +183,10 @@ SELECT listing_id, updated_at, posted_by,
        CAST(ready_to_move AS DOUBLE) <> 0 AS ready_to_move,
        CAST(resale AS DOUBLE) <> 0 AS resale,
        address,
-       CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude,
-       CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
-       CASE WHEN isnan(square_ft) THEN NULL ELSE square_ft END / 10.764 AS square_m,
-       CASE WHEN isnan(price_lacs) THEN NULL ELSE price_lacs END * 100000.0 / 94.94 AS price_gbp
+       CASE WHEN CAST(longitude AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE longitude END AS longitude,
+       CASE WHEN CAST(latitude AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE latitude END AS latitude,
+       CASE WHEN CAST(square_ft AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE square_ft END / 10.764 AS square_m,
+       CASE WHEN CAST(price_lacs AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE price_lacs END * 100000.0 / 94.94 AS price_gbp
 FROM listing_records
 """
 
@@ -275,14 +277,14 @@ UNPIVOT (
     {'n_rows': count(*), 'n_null': count(*) - count(bhk_no), 'n_nan': 0, 'n_blank': 0} AS bhk_no,
     {'n_rows': count(*), 'n_null': count(*) - count(bhk_or_rk), 'n_nan': 0,
      'n_blank': count(*) FILTER (WHERE regexp_full_match(bhk_or_rk, '[\\x00-\\x20]*'))} AS bhk_or_rk,
-    {'n_rows': count(*), 'n_null': count(*) - count(square_ft), 'n_nan': count(*) FILTER (WHERE isnan(square_ft)), 'n_blank': 0} AS square_ft,
+    {'n_rows': count(*), 'n_null': count(*) - count(square_ft), 'n_nan': count(*) FILTER (WHERE CAST(square_ft AS VARCHAR) IN ('nan', '-nan')), 'n_blank': 0} AS square_ft,
     {'n_rows': count(*), 'n_null': count(*) - count(ready_to_move), 'n_nan': 0, 'n_blank': 0} AS ready_to_move,
     {'n_rows': count(*), 'n_null': count(*) - count(resale), 'n_nan': 0, 'n_blank': 0} AS resale,
     {'n_rows': count(*), 'n_null': count(*) - count(address), 'n_nan': 0,
      'n_blank': count(*) FILTER (WHERE regexp_full_match(address, '[\\x00-\\x20]*'))} AS address,
-    {'n_rows': count(*), 'n_null': count(*) - count(longitude), 'n_nan': count(*) FILTER (WHERE isnan(longitude)), 'n_blank': 0} AS longitude,
-    {'n_rows': count(*), 'n_null': count(*) - count(latitude), 'n_nan': count(*) FILTER (WHERE isnan(latitude)), 'n_blank': 0} AS latitude,
-    {'n_rows': count(*), 'n_null': count(*) - count(price_lacs), 'n_nan': count(*) FILTER (WHERE isnan(price_lacs)), 'n_blank': 0} AS price_lacs,
+    {'n_rows': count(*), 'n_null': count(*) - count(longitude), 'n_nan': count(*) FILTER (WHERE CAST(longitude AS VARCHAR) IN ('nan', '-nan')), 'n_blank': 0} AS longitude,
+    {'n_rows': count(*), 'n_null': count(*) - count(latitude), 'n_nan': count(*) FILTER (WHERE CAST(latitude AS VARCHAR) IN ('nan', '-nan')), 'n_blank': 0} AS latitude,
+    {'n_rows': count(*), 'n_null': count(*) - count(price_lacs), 'n_nan': count(*) FILTER (WHERE CAST(price_lacs AS VARCHAR) IN ('nan', '-nan')), 'n_blank': 0} AS price_lacs,
     {'n_rows': count(*), 'n_null': count(*) - count(listed_at), 'n_nan': 0, 'n_blank': 0} AS listed_at,
     {'n_rows': count(*), 'n_null': count(*) - count(updated_at), 'n_nan': 0, 'n_blank': 0} AS updated_at,
     {'n_rows': count(*), 'n_null': count(*) - count(received_at), 'n_nan': 0, 'n_blank': 0} AS received_at,

@@ -17,9 +17,10 @@ from plinth.operators.ordering import head_rows, number_copies, seeded_positions
 from plinth.operators.outliers import filter_iqr
 from plinth.operators.profile import corr_matrix, grid_density, ks_test_normal, target_correlations
 from plinth.operators.regression import complete_rows, held_out_report, ols_fit, prediction
+from plinth.plans.cleaned import correlation_sql
 from plinth.plans.common import materialize
-from plinth.plans.listings import PREPARED_COLUMNS, prepare_listings, prepared_listings, price_fences
-from plinth.plans.raw_lines import clean_listings
+from plinth.plans.listings import PREPARED_COLUMNS, PREPARED_LISTINGS_SQL, prepare_listings, prepared_listings, price_fences
+from plinth.plans.raw_lines import CLEAN_LISTING_FILES_SQL, clean_listings
 from plinth.schemas import FLAG_FIELDS, MODEL_FEATURES, SELLERS
 from plinth.session import new_output_dir
 from plinth.sources.tables import listing_lines, listing_records
@@ -225,3 +226,73 @@ def longitude_ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lon = listing_records(spark, data_dir).select(nan_to_null("longitude").alias("longitude"))
     return ks_test_normal(lon, "longitude", 0.0, 1.0)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+
+_NUMERIC_PREPARED_SQL = f"""
+SELECT * REPLACE (CAST(under_construction AS INTEGER) AS under_construction, CAST(rera AS INTEGER) AS rera,
+                  CAST(ready_to_move AS INTEGER) AS ready_to_move, CAST(resale AS INTEGER) AS resale)
+FROM ({PREPARED_LISTINGS_SQL})
+"""
+
+CORRELATION_MATRIX_SQL = correlation_sql(_NUMERIC_PREPARED_SQL, CORRELATION_COLUMNS)
+
+TARGET_CORRELATION_RANKING_SQL = f"""
+WITH m AS ({CORRELATION_MATRIX_SQL})
+SELECT col_a AS feature, r, CAST(row_number() OVER (ORDER BY r DESC NULLS LAST, col_a) AS INTEGER) AS rank
+FROM m WHERE col_b = 'price_gbp'
+"""
+
+AREA_PRICE_DENSITY_SQL = f"""
+WITH r AS (SELECT square_m AS x, price_gbp AS y FROM ({PREPARED_LISTINGS_SQL}) WHERE square_m IS NOT NULL AND price_gbp IS NOT NULL),
+m AS (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM r)
+SELECT CAST(CASE WHEN x1 = x0 THEN 1 ELSE least(floor((x - x0) / (x1 - x0) * 50.0) + 1, 50) END AS INTEGER) AS x_bin,
+       CAST(CASE WHEN y1 = y0 THEN 1 ELSE least(floor((y - y0) / (y1 - y0) * 50.0) + 1, 50) END AS INTEGER) AS y_bin,
+       count(*) AS n
+FROM r, m GROUP BY ALL
+"""
+
+LISTING_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY listing_id, updated_at) AS INTEGER) AS position, *
+FROM ({PREPARED_LISTINGS_SQL}) ORDER BY listing_id, updated_at LIMIT 4
+"""
+
+_FENCED_PREPARED_SQL = f"""
+WITH p AS ({PREPARED_LISTINGS_SQL}),
+q AS (SELECT quantile_cont(price_gbp, 0.25) AS q1, quantile_cont(price_gbp, 0.75) AS q3 FROM p)
+SELECT p.* FROM p, q WHERE price_gbp > q1 - 1.5 * (q3 - q1) AND price_gbp < q3 + 1.5 * (q3 - q1)
+"""
+
+SELLER_CODE_TABLE_SQL = f"""
+WITH c AS (SELECT posted_by, count(*) AS n FROM ({_FENCED_PREPARED_SQL}) WHERE posted_by IS NOT NULL GROUP BY posted_by)
+SELECT posted_by, CAST(row_number() OVER (ORDER BY posted_by) - 1 AS INTEGER) AS code, n FROM c
+"""
+
+
+def _line_fit_sql(source_sql: str, group: str) -> str:
+    return f"""
+WITH r AS ({source_sql}),
+a AS (SELECT {group}, count(*) AS n, covar_pop(price_gbp, square_m) AS cxy, var_pop(square_m) AS vx,
+             var_pop(price_gbp) AS vy, avg(square_m) AS mx, avg(price_gbp) AS my
+      FROM r WHERE square_m IS NOT NULL AND price_gbp IS NOT NULL GROUP BY {group})
+SELECT {group}, n,
+       CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope,
+       CASE WHEN n >= 2 AND vx > 0 THEN my - cxy / vx * mx END AS intercept,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
+FROM a
+"""
+
+
+CITY_AREA_PRICE_SLOPE_SQL = _line_fit_sql(
+    f"SELECT regexp_extract(address, ',([^,]*)$', 1) AS city, * FROM ({_FENCED_PREPARED_SQL}) WHERE contains(address, ',')",
+    "city",
+)
+
+SELLER_AREA_PRICE_SLOPE_SQL = _line_fit_sql(
+    f"""WITH c AS ({CLEAN_LISTING_FILES_SQL}),
+q AS (SELECT quantile_cont(price_gbp, 0.25) AS q1, quantile_cont(price_gbp, 0.75) AS q3 FROM c)
+SELECT c.* FROM c, q WHERE price_gbp > q1 - 1.5 * (q3 - q1) AND price_gbp < q3 + 1.5 * (q3 - q1)""",
+    "posted_by",
+)

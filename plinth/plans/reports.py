@@ -46,3 +46,27 @@ def duplicate_surplus_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_group_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the report files, i.e. the number of duplicate groups they report."""
     return duplicate_group_count(count_report_lines(spark, data_dir).select("line_no"), label=GROUP_COUNT_LABEL)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above.
+
+DUPLICATE_REPORT_TABLE_SQL = """
+WITH s AS (SELECT file_name, line_no,
+                  CASE WHEN contains(line, chr(9)) THEN regexp_extract(line, '(?s)^(.*)\\t[^\\t]*$', 1) END AS record,
+                  CASE WHEN contains(line, chr(9)) THEN regexp_extract(line, '\\t([^\\t]*)$', 1) END AS ct
+           FROM count_report_lines),
+p AS (SELECT file_name, line_no, record,
+             CASE WHEN regexp_full_match(ct, '[0-9]+') AND TRY_CAST(ct AS BIGINT) >= 1 THEN TRY_CAST(ct AS BIGINT) END AS n
+      FROM s)
+SELECT file_name, line_no, record, n, record IS NOT NULL AND n IS NOT NULL AS valid FROM p
+"""
+
+DUPLICATE_SURPLUS_TOTAL_SQL = f"""
+SELECT '{SURPLUS_LABEL}' AS label, CAST(coalesce(sum(n - 1) FILTER (WHERE valid), 0) AS BIGINT) AS n
+FROM ({DUPLICATE_REPORT_TABLE_SQL})
+"""
+
+DUPLICATE_GROUP_TOTAL_SQL = f"""
+SELECT '{GROUP_COUNT_LABEL}' AS label, count(*) AS n FROM count_report_lines
+"""

@@ -66,3 +66,22 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "prev_price_lacs",
         (F.col("price_lacs") - F.col("prev_price_lacs")).alias("change"),
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above.
+
+CURRENT_LISTINGS_SQL = """
+SELECT * FROM listing_records
+QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY updated_at DESC) = 1
+"""
+
+LISTING_PRICE_CHANGES_SQL = """
+WITH v AS (SELECT listing_id, updated_at, any_value(CASE WHEN CAST(price_lacs AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE price_lacs END) AS price_lacs
+           FROM listing_records GROUP BY listing_id, updated_at),
+l AS (SELECT *, lag(updated_at) OVER w AS prev_updated_at, lag(price_lacs) OVER w AS prev_price_lacs,
+             row_number() OVER w AS k
+      FROM v WINDOW w AS (PARTITION BY listing_id ORDER BY updated_at))
+SELECT listing_id, updated_at, prev_updated_at, price_lacs, prev_price_lacs, price_lacs - prev_price_lacs AS change
+FROM l WHERE k > 1
+"""

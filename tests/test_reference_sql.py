@@ -52,3 +52,34 @@ RAW_CASES = [
 def test_line_job_matches_reference_sql(spark, sf001, name, job, sql):
     con = duck(sf001)
     assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(con, sql))
+
+
+from plinth.plans import cleaned, models, reports, versions
+
+MORE_CASES = [
+    ("cleaned_listing_read", cleaned.cleaned_listing_read, cleaned.CLEANED_LISTING_READ_SQL),
+    ("cleaned_correlation_matrix", cleaned.cleaned_correlation_matrix, cleaned.CLEANED_CORRELATION_MATRIX_SQL),
+    ("resale_frequencies", cleaned.resale_frequencies, cleaned.RESALE_FREQUENCIES_SQL),
+    ("area_diff_histogram", cleaned.area_diff_histogram, cleaned.AREA_DIFF_HISTOGRAM_SQL),
+    ("seller_area_price_density", cleaned.seller_area_price_density, cleaned.SELLER_AREA_PRICE_DENSITY_SQL),
+    ("seller_model_files", cleaned.seller_model_files, cleaned.SELLER_MODEL_FILES_SQL),
+    ("pooled_model_file", cleaned.pooled_model_file, cleaned.POOLED_MODEL_FILE_SQL),
+    ("correlation_matrix", models.correlation_matrix, models.CORRELATION_MATRIX_SQL),
+    ("target_correlation_ranking", models.target_correlation_ranking, models.TARGET_CORRELATION_RANKING_SQL),
+    ("area_price_density", models.area_price_density, models.AREA_PRICE_DENSITY_SQL),
+    ("listing_preview", models.listing_preview, models.LISTING_PREVIEW_SQL),
+    ("seller_code_table", models.seller_code_table, models.SELLER_CODE_TABLE_SQL),
+    ("city_area_price_slope", models.city_area_price_slope, models.CITY_AREA_PRICE_SLOPE_SQL),
+    ("seller_area_price_slope", models.seller_area_price_slope, models.SELLER_AREA_PRICE_SLOPE_SQL),
+    ("current_listings", versions.current_listings, versions.CURRENT_LISTINGS_SQL),
+    ("listing_price_changes", versions.listing_price_changes, versions.LISTING_PRICE_CHANGES_SQL),
+    ("duplicate_report_table", reports.duplicate_report_table, reports.DUPLICATE_REPORT_TABLE_SQL),
+    ("duplicate_surplus_total", reports.duplicate_surplus_total, reports.DUPLICATE_SURPLUS_TOTAL_SQL),
+    ("duplicate_group_total", reports.duplicate_group_total, reports.DUPLICATE_GROUP_TOTAL_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_more_jobs_match_reference_sql(spark, sf001, name, job, sql):
+    con = duck(sf001)
+    assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(con, sql))
