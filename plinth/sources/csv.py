@@ -30,6 +30,7 @@ _READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "recursiveFileLookup": "true",
 }
 
 
