@@ -236,7 +236,7 @@ def validated_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected raw lines per file and reason."""
-    checked = validate_lines(listing_lines(spark, data_dir))
+    checked, _ = materialize(validate_lines(listing_lines(spark, data_dir)), "quarantine_reason_counts")
     return (
         checked.where(F.col("reason").isNotNull())
         .groupBy("file_name", "reason")
@@ -246,7 +246,8 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_equality_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate groups and surplus rows among accepted lines, as text and as parsed values."""
-    acc = validate_lines(listing_lines(spark, data_dir)).where(F.col("reason").isNull())
+    checked, _ = materialize(validate_lines(listing_lines(spark, data_dir)), "duplicate_equality_comparison")
+    acc = checked.where(F.col("reason").isNull())
     by_text = acc.groupBy("text").agg(F.count(F.lit(1)).alias("_k"))
     by_value = acc.groupBy(*RAW_FIELDS).agg(F.count(F.lit(1)).alias("_k"))
     t = by_text.agg(
@@ -280,17 +281,20 @@ def converted_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     are rejected. Returns ``(converted, rejected)``."""
     p = parsed_lines(lines)
     ok = (F.size("_f") == RECORD_FIELDS) & is_decimal_text(_field(5)) & is_decimal_text(_field(11))
-    p = p.withColumn("_ok", ok)
     text_cols = {0: "posted_by", 1: "under_construction", 2: "rera", 3: "bhk_no", 6: "ready_to_move", 7: "resale", 8: "address", 9: "longitude", 10: "latitude"}
-    conv = p.where(F.col("_ok")).select(
+    parsed = p.select(
         "file_name",
         "line_no",
+        "line",
+        F.coalesce(ok, F.lit(False)).alias("_ok"),
         *[_field(i).alias(n) for i, n in list(text_cols.items())[:4]],
         convert_area(_field(5).try_cast("double"), SQFT_PER_SQM_CLEANING).alias("square_m"),
         *[_field(i).alias(n) for i, n in list(text_cols.items())[4:]],
         convert_price_cleaning(_field(11).try_cast("double")).alias("price_gbp"),
     )
-    rejected = p.where(~F.col("_ok")).select("file_name", "line_no", "line", F.lit("field_count_or_number").alias("reason"))
+    table, _ = materialize(parsed, "converted_listing_lines")
+    conv = table.where(F.col("_ok")).drop("_ok", "line")
+    rejected = table.where(~F.col("_ok")).select("file_name", "line_no", "line", F.lit("field_count_or_number").alias("reason"))
     return conv, rejected
 
 
@@ -300,15 +304,19 @@ def converted_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_output_dir(spark, "converted_listing_lines")
     conv, rejected = converted_lines(listing_lines(spark, data_dir))
     rejected.write.parquet(f"{out_dir}/quarantine")
-    table, _ = materialize(conv, "converted_listing_lines", out_dir)
-    return table
+    return conv
 
 
 def clean_listings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The cleaning chain on raw files: exact duplicate lines collapse, header and empty lines
     go, lines parse as CSV; lines without twelve fields or with a non-numeric flag, room
     count, area or price are rejected. Returns ``(cleaned, rejected)`` with the cleaned
-    columns (area / 10.7639104, price (lacs / 94.94) * 100000, room type dropped)."""
+    columns (area / 10.7639104, price (lacs / 94.94) * 100000, room type dropped).
+
+    The parse runs once into a written table (one projection that computes the fields and
+    the verdict together); both outputs are filters of that table, so the split is not
+    repeated inside pushed-down filters.
+    """
     distinct = with_text(lines).select("text").distinct()
     p = distinct.where((F.col("text") != F.lit(RAW_HEADER)) & (F.col("text") != F.lit(""))).withColumn(
         "_f", split_csv_fields(F.col("text"))
@@ -318,21 +326,24 @@ def clean_listings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     for i in numeric:
         ok = ok & is_decimal_text(_field(i))
     ok = ok & _field(3).try_cast("double").try_cast("int").isNotNull()
-    p = p.withColumn("_ok", ok)
-    cleaned = p.where(F.col("_ok")).select(
+    parsed = p.select(
+        F.col("text").alias("line"),
+        F.coalesce(ok, F.lit(False)).alias("_ok"),
         empty_to_null(_field(0)).alias("posted_by"),
-        _field(1).try_cast("double").cast("int").alias("under_construction"),
-        _field(2).try_cast("double").cast("int").alias("rera"),
-        _field(3).try_cast("double").cast("int").alias("bhk_no"),
+        _field(1).try_cast("double").try_cast("int").alias("under_construction"),
+        _field(2).try_cast("double").try_cast("int").alias("rera"),
+        _field(3).try_cast("double").try_cast("int").alias("bhk_no"),
         convert_area(_field(5).try_cast("double"), SQFT_PER_SQM_CLEANING).alias("square_m"),
-        _field(6).try_cast("double").cast("int").alias("ready_to_move"),
-        _field(7).try_cast("double").cast("int").alias("resale"),
+        _field(6).try_cast("double").try_cast("int").alias("ready_to_move"),
+        _field(7).try_cast("double").try_cast("int").alias("resale"),
         empty_to_null(_field(8)).alias("address"),
         _field(9).try_cast("double").alias("longitude"),
         _field(10).try_cast("double").alias("latitude"),
         convert_price_cleaning(_field(11).try_cast("double")).alias("price_gbp"),
     )
-    rejected = p.where(~F.col("_ok")).select(F.col("text").alias("line"), F.lit("field_count_or_number").alias("reason"))
+    table, _ = materialize(parsed, "clean_listings")
+    cleaned = table.where(F.col("_ok")).select(*CLEANED_FIELDS)
+    rejected = table.where(~F.col("_ok")).select("line", F.lit("field_count_or_number").alias("reason"))
     return cleaned, rejected
 
 
@@ -344,10 +355,9 @@ def clean_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     headed CSV (no trailing tabs); rejected lines go to quarantine."""
     out_dir = new_output_dir(spark, "clean_listing_files")
     cleaned, rejected = clean_listings(listing_lines(spark, data_dir))
-    table, _ = materialize(cleaned, "clean_listing_files", out_dir)
     rejected.write.parquet(f"{out_dir}/quarantine")
-    sink_csv(table, f"{out_dir}/csv", header_names=CLEANED_HEADER_NAMES)
-    return table
+    sink_csv(cleaned, f"{out_dir}/csv", header_names=CLEANED_HEADER_NAMES)
+    return cleaned
 
 
 def cleaned_csv_schema():
@@ -367,8 +377,7 @@ def cleaned_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     commas, spaces, non-Latin text, nulls and exact doubles survive."""
     out_dir = new_output_dir(spark, "cleaned_csv_round_trip")
     cleaned, _ = clean_listings(listing_lines(spark, data_dir))
-    table, _ = materialize(cleaned, "cleaned_csv_round_trip", out_dir)
-    sink_csv(table, f"{out_dir}/csv", header_names=CLEANED_HEADER_NAMES)
+    sink_csv(cleaned, f"{out_dir}/csv", header_names=CLEANED_HEADER_NAMES)
     back = read_csv_typed(spark, f"{out_dir}/csv", _header_schema())
     return back.toDF(*CLEANED_FIELDS)
 
