@@ -5,9 +5,11 @@ A window without ``partitionBy`` moves every row into one task. Instead rows are
 partitioned on the order key and sorted within partitions; ``monotonically_increasing_id``
 then holds each row's position inside its partition (partition index in the upper bits), and
 a table of per-partition counts (one row per partition) gives each partition's offset. The
-range exchange is shared by both branches of the plan, so counts and rows come from the same
-partitioning. The order key must be unique or carry a tie-breaker, otherwise a value repeated
-in a third of the rows lands in one partition.
+range boundaries are sampled from the input, whose row order after a shuffle varies between
+evaluations, so the numbered partitions are checkpointed once (a reliable checkpoint in the
+shared checkpoint folder) and both the counts and the rows read that copy; a lost executor
+then re-reads it rather than re-sampling. The order key must be unique or carry a
+tie-breaker, otherwise a value repeated in a third of the rows lands in one partition.
 """
 
 from __future__ import annotations
@@ -48,6 +50,7 @@ def global_row_index(
     """Add consecutive positions 1..n in ``order`` (ascending, nulls first)."""
     ranked = _sorted_partitions(df, order, num_partitions).withColumn("_mid", F.monotonically_increasing_id())
     ranked = ranked.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS))
+    ranked = ranked.checkpoint(eager=True)
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     # Exclusive prefix sum over at most num_partitions rows.
     offsets = counts.select(
@@ -78,7 +81,7 @@ def lag_in_order(
     values = [values] if isinstance(values, str) else list(values)
     names = [name] if isinstance(name, str) else list(name)
     cols = list(dict.fromkeys([*order, *values]))
-    ranked = _sorted_partitions(df.select(*cols), order, num_partitions)
+    ranked = _sorted_partitions(df.select(*cols), order, num_partitions).checkpoint(eager=True)
     out_schema = T.StructType(
         ranked.schema.fields
         + [T.StructField(n, df.schema[v].dataType, True) for v, n in zip(values, names)]

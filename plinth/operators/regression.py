@@ -37,19 +37,20 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def ols_moments(df: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``n``, ``_mean`` (features then label) and ``_cov`` (row-major square matrix
-    of population covariances), over rows with no null feature or label."""
+    of population covariances), over rows with no null feature or label, from one pass of
+    pairwise moments."""
+    from plinth.operators.moments import pairwise_moments
+
     names = [*features, label]
-    rows = complete_rows(df, names).select(*by, *[F.col(c).cast("double").alias(c) for c in names])
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(c).alias(f"_m{i}") for i, c in enumerate(names)]
     k = len(names)
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.covar_pop(names[i], names[j]).alias(f"_c{i}_{j}"))
-    agg = rows.groupBy(*by).agg(*aggs)
-    cov_cells = [F.col(f"_c{min(i, j)}_{max(i, j)}") for i in range(k) for j in range(k)]
-    return agg.select(
-        *by, "n", F.array(*[F.col(f"_m{i}") for i in range(k)]).alias("_mean"), F.array(*cov_cells).alias("_cov")
+    rows = complete_rows(df, names)
+    m = pairwise_moments(rows, names, by)
+    n = F.col("_n")[0]
+    return m.select(
+        *by,
+        n.cast("long").alias("n"),
+        F.array(*[F.col("_ma")[i * k + i] for i in range(k)]).alias("_mean"),
+        F.transform("_cab", lambda x: x / n).alias("_cov"),
     )
 
 
