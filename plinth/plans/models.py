@@ -150,12 +150,9 @@ def seller_in_sample_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.select("posted_by", "n", "intercept", "coefficients", "r2", "adj_r2", "rss")
 
 
-def listing_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out models per seller type and pooled ('All', seller code as a leading feature),
-    after removing price outliers; each model's rows split exactly 80/20 by seed 42 over a
-    unique row key, and the assignment is written."""
-    out_dir = new_output_dir(spark, "listing_model_report")
-    prepared = prepared_listings(spark, data_dir)
+def held_out_models(prepared: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Held-out models per seller type and pooled on fenced rows; returns ``(report, assignment)``
+    with the assignment (model, row key, features, label, ``is_test``) written under ``out_dir``."""
     keyed = number_copies(prepared, ["listing_id", "updated_at"], payload=PREPARED_COLUMNS)
     fenced = flags_as_int(fenced_listings(keyed))
     codes = seller_codes(fenced)
@@ -172,7 +169,15 @@ def listing_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     written, _ = materialize(assignment, "assignment", f"{out_dir}/assignment")
     seller_report = held_out_report(written.where(F.col("model") != "All"), MODEL_FEATURES, "price_gbp", ["model"])
     pooled_report = held_out_report(written.where(F.col("model") == "All"), POOLED_FEATURES, "price_gbp", ["model"])
-    return seller_report.unionByName(pooled_report)
+    return seller_report.unionByName(pooled_report), written
+
+
+def listing_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out models per seller type and pooled ('All', seller code as a leading feature),
+    after removing price outliers; each model's rows split exactly 80/20 by seed 42 over a
+    unique row key, and the assignment is written."""
+    report, _ = held_out_models(prepared_listings(spark, data_dir), new_output_dir(spark, "listing_model_report"))
+    return report
 
 
 # ---------------------------------------------------------------------------------------
