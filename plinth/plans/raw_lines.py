@@ -124,6 +124,21 @@ def distinct_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("line", "position")
 
 
+def approx_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact line count and an estimate of distinct line texts and surplus copies.
+
+    One pass with a HyperLogLog++ sketch per task (1 % relative standard deviation, so the
+    estimate is well within 5 %), merged after the shuffle: memory is fixed however many
+    distinct lines there are.
+    """
+    lines = with_text(listing_lines(spark, data_dir))
+    est = lines.agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.approx_count_distinct("text", 0.01).cast("double").alias("n_distinct_est"),
+    )
+    return est.withColumn("n_surplus_est", F.col("n_lines") - F.col("n_distinct_est"))
+
+
 def empty_field_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """File, line and column position of every blank field (quotes kept, so ``""`` is not
     blank; an empty line has one blank field)."""

@@ -144,3 +144,15 @@ def test_scoring_uses_pooled_model_on_current_listings(spark, sf001):
     assert scored.count() == current
     assert scored.select("listing_id").distinct().count() == current
     assert scored.where(F.col("predicted").isNotNull()).count() > 0.9 * current
+
+
+def test_approx_distinct_lines_within_five_percent(spark, sf001):
+    from plinth.plans import raw_lines
+
+    got = raw_lines.approx_distinct_lines(spark, sf001).first()
+    exact = duck(sf001).execute(
+        "SELECT count(*), count(DISTINCT regexp_replace(line, '\\r$', '')) FROM listing_lines"
+    ).fetchall()[0]
+    assert got["n_lines"] == exact[0]
+    assert abs(got["n_distinct_est"] - exact[1]) <= 0.05 * exact[1]
+    assert got["n_surplus_est"] == got["n_lines"] - got["n_distinct_est"]
