@@ -82,18 +82,9 @@ def price_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles, median and maximum of price."""
-    prices = prepared_listings(spark, data_dir).select("price_gbp")
-    moments = prices.agg(
-        F.count("price_gbp").alias("n"),
-        F.avg("price_gbp").alias("mean"),
-        F.stddev_samp("price_gbp").alias("std"),
-        F.min("price_gbp").alias("min"),
-        F.max("price_gbp").alias("max"),
-    )
-    quarts = exact_quantiles(prices, "price_gbp", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    from plinth.operators.joins import join_small
+    from plinth.operators.profile import describe_numeric
 
-    return join_small(moments, quarts, []).select("n", "mean", "std", "min", "q1", "median", "q3", "max")
+    return describe_numeric(prepared_listings(spark, data_dir), "price_gbp")
 
 
 def seller_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

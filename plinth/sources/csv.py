@@ -72,3 +72,12 @@ def serialize_record(cols: Sequence[str]) -> F.Column:
         F.struct(*[F.col(c) for c in cols]),
         {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     )
+
+
+def parse_csv_lines(df: DataFrame, col: str, schema: StructType | str, keep: Sequence[str] = ()) -> DataFrame:
+    """Columns from a column of CSV lines (comma, double quote as quote and escape): quoted
+    commas do not split, and fields beyond the schema are ignored."""
+    ddl = schema if isinstance(schema, str) else schema.simpleString()
+    options = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = F.from_csv(F.col(col), ddl, options)
+    return df.select(*keep, parsed.alias("_row")).select(*keep, "_row.*")

@@ -50,3 +50,11 @@ def sink_key_value_text(df: DataFrame, key: str, value: str, path: str) -> None:
     df.select(F.concat_ws("\t", F.col(key), F.col(value).cast("string")).alias("value")).write.mode(
         "errorifexists"
     ).text(path)
+
+
+def union_inputs(*dfs: DataFrame) -> DataFrame:
+    """Several inputs as one table, duplicates kept (UNION ALL by column name)."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out
