@@ -329,7 +329,7 @@ def clean_listings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     columns (area / 10.7639104, price (lacs / 94.94) * 100000, room type dropped).
 
     The parse runs once into a written table (one projection that computes the fields and
-    the verdict together); both outputs are filters of that table, so the split is not
+    the validity together); both outputs are filters of that table, so the split is not
     repeated inside pushed-down filters.
     """
     distinct = with_text(lines).select("text").distinct()
