@@ -177,15 +177,22 @@ def train_test_split(
     df: DataFrame, key: Sequence[str], test_size: float = 0.2, seed: int = 42, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``is_test``: exactly ``ceil(test_size * n)`` rows per group are test rows, chosen
-    by the seeded permutation of the unique row ``key``."""
+    by the seeded permutation of the unique row ``key``.
+
+    Rows are numbered once in (group, hash, key) order; one aggregation gives each group's
+    first number and size, so a row's position in its group is its number minus the start.
+    """
+    key = list(key)
     by = list(by)
-    pos = seeded_positions(df, key, seed, name="_pos", by=by)
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    out = join_small(pos, sizes, by)
+    x = df.withColumn("_h", row_hash(seed, *key))
+    idx = global_row_index(x, [*by, "_h", *key], name="_gidx")
+    stats = idx.groupBy(*by).agg(F.min("_gidx").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    out = join_small(idx, stats, by)
     share = Fraction(test_size).limit_denominator(1_000_000)
     # ceil(test_size * n) in integer arithmetic: 0.2 * 15 is 3.0000000000000004 in floating point.
     n_test = F.floor((F.col("_n") * share.numerator + (share.denominator - 1)) / share.denominator)
-    return out.withColumn("is_test", F.col("_pos") <= n_test).drop("_pos", "_n")
+    position = F.col("_gidx") - F.col("_start") + 1
+    return out.withColumn("is_test", position <= n_test).drop("_gidx", "_start", "_n", "_h")
 
 
 def head_rows(df: DataFrame, n: int, order: Sequence[str], position: str = "position") -> DataFrame:

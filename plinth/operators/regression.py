@@ -184,24 +184,29 @@ def evaluate_held_out(
 
 
 def held_out_report(assignment: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Fit on ``is_test = false`` rows and score the ``is_test = true`` rows, per group."""
+    """Fit on ``is_test = false`` rows and score the ``is_test = true`` rows, per group.
+
+    The fit's row count is the train size and the scoring aggregation counts the test rows,
+    so the report needs no separate pass for sizes.
+    """
     by = list(by)
     train = assignment.where(~F.col("is_test"))
     test = assignment.where(F.col("is_test"))
     model = ols_fit(train, features, label, by).select(*by, F.col("n").alias("n_train"), "intercept", "coefficients")
     scored = ols_predict(test, model, features, by)
-    metrics = regression_metrics(scored, label, "predicted", by)
-    sizes = assignment.groupBy(*by).agg(
-        F.count_if(~F.col("is_test")).alias("n_train_all"), F.count_if(F.col("is_test")).alias("n_test")
+    err = F.col(label) - F.col("predicted")
+    metrics = scored.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg(err * err).alias("mse"),
+        F.var_pop(F.col(label)).alias("_var"),
     )
-    out = join_small(sizes, model, by, how="left")
-    out = join_small(out, metrics, by, how="left")
+    out = join_small(metrics, model, by, how="left")
     return out.select(
         *by,
-        F.col("n_train_all").cast("long").alias("n_train"),
+        F.coalesce(F.col("n_train"), F.lit(0)).cast("long").alias("n_train"),
         F.col("n_test").cast("long").alias("n_test"),
         "intercept",
         "coefficients",
         "mse",
-        "r2",
+        (F.lit(1.0) - F.try_divide(F.col("mse"), F.col("_var"))).alias("r2"),
     )

@@ -158,14 +158,12 @@ def held_out_models(prepared: DataFrame, out_dir: str) -> tuple[DataFrame, DataF
     codes = seller_codes(fenced)
     sellers = fenced.where(F.col("posted_by").isin(*SELLERS)).withColumn("model", F.col("posted_by"))
     pooled = encode_category_sorted(fenced, "posted_by", codes).withColumn("model", F.lit("All"))
-    sellers = complete_rows(sellers, [*MODEL_FEATURES, "price_gbp"])
+    sellers = complete_rows(sellers, [*MODEL_FEATURES, "price_gbp"]).withColumn("posted_by", F.lit(None).cast("int"))
     pooled = complete_rows(pooled, [*POOLED_FEATURES, "price_gbp"])
-    seller_split = train_test_split(sellers, RECORD_KEY, 0.2, SEED, by=["model"])
-    pooled_split = train_test_split(pooled, RECORD_KEY, 0.2, SEED, by=["model"])
-    cols = ["model", *RECORD_KEY, *POOLED_FEATURES, "price_gbp", "is_test"]
-    assignment = seller_split.withColumn("posted_by", F.lit(None).cast("int")).select(*cols).unionByName(
-        pooled_split.select(*cols)
-    )
+    cols = ["model", *RECORD_KEY, *POOLED_FEATURES, "price_gbp"]
+    # One split over all models: each model is a group with its own exact test share.
+    rows = sellers.select(*cols).unionByName(pooled.select(*cols))
+    assignment = train_test_split(rows, RECORD_KEY, 0.2, SEED, by=["model"])
     written, _ = materialize(assignment, "assignment", f"{out_dir}/assignment")
     seller_report = held_out_report(written.where(F.col("model") != "All"), MODEL_FEATURES, "price_gbp", ["model"])
     pooled_report = held_out_report(written.where(F.col("model") == "All"), POOLED_FEATURES, "price_gbp", ["model"])
