@@ -7,8 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``. Filters and projections applied later are pushed
-    into this scan by the optimizer."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    into this scan by the optimizer.
+
+    A table stored as fewer file splits than the cluster has cores (one small file with one
+    row group is one split) would run every following narrow step, such as parsing text, in
+    that many tasks; such a scan is spread round-robin over the default parallelism. A large
+    table already has more splits than cores and is read as it is.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    return df
 
 
 def listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
