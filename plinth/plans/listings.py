@@ -97,6 +97,15 @@ def seller_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_small(q, extremes, ["posted_by"]).select("posted_by", "n", "min", "q1", "median", "q3", "max")
 
 
+def seller_price_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact price quartiles and 1.5 x IQR fences per seller type (exact text, null its own
+    group), to compare outlier removal within segments with the one global pair of fences."""
+    prepared = prepared_listings(spark, data_dir).select("posted_by", "price_gbp")
+    return iqr_bounds(prepared, "price_gbp", by=["posted_by"]).select(
+        "posted_by", "n", "q1", "q3", "iqr", "lower", "upper"
+    )
+
+
 def approx_price_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price fences from approximate quartiles (rank error at most 0.001 n), one bounded
     sketch for any input size."""
@@ -289,3 +298,10 @@ SELECT column_name, CAST(s.n_rows AS BIGINT) AS n_rows, CAST(s.n_null AS BIGINT)
        CAST(s.n_nan AS BIGINT) AS n_nan, CAST(s.n_blank AS BIGINT) AS n_blank
 FROM ({MISSING_VALUE_PROFILE_SQL})
 """
+
+SELLER_PRICE_FENCES_SQL = f"""
+WITH p AS ({PREPARED_LISTINGS_SQL}),
+q AS (SELECT posted_by, count(price_gbp) AS n, quantile_cont(price_gbp, 0.25) AS q1,
+             quantile_cont(price_gbp, 0.75) AS q3 FROM p GROUP BY posted_by)
+SELECT posted_by, n, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q
+"""

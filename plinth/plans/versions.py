@@ -68,6 +68,27 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of the newer version: price changes between consecutive versions, how many
+    went up, down or stayed, and the exact median change (changes with a missing price are
+    counted apart)."""
+    from plinth.operators.joins import join_small
+    from plinth.operators.quantiles import exact_quantiles
+
+    changes = listing_price_changes(spark, data_dir).withColumn("month", F.date_trunc("month", "updated_at"))
+    counts = changes.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count_if(F.col("change") > 0).alias("n_up"),
+        F.count_if(F.col("change") < 0).alias("n_down"),
+        F.count_if(F.col("change") == 0).alias("n_same"),
+        F.count_if(F.col("change").isNull()).alias("n_missing"),
+    )
+    median = exact_quantiles(changes, "change", [0.5], ["median_change"], ["month"])
+    return join_small(counts, median, ["month"]).select(
+        "month", "n_changes", "n_up", "n_down", "n_same", "n_missing", "median_change"
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above.
 
@@ -85,3 +106,12 @@ l AS (SELECT *, lag(updated_at) OVER w AS prev_updated_at, lag(price_lacs) OVER
 SELECT listing_id, updated_at, prev_updated_at, price_lacs, prev_price_lacs, price_lacs - prev_price_lacs AS change
 FROM l WHERE k > 1
 """
+
+PRICE_CHANGE_SUMMARY_SQL = f"""
+WITH c AS ({LISTING_PRICE_CHANGES_SQL})
+SELECT date_trunc('month', updated_at) AS month, count(*) AS n_changes,
+       count(*) FILTER (WHERE change > 0) AS n_up, count(*) FILTER (WHERE change < 0) AS n_down,
+       count(*) FILTER (WHERE change = 0) AS n_same, count(*) FILTER (WHERE change IS NULL) AS n_missing,
+       quantile_cont(change, 0.5) AS median_change
+FROM c GROUP BY ALL
+"""

@@ -76,6 +76,8 @@ MORE_CASES = [
     ("duplicate_report_table", reports.duplicate_report_table, reports.DUPLICATE_REPORT_TABLE_SQL),
     ("duplicate_surplus_total", reports.duplicate_surplus_total, reports.DUPLICATE_SURPLUS_TOTAL_SQL),
     ("duplicate_group_total", reports.duplicate_group_total, reports.DUPLICATE_GROUP_TOTAL_SQL),
+    ("seller_price_fences", listings.seller_price_fences, listings.SELLER_PRICE_FENCES_SQL),
+    ("price_change_summary", versions.price_change_summary, versions.PRICE_CHANGE_SUMMARY_SQL),
 ]
 
 
