@@ -14,7 +14,6 @@ tie-breaker, otherwise a value repeated in a third of the rows lands in one part
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from plinth.functions.text import city_of
 from plinth.functions.units import convert_area, convert_price_analysis, flag_to_bool, nan_to_null
 from plinth.operators.outliers import box_summary, iqr_bounds, outlier_count, retention_counts
-from plinth.operators.quality import duplicate_groups, missing_value_profile
+from plinth.operators.quality import missing_value_profile
 from plinth.operators.quantiles import approx_quantiles, exact_quantiles
-from plinth.schemas import FLAG_FIELDS, SQFT_PER_SQM_ANALYSIS
+from plinth.schemas import SQFT_PER_SQM_ANALYSIS
 from plinth.sources.tables import listing_records
 
 PREPARED_COLUMNS = [
@@ -43,11 +43,6 @@ def prepare_listings(records: DataFrame) -> DataFrame:
     )
 
 
-def numeric_view(prepared: DataFrame) -> DataFrame:
-    """Prepared listings with flags as 0/1 doubles, for correlations and models."""
-    return prepared.withColumns({c: F.col(c).cast("int") for c in FLAG_FIELDS})
-
-
 def prepared_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing record prepared for analysis (duplicates and versions kept)."""
     return prepare_listings(listing_records(spark, data_dir))
@@ -163,7 +158,7 @@ def seller_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "approx_city_price_median", "approx_price_fences", "duplicate_groups", "missing_value_profile_job",
+    "approx_city_price_median", "approx_price_fences", "missing_value_profile_job",
     "prepare_listings", "prepared_listings", "price_box_summary", "price_describe", "price_fences",
     "price_iqr_fences", "price_outlier_count", "price_outlier_retention", "seller_describe",
     "seller_price_quartiles", "seller_share", "typed_duplicate_groups",
