@@ -7,7 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "plinth", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None,
+    app_name: str = "plinth",
+    shuffle_partitions: int | None = None,
+    extra: dict[str, str] | None = None,
+) -> SparkSession:
     """Create (or reuse) a session configured for these jobs.
 
     AQE stays on so that small aggregated sides are broadcast after their runtime size is
@@ -31,6 +36,8 @@ def build_session(master: str | None = None, app_name: str = "plinth", shuffle_p
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
