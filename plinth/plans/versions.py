@@ -68,6 +68,34 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: rows, rows that arrived after a newer version of the same listing had
+    already arrived (late versions a current-listings merge must not let win), and the
+    listings they belong to.
+
+    A row is late when some row of its listing received strictly earlier has a greater
+    ``updated_at``. The running maximum per listing in arrival order is a segmented scan over
+    range-sorted partitions, so no listing's versions are gathered in one task.
+    """
+    from plinth.operators.ordering import running_max_before
+
+    records = listing_records(spark, data_dir).select(
+        "listing_id",
+        "received_at",
+        F.unix_micros(F.col("updated_at").cast("timestamp")).alias("_updated"),
+        "source_file",
+    )
+    scanned = running_max_before(
+        records, "_updated", ["listing_id"], ["received_at"], name="_newest_before", extra=["source_file"]
+    )
+    late = F.col("_updated") < F.col("_newest_before")
+    return scanned.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(late).alias("n_late"),
+        F.count_distinct(F.when(late, F.col("listing_id"))).alias("n_listings_late"),
+    )
+
+
 def price_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of the newer version: price changes between consecutive versions, how many
     went up, down or stayed, and the exact median change (changes with a missing price are
@@ -115,3 +143,13 @@ SELECT date_trunc('month', updated_at) AS month, count(*) AS n_changes,
        quantile_cont(change, 0.5) AS median_change
 FROM c GROUP BY ALL
 """
+
+LATE_VERSION_AUDIT_SQL = """
+WITH r AS (SELECT source_file, listing_id, updated_at,
+                  max(updated_at) OVER (PARTITION BY listing_id ORDER BY received_at
+                                        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS newest_before
+           FROM listing_records)
+SELECT source_file, count(*) AS n_rows, count(*) FILTER (WHERE updated_at < newest_before) AS n_late,
+       count(DISTINCT CASE WHEN updated_at < newest_before THEN listing_id END) AS n_listings_late
+FROM r GROUP BY source_file
+"""

@@ -66,3 +66,24 @@ def test_seeded_positions_do_not_depend_on_partitioning(spark):
     assert sorted(a["position"]) == list(range(1, 2001))
     merged = a.merge(b, on=["g", "i"])
     assert (merged["position_x"] == merged["position_y"]).all()
+
+
+def test_running_max_before_matches_brute_force_across_batches(spark):
+    rnd = random.Random(2)
+    rows = []
+    for _ in range(1500):
+        k = "hot" if rnd.random() < 0.4 else f"k{rnd.randint(0, 40)}"
+        rows.append((k, rnd.randint(0, 200), rnd.choice([None] + list(range(60)))))
+    df = shuffled(spark, rows, "k string, t long, v long", 5)
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = ordering.running_max_before(df, "v", ["k"], ["t"], name="m", num_partitions=13).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    best = {}
+    for k, t, v in rows:
+        earlier = [v2 for k2, t2, v2 in rows if k2 == k and t2 < t and v2 is not None]
+        best[(k, t)] = max(earlier) if earlier else None
+    assert len(got) == len(rows)
+    assert all(r["m"] == best[(r["k"], r["t"])] for r in got)

@@ -78,6 +78,7 @@ MORE_CASES = [
     ("duplicate_group_total", reports.duplicate_group_total, reports.DUPLICATE_GROUP_TOTAL_SQL),
     ("seller_price_fences", listings.seller_price_fences, listings.SELLER_PRICE_FENCES_SQL),
     ("price_change_summary", versions.price_change_summary, versions.PRICE_CHANGE_SUMMARY_SQL),
+    ("late_version_audit", versions.late_version_audit, versions.LATE_VERSION_AUDIT_SQL),
 ]
 
 
