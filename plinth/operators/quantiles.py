@@ -14,7 +14,9 @@ rank is found in passes:
    smaller than the last.
 
 Only per-group sketches and per-target brackets (one row per group and target) are
-broadcast, and their row count is checked before broadcasting.
+broadcast, and their row count is checked before broadcasting. Approximate sketches may
+differ between evaluations, so the brackets and their verified counts are reliable
+checkpoints: every later step reads the same brackets the decisions were made on.
 """
 
 from __future__ import annotations
@@ -83,7 +85,7 @@ def select_ranks(
             "_k",
             F.when(lo_idx > 0, F.element_at("_g", lo_idx + 1)).alias("_lo"),
             F.when(hi_idx < grid, F.element_at("_g", hi_idx + 1)).alias("_hi"),
-        ).cache()
+        ).checkpoint(eager=True)
         n_brackets = brackets.count()
 
         in_lo = F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))
@@ -100,7 +102,7 @@ def select_ranks(
                 F.max(F.when(in_lo & in_hi, F.col("_v"))).alias("_max_in"),
             )
             .withColumn("_rel", F.col("_k") - F.col("_below"))
-            .cache()
+            .checkpoint(eager=True)
         )
         broken = status.where((F.col("_rel") < 0) | (F.col("_rel") >= F.col("_inside"))).limit(1).count()
         if broken:

@@ -140,3 +140,13 @@ def test_correlation_is_symmetric_and_null_for_constant(spark):
     assert got[("c", "a")] is None and got[("c", "c")] is None
     assert got[("a", "d")] == pytest.approx(1.0)
     assert got[("a", "a")] == 1.0
+
+
+def test_bracketed_global_quantiles_with_heavy_ties(spark):
+    rnd = random.Random(11)
+    values = [7.0] * 2000 + [float(rnd.randint(0, 50)) for _ in range(3000)] + [rnd.random() for _ in range(500)]
+    df = col_df(spark, values).repartition(6)
+    got = quantiles.exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.9], ["a", "b", "c", "d"], max_bracket=20).first()
+    arr = np.array(values)
+    for p, nm in zip([0.1, 0.25, 0.5, 0.9], ["a", "b", "c", "d"]):
+        assert got[nm] == pytest.approx(float(np.percentile(arr, p * 100)), rel=1e-12, abs=1e-12)
