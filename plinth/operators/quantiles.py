@@ -183,14 +183,17 @@ def exact_quantiles(
         )
         stats = exact.select(*by, "_n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     else:
-        small_groups = counts.where(F.col("_n") <= max_bracket).select(*by)
-        large_groups = counts.where(F.col("_n") > max_bracket).select(*by)
-        small_vals = join_small(vals, small_groups, by, how="left_semi") if by else vals.limit(0)
-        large_vals = join_small(vals, large_groups, by, how="left_semi") if by else vals
-        exact = small_vals.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("_n"), F.percentile("_qv", [float(p) for p in probs]).alias("_q")
-        ).select(*by, "_n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-        stats = exact.unionByName(_bracketed_quantiles(large_vals, by, probs, names, max_bracket))
+        if not by:
+            stats = _bracketed_quantiles(vals, by, probs, names, max_bracket)
+        else:
+            small_groups = counts.where(F.col("_n") <= max_bracket).select(*by)
+            large_groups = counts.where(F.col("_n") > max_bracket).select(*by)
+            small_vals = join_small(vals, small_groups, by, how="left_semi")
+            large_vals = join_small(vals, large_groups, by, how="left_semi")
+            exact = small_vals.groupBy(*by).agg(
+                F.count(F.lit(1)).alias("_n"), F.percentile("_qv", [float(p) for p in probs]).alias("_q")
+            ).select(*by, "_n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+            stats = exact.unionByName(_bracketed_quantiles(large_vals, by, probs, names, max_bracket))
     if by:
         groups = df.select(*by).distinct()
         out = join_small(groups, stats, by, how="left")
