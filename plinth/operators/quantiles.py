@@ -164,7 +164,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     *,
     count_name: str | None = None,
-    max_bracket: int = MAX_BRACKET,
+    max_bracket: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated linearly at ``p * (n - 1)``.
 
@@ -172,6 +172,7 @@ def exact_quantiles(
     with null quantiles where a group has no value, and optionally its non-null count.
     """
     by = list(by)
+    max_bracket = max_bracket or MAX_BRACKET
     vals = df.select(*by, F.col(value).alias("_qv")).where(F.col("_qv").isNotNull())
     counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).cache()
     largest = counts.agg(F.max("_n")).first()[0] or 0

@@ -86,3 +86,16 @@ MORE_CASES = [
 def test_more_jobs_match_reference_sql(spark, sf001, name, job, sql):
     con = duck(sf001)
     assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(con, sql))
+
+
+QUANTILE_CASES = [c for c in CASES if c[0] in {
+    "price_iqr_fences", "price_outlier_retention", "price_box_summary", "price_describe", "seller_price_quartiles"}]
+
+
+@pytest.mark.parametrize("name,job,sql", QUANTILE_CASES, ids=[c[0] for c in QUANTILE_CASES])
+def test_quantile_jobs_on_the_bracket_path(spark, sf001, monkeypatch, name, job, sql):
+    from plinth.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "MAX_BRACKET", 1000)
+    con = duck(sf001)
+    assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(con, sql))
