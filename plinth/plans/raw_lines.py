@@ -326,7 +326,8 @@ def clean_listings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The cleaning chain on raw files: exact duplicate lines collapse, header and empty lines
     go, lines parse as CSV; lines without twelve fields or with a non-numeric flag, room
     count, area or price are rejected. Returns ``(cleaned, rejected)`` with the cleaned
-    columns (area / 10.7639104, price (lacs / 94.94) * 100000, room type dropped).
+    columns (area / 10.7639104, price (lacs / 94.94) * 100000, room type dropped; the seller
+    as unquoted text, an empty address as null).
 
     The parse runs once into a written table (one projection that computes the fields and
     the validity together); both outputs are filters of that table, so the split is not
@@ -344,7 +345,7 @@ def clean_listings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = p.select(
         F.col("text").alias("line"),
         F.coalesce(ok, F.lit(False)).alias("_ok"),
-        empty_to_null(_field(0)).alias("posted_by"),
+        _field(0).alias("posted_by"),
         _field(1).try_cast("double").try_cast("int").alias("under_construction"),
         _field(2).try_cast("double").try_cast("int").alias("rera"),
         _field(3).try_cast("double").try_cast("int").alias("bhk_no"),
@@ -536,7 +537,7 @@ WITH t AS (SELECT DISTINCT regexp_replace(line, '\\r$', '') AS text FROM listing
 f AS (SELECT *, regexp_extract_all(text || ',', '((?:[^,"]|"[^"]*")*),', 1) AS fs FROM t
       WHERE text <> '{RAW_HEADER}' AND text <> ''),
 d AS (SELECT *, {_UNQUOTE} AS v FROM f)
-SELECT nullif(v[1], '') AS posted_by,
+SELECT v[1] AS posted_by,
        CAST(trunc(CAST(v[2] AS DOUBLE)) AS INTEGER) AS under_construction,
        CAST(trunc(CAST(v[3] AS DOUBLE)) AS INTEGER) AS rera,
        CAST(trunc(CAST(v[4] AS DOUBLE)) AS INTEGER) AS bhk_no,
