@@ -48,3 +48,35 @@ def test_duplicate_laws(spark, data, parts):
     assert distinct_rows(distinct).count() == distinct.count()
     again = duplicate_surplus(duplicate_groups(df.repartition(parts + 2))).first()["n"]
     assert again == surplus
+
+
+values = st.lists(
+    st.tuples(st.sampled_from(["g1", "g2", None]), st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e6, 1e6))),
+    min_size=1,
+    max_size=120,
+)
+
+
+@settings(max_examples=6, deadline=None)
+@given(values, st.sampled_from([3, 10, 1000]))
+def test_exact_quantiles_match_numpy_on_any_path(spark, data, bracket):
+    import math
+
+    import numpy as np
+
+    from plinth.operators.quantiles import exact_quantiles
+
+    df = spark.createDataFrame(data, "g string, x double").repartition(3)
+    probs = [0.0, 0.1, 0.5, 0.75, 1.0]
+    names = ["a", "b", "c", "d", "e"]
+    got = exact_quantiles(df, "x", probs, names, ["g"], count_name="n", max_bracket=bracket).collect()
+    assert len(got) == len({g for g, _ in data})
+    for r in got:
+        xs = np.array([x for g, x in data if g == r["g"] and x is not None])
+        assert r["n"] == len(xs)
+        for p, nm in zip(probs, names):
+            if len(xs) == 0:
+                assert r[nm] is None
+            else:
+                expected = float(np.percentile(xs, p * 100))
+                assert math.isclose(r[nm], expected, rel_tol=1e-9, abs_tol=1e-6)
