@@ -15,8 +15,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table already has more splits than cores and is read as it is.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without RDD access (Spark Connect) read the table as it is.
+        return df
+    if splits < parallelism:
         df = df.repartition(parallelism)
     return df
 
