@@ -154,7 +154,8 @@ def held_out_models(prepared: DataFrame, out_dir: str) -> tuple[DataFrame, DataF
     """Held-out models per seller type and pooled on fenced rows; returns ``(report, assignment)``
     with the assignment (model, row key, features, label, ``is_test``) written under ``out_dir``."""
     keyed = number_copies(prepared, ["listing_id", "updated_at"], payload=PREPARED_COLUMNS)
-    fenced = flags_as_int(fenced_listings(keyed))
+    # Written once: the code table and the split both read the fenced rows.
+    fenced, _ = materialize(flags_as_int(fenced_listings(keyed)), "fenced", f"{out_dir}/fenced")
     codes = seller_codes(fenced)
     sellers = fenced.where(F.col("posted_by").isin(*SELLERS)).withColumn("model", F.col("posted_by"))
     pooled = encode_category_sorted(fenced, "posted_by", codes).withColumn("model", F.lit("All"))
@@ -165,9 +166,15 @@ def held_out_models(prepared: DataFrame, out_dir: str) -> tuple[DataFrame, DataF
     rows = sellers.select(*cols).unionByName(pooled.select(*cols))
     assignment = train_test_split(rows, RECORD_KEY, 0.2, SEED, by=["model"])
     written, _ = materialize(assignment, "assignment", f"{out_dir}/assignment")
-    seller_report = held_out_report(written.where(F.col("model") != "All"), MODEL_FEATURES, "price_gbp", ["model"])
-    pooled_report = held_out_report(written.where(F.col("model") == "All"), POOLED_FEATURES, "price_gbp", ["model"])
-    return seller_report.unionByName(pooled_report), written
+    # All four models in one grouped fit: seller rows carry the seller code as the constant 0,
+    # which centres to zero, so the minimum-norm fit gives it coefficient 0 and leaves the
+    # other coefficients and the intercept as an eight-feature fit would.
+    stacked = written.withColumn("posted_by", F.coalesce(F.col("posted_by"), F.lit(0)))
+    report = held_out_report(stacked, POOLED_FEATURES, "price_gbp", ["model"])
+    coefficients = F.when(F.col("model") == "All", F.col("coefficients")).otherwise(
+        F.slice("coefficients", 2, len(MODEL_FEATURES))
+    )
+    return report.withColumn("coefficients", coefficients), written
 
 
 def listing_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
