@@ -178,6 +178,7 @@ def exact_quantiles(
     largest = counts.agg(F.max("_n")).first()[0] or 0
     names = list(names)
     if largest <= max_bracket:
+        counts.unpersist()
         # Every group fits the bounded buffer: one exact aggregation.
         exact = vals.groupBy(*by).agg(
             F.count(F.lit(1)).alias("_n"), F.percentile("_qv", [float(p) for p in probs]).alias("_q")
