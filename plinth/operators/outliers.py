@@ -70,22 +70,25 @@ def outlier_count(df: DataFrame, col: str, bounds: DataFrame) -> DataFrame:
     )
 
 
-def box_summary(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
+def box_summary(df: DataFrame, col: str, k: float = 1.5, by: Sequence[str] = ()) -> DataFrame:
     """Quartiles, fences, whisker ends (most extreme values on or inside the fences) and the
-    number of outliers."""
-    vals = df.where(F.col(col).isNotNull())
-    q = exact_quantiles(vals, col, [0.25, 0.5, 0.75], ["q1", "median", "q3"], count_name="n")
+    number of outliers, per group of ``by`` (one row when ``by`` is empty)."""
+    by = list(by)
+    vals = df.where(F.col(col).isNotNull()) if not by else df
+    q = exact_quantiles(vals, col, [0.25, 0.5, 0.75], ["q1", "median", "q3"], by, count_name="n")
     q = q.select(
-        "q1", "median", "q3",
+        *by, "q1", "median", "q3",
         (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("lower"),
         (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("upper"),
     )
     v = F.col(col)
-    extremes = join_small(vals.select(col), q.select("lower", "upper"), []).agg(
+    extremes = join_small(vals.select(*by, col), q.select(*by, "lower", "upper"), by).groupBy(*by).agg(
         F.min(F.when(v >= F.col("lower"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("upper"), v)).alias("whisker_high"),
         F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("n_outliers"),
     )
-    return join_small(q, extremes, []).select(
-        "q1", "median", "q3", "lower", "upper", "whisker_low", "whisker_high", "n_outliers"
+    out = join_small(q, extremes, by, how="left")
+    return out.select(
+        *by, "q1", "median", "q3", "lower", "upper", "whisker_low", "whisker_high",
+        F.coalesce(F.col("n_outliers"), F.lit(0)).cast("long").alias("n_outliers"),
     )

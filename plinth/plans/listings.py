@@ -75,6 +75,13 @@ def price_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_summary(prepared_listings(spark, data_dir).select("price_gbp"), "price_gbp")
 
 
+def seller_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of price per seller type (exact text, null its own group): quartiles,
+    fences, whisker ends and outlier count within each segment."""
+    prices = prepared_listings(spark, data_dir).select("posted_by", "price_gbp")
+    return box_summary(prices, "price_gbp", by=["posted_by"])
+
+
 def price_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles, median and maximum of price."""
     from plinth.operators.profile import describe_numeric
@@ -300,3 +307,16 @@ q AS (SELECT posted_by, count(price_gbp) AS n, quantile_cont(price_gbp, 0.25) AS
              quantile_cont(price_gbp, 0.75) AS q3 FROM p GROUP BY posted_by)
 SELECT posted_by, n, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q
 """
+
+SELLER_BOX_SUMMARY_SQL = f"""
+WITH p AS ({PREPARED_LISTINGS_SQL}),
+q AS (SELECT posted_by, quantile_cont(price_gbp, 0.25) AS q1, quantile_cont(price_gbp, 0.5) AS median,
+             quantile_cont(price_gbp, 0.75) AS q3 FROM p GROUP BY posted_by),
+f AS (SELECT posted_by, q1, median, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT f.posted_by, q1, median, q3, lower, upper,
+       min(price_gbp) FILTER (WHERE price_gbp >= lower) AS whisker_low,
+       max(price_gbp) FILTER (WHERE price_gbp <= upper) AS whisker_high,
+       count(*) FILTER (WHERE price_gbp < lower OR price_gbp > upper) AS n_outliers
+FROM f JOIN p ON f.posted_by IS NOT DISTINCT FROM p.posted_by
+GROUP BY f.posted_by, q1, median, q3, lower, upper
+"""

@@ -77,6 +77,7 @@ MORE_CASES = [
     ("duplicate_surplus_total", reports.duplicate_surplus_total, reports.DUPLICATE_SURPLUS_TOTAL_SQL),
     ("duplicate_group_total", reports.duplicate_group_total, reports.DUPLICATE_GROUP_TOTAL_SQL),
     ("seller_price_fences", listings.seller_price_fences, listings.SELLER_PRICE_FENCES_SQL),
+    ("seller_box_summary", listings.seller_box_summary, listings.SELLER_BOX_SUMMARY_SQL),
     ("price_change_summary", versions.price_change_summary, versions.PRICE_CHANGE_SUMMARY_SQL),
     ("late_version_audit", versions.late_version_audit, versions.LATE_VERSION_AUDIT_SQL),
 ]
