@@ -157,6 +157,16 @@ def seller_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_shares(listing_records(spark, data_dir), "posted_by", rank_name="rank", order="count")
 
 
+def city_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and percentage per city (text after the address's last comma, unchanged;
+    rows without one left out), ranked by count, ties by city: the skew of the address
+    distribution that per-city jobs must absorb."""
+    from plinth.operators.profile import category_shares
+
+    cities = listing_records(spark, data_dir).select(city_of("address").alias("city"))
+    return category_shares(cities, "city", rank_name="rank", order="count")
+
+
 def seller_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-null count, distinct values, most frequent seller type and its frequency."""
     from plinth.operators.profile import describe_categorical
@@ -320,3 +330,10 @@ SELECT f.posted_by, q1, median, q3, lower, upper,
 FROM f JOIN p ON f.posted_by IS NOT DISTINCT FROM p.posted_by
 GROUP BY f.posted_by, q1, median, q3, lower, upper
 """
+
+CITY_SHARE_SQL = """
+WITH c AS (SELECT regexp_extract(address, ',([^,]*)$', 1) AS city, count(*) AS n
+           FROM listing_records WHERE contains(address, ',') GROUP BY city)
+SELECT city, n, 100.0 * n / sum(n) OVER () AS pct, CAST(row_number() OVER (ORDER BY n DESC, city) AS INTEGER) AS rank
+FROM c
+"""

@@ -96,6 +96,19 @@ def late_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def version_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings have one, two or more versions (exact copies collapse into one
+    version), with the mean days between a listing's first and last version."""
+    versions = listing_records(spark, data_dir).groupBy("listing_id").agg(
+        F.count_distinct("updated_at").alias("versions"),
+        ((F.unix_micros(F.max("updated_at").cast("timestamp")) - F.unix_micros(F.min("updated_at").cast("timestamp")))
+         / F.lit(86_400_000_000.0)).alias("_span_days"),
+    )
+    return versions.groupBy("versions").agg(
+        F.count(F.lit(1)).alias("n_listings"), F.avg("_span_days").alias("mean_span_days")
+    )
+
+
 def price_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of the newer version: price changes between consecutive versions, how many
     went up, down or stayed, and the exact median change (changes with a missing price are
@@ -153,3 +166,10 @@ SELECT source_file, count(*) AS n_rows, count(*) FILTER (WHERE updated_at < newe
        count(DISTINCT CASE WHEN updated_at < newest_before THEN listing_id END) AS n_listings_late
 FROM r GROUP BY source_file
 """
+
+VERSION_COUNT_DISTRIBUTION_SQL = """
+WITH v AS (SELECT listing_id, count(DISTINCT updated_at) AS versions,
+                  (epoch_us(max(updated_at)) - epoch_us(min(updated_at))) / 86400000000.0 AS span_days
+           FROM listing_records GROUP BY listing_id)
+SELECT versions, count(*) AS n_listings, avg(span_days) AS mean_span_days FROM v GROUP BY versions
+"""

@@ -78,6 +78,8 @@ MORE_CASES = [
     ("duplicate_group_total", reports.duplicate_group_total, reports.DUPLICATE_GROUP_TOTAL_SQL),
     ("seller_price_fences", listings.seller_price_fences, listings.SELLER_PRICE_FENCES_SQL),
     ("seller_box_summary", listings.seller_box_summary, listings.SELLER_BOX_SUMMARY_SQL),
+    ("city_share", listings.city_share, listings.CITY_SHARE_SQL),
+    ("version_count_distribution", versions.version_count_distribution, versions.VERSION_COUNT_DISTRIBUTION_SQL),
     ("price_change_summary", versions.price_change_summary, versions.PRICE_CHANGE_SUMMARY_SQL),
     ("late_version_audit", versions.late_version_audit, versions.LATE_VERSION_AUDIT_SQL),
 ]
