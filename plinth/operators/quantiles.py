@@ -170,6 +170,10 @@ def exact_quantiles(
 
     Nulls are skipped. Returns one row per group of ``df`` (one row when ``by`` is empty),
     with null quantiles where a group has no value, and optionally its non-null count.
+
+    Groups of at most ``max_bracket`` values (default ``MAX_BRACKET``) use Spark's exact
+    percentile aggregate, whose buffer is then bounded by that size; larger groups go
+    through ``select_ranks``. One small counting job decides which groups take which path.
     """
     by = list(by)
     max_bracket = max_bracket or MAX_BRACKET
