@@ -67,3 +67,15 @@ def test_parse_csv_lines_accepts_struct_schema(spark):
     schema = T.StructType([T.StructField("p", T.StringType()), T.StructField("n", T.IntegerType())])
     df = spark.createDataFrame([('"a,b",7',)], "line string")
     assert [tuple(r) for r in csv_io.parse_csv_lines(df, "line", schema).collect()] == [("a,b", 7)]
+
+
+def test_csv_by_segment_writes_one_folder_per_value_without_the_column(spark):
+    rows = [("Dealer", 1, 2.5), ("Owner", 0, 1.0), ("Dealer", 1, 3.5), ("Builder", 0, 9.0)]
+    df = spark.createDataFrame(rows, "posted_by string, flag int, price double")
+    path = fresh(spark, "segments")
+    csv_io.sink_csv_by_segment(df, "posted_by", path)
+    folders = sorted(f for f in os.listdir(path) if f.startswith("posted_by="))
+    assert folders == ["posted_by=Builder", "posted_by=Dealer", "posted_by=Owner"]
+    dealer = spark.read.option("header", "true").option("inferSchema", "true").csv(f"{path}/posted_by=Dealer")
+    assert dealer.columns == ["flag", "price"]
+    assert sorted(tuple(r) for r in dealer.collect()) == [(1, 2.5), (1, 3.5)]
