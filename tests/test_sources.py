@@ -79,3 +79,9 @@ def test_csv_by_segment_writes_one_folder_per_value_without_the_column(spark):
     dealer = spark.read.option("header", "true").option("inferSchema", "true").csv(f"{path}/posted_by=Dealer")
     assert dealer.columns == ["flag", "price"]
     assert sorted(tuple(r) for r in dealer.collect()) == [(1, 2.5), (1, 3.5)]
+
+
+def test_serialize_record_quotes_only_where_needed(spark):
+    df = spark.createDataFrame([("a", "b,c", 'x "y"', " pad ")], "p string, q string, r string, s string")
+    line = df.select(csv_io.serialize_record(["p", "q", "r", "s"]).alias("line")).first()["line"]
+    assert line == 'a,"b,c","x ""y""", pad '
