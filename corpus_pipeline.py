@@ -11,7 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.llm.contamination import find_contamination
 from plinth.llm.mixing import mix_sources
+from plinth.llm.near_duplicates import near_duplicate_groups
 from plinth.llm.quality import judge_quality
 from plinth.llm.sharding import kd_shards
 from plinth.llm.text import documents
@@ -25,6 +27,19 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return judge_quality(docs).filter("kept").select(*COLUMNS)
 
 
+def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates."""
+    groups = near_duplicate_groups(docs)
+    dropped = groups.filter("component_id != doc_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+
+
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that repeat text of the benchmark table."""
+    benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    return find_contamination(docs, benchmark).filter("NOT contaminated").select(*COLUMNS)
+
+
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take every document as often as the target weights of the sources ask for."""
     mixed = mix_sources(docs)
@@ -39,6 +54,8 @@ def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", keep_good_text),
+    ("near duplicates", keep_one_copy),
+    ("benchmark text", drop_benchmark_text),
     ("source mix", mix),
     ("shards", shard),
 ]
