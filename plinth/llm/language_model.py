@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from plinth.llm.text import documents
 from plinth.plans.common import materialize
 
-#: Least share of all tokens for a word or sequence in the automaton: at most 50,000 of each order.
-MIN_SHARE = 2e-5
+#: Least share of all tokens for a word in the automaton: a million words at most.
+WORD_SHARE = 1e-6
+#: The same for a sequence of two or three words: at most 50,000 of each length.
+SEQUENCE_SHARE = 2e-5
 DISCOUNT = 0.5
 #: Stands for the end of a text; no word is empty.
 END = b""
@@ -62,11 +64,10 @@ def count_sequences(texts: DataFrame, vocabulary, least: float, text: str = "tex
         number = {w: i for i, w in enumerate(vocabulary.value)}
         base = len(number)
         for batch in batches:
-            ids: list[int] = []
+            ids = [np.empty(0, np.int64)]
             for value in batch.column(0):
-                ids.extend(number.get(w, -1) for w in tokens(value.as_py()))
-                ids.append(-1)
-            a = np.array(ids, dtype=np.int64)
+                ids.append(np.array([*(number.get(w, -1) for w in tokens(value.as_py())), -1], np.int64))
+            a = np.concatenate(ids)
             known = a >= 0
             two = known[:-1] & known[1:]
             pairs = a[:-1] * base + a[1:]
@@ -171,7 +172,7 @@ def _score_frequent(df: DataFrame, text: str, model) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
-def score_texts(df: DataFrame, training: DataFrame, text: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
+def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
     """Replace the text by ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     ``training`` holds the texts to learn from. ``base_score`` adds the log10 probabilities of the
@@ -183,11 +184,12 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text", min_shar
     counts, _ = materialize(count_words(training, text), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     mass = total + 0.5 * (distinct + 1)
-    frequent = {bytes(r["word"]): r["n"] for r in counts.filter((F.col("n") >= min_share * total) | (F.col("word") == F.lit(END))).toLocalIterator()}
-    vocabulary = sorted(frequent.keys() | {END})
-    base = len(vocabulary)
+    frequent = {bytes(r["word"]): r["n"] for r in counts.filter((F.col("n") >= WORD_SHARE * total) | (F.col("word") == F.lit(END))).toLocalIterator()}
+    vocabulary = sorted(frequent.keys() | {END}, key=lambda w: (-frequent.get(w, 0), w))
+    least = max(2, SEQUENCE_SHARE * total)
+    base = sum(frequent.get(w, 0) >= least for w in vocabulary)
     sequences = {(i,): frequent.get(w, 0) for i, w in enumerate(vocabulary)}
-    kept = count_sequences(training, spark.sparkContext.broadcast(vocabulary), max(2, min_share * total), text)
+    kept = count_sequences(training, spark.sparkContext.broadcast(vocabulary[:base]), least, text)
     for row in kept.toLocalIterator():
         first, last = divmod(row["code"], base)
         sequences[(first, last) if row["size"] == 2 else (*divmod(first, base), last)] = row["n"]
@@ -196,16 +198,18 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text", min_shar
     model = spark.sparkContext.broadcast(cloudpickle.dumps((vocabulary, automaton)))
 
     rows = _score_frequent(df.withColumn("_row", F.monotonically_increasing_id()), text, model)
-    # A row without rare words looks up a string that is no word, so that it stays in the join.
-    nothing = F.array(F.concat(F.lit(" "), F.col("_row").cast("string")).cast("binary"))
-    words = rows.withColumn("_word", F.explode(F.when(F.size("rare") > 0, F.col("rare")).otherwise(nothing)))
-    words = words.withColumn("_is_word", F.size("rare") > 0).drop("rare")
-    found = words.join(counts.withColumnRenamed("n", "_n"), F.col("_word") == F.col("word"), "left")
-    single = F.when(F.col("_is_word"), F.log10((F.coalesce("_n", F.lit(0)) + 0.5) / mass)).otherwise(0.0)
     others = [c for c in df.columns if c != text]
-    kept_columns = [*others, "n_tokens", "n_frequent", "base_part", "score_part"]
-    summed = found.groupBy("_row").agg(
-        *[F.first(F.col(f"`{c}`")).alias(c) for c in kept_columns], F.sum(single).alias("_rare"), F.count("_n").alias("_known")
+    own = F.struct(*[F.col(f"`{c}`") for c in others], "n_tokens", "n_frequent", "base_part", "score_part")
+    # Each row is sent once under a string that is no word, and its rare words without the rest.
+    itself = F.struct(F.concat(F.lit(" "), F.col("_row").cast("string")).cast("binary").alias("word"), own.alias("own"))
+    looked_up = F.transform("rare", lambda w: F.struct(w.alias("word"), F.lit(None).cast(rows.select(own).schema[0].dataType).alias("own")))
+    words = rows.select("_row", F.inline(F.concat(F.array(itself), looked_up)))
+    found = words.join(counts.withColumnRenamed("n", "_n"), "word", "left")
+    single = F.when(F.col("own").isNull(), F.log10((F.coalesce("_n", F.lit(0)) + 0.5) / mass)).otherwise(0.0)
+    summed = (
+        found.groupBy("_row")
+        .agg(F.first("own", ignorenulls=True).alias("own"), F.sum(single).alias("_rare"), F.count("_n").alias("_known"))
+        .select("own.*", "_rare", "_known")
     )
     known_end = F.lit(0 if END in frequent else 1)
     return summed.select(
