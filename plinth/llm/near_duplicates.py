@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from plinth.llm.components import connected_components
 from plinth.llm.text import documents
+from plinth.operators.joins import BROADCAST_ROW_LIMIT
 from plinth.plans.common import materialize
 
 SHINGLE_WORDS = 5
@@ -122,7 +123,8 @@ def _folded(bitmap: bytes, size: int) -> np.ndarray:
 def _with_keys(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """``id``, ``n_shingles``, two bitmaps and index ``keys`` of each row of ``id``, ``text``.
 
-    ``bitmap`` has a fixed size and travels with every key; ``wide`` has about a bit per shingle.
+    ``bitmap`` has a fixed size; ``wide`` has about a bit per shingle and serves where many sets
+    share a key.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
@@ -187,28 +189,31 @@ def _similar_groups(sets: list[np.ndarray]) -> np.ndarray:
     return _linked_groups(len(sets), similar_to)
 
 
-def _possible_links(key: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+def _possible_links(key: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray) -> np.ndarray:
     """Rows ``a, b, compared`` that connect the sets under each key which bitmaps cannot tell apart.
 
     Rows are sorted by key. Similar sets differ in at most a ninth of their joint size. Where
     ``compared`` is 0, the row stands for a chain of pairs and not for the two sets themselves.
     """
 
-    def may_link(i, j) -> np.ndarray:
-        return 9 * np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64) <= sizes[i] + sizes[j]
+    def close(x: np.ndarray, y: np.ndarray, joint_size: np.ndarray) -> np.ndarray:
+        return 9 * np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64) <= joint_size
 
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
     counts = np.diff(np.r_[starts, len(key)])
     end, place = np.repeat(starts + counts, counts), np.arange(len(key))
+    bits = np.frombuffer(b"".join([x[:BITMAP_BYTES] for x in bitmaps]), np.uint64).reshape(-1, BITMAP_BYTES // 8)
     small, found = np.repeat(counts <= SMALL_GROUP, counts), [np.empty((0, 3), np.int64)]
     for distance in range(1, SMALL_GROUP):
         i = place[small & (place + distance < end)]
-        i = i[may_link(i, i + distance)]
+        i = i[close(bits[i], bits[i + distance], sizes[i] + sizes[i + distance])]
         a, b = ids[i], ids[i + distance]
         found.append(np.stack([np.minimum(a, b), np.maximum(a, b), np.ones_like(a)], axis=1))
     for start, n in zip(starts[counts > SMALL_GROUP], counts[counts > SMALL_GROUP]):
         rows = np.arange(start, start + n)
-        group = _linked_groups(n, lambda i: may_link(np.full(n, start + i), rows))
+        width = min(map(len, bitmaps[rows]))
+        wide, total = np.stack([_folded(x, width) for x in bitmaps[rows]]), sizes[rows]
+        group = _linked_groups(n, lambda i, wide=wide, total=total: close(wide, wide[i], total + total[i]))
         found.append(np.stack([ids[rows], ids[start + group], np.zeros_like(rows)], axis=1))
     pairs = np.concatenate(found)
     return np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
@@ -221,8 +226,8 @@ def _links_by_key(rows: DataFrame) -> DataFrame:
         left = None
         for batch in batches:
             numbers = [batch.column(c).to_numpy() for c in ("key", "id", "n_shingles")]
-            bits = np.frombuffer(b"".join(batch.column("bitmap").to_pylist()), np.uint64).reshape(-1, BITMAP_BYTES // 8)
-            now = [*numbers, bits] if left is None else [np.concatenate(x) for x in zip(left, [*numbers, bits])]
+            numbers.append(batch.column("bitmap").to_numpy(zero_copy_only=False))
+            now = numbers if left is None else [np.concatenate(x) for x in zip(left, numbers)]
             cut = np.searchsorted(now[0], now[0][-1])  # the last key may go on in the next batch
             left = [x[cut:] for x in now]
             if cut:
@@ -274,8 +279,10 @@ def _candidate_parts(keyed: DataFrame) -> DataFrame:
     into blocks, and each pair of blocks is a task.
     """
     keys = keyed.select(F.explode("keys").alias("key"), "id")
-    shared = keys.withColumn("_n", F.count("*").over(Window.partitionBy("key"))).filter("_n > 1").drop("_n")
-    links, _ = materialize(_links_by_key(shared.join(keyed.select("id", "n_shingles", "bitmap"), "id")), "key-links")
+    shared = keys.withColumn("_n", F.count("*").over(Window.partitionBy("key"))).filter("_n > 1")
+    known = shared.join(keyed.select("id", "n_shingles", "bitmap", "wide"), "id")
+    bitmap = F.when(F.col("_n") > SMALL_GROUP, F.col("wide")).otherwise(F.col("bitmap"))
+    links, _ = materialize(_links_by_key(known.select("key", "id", "n_shingles", bitmap.alias("bitmap"))), "key-links")
     parts = connected_components(_closer_links(links, keyed)).select(F.col("node").alias("id"), F.col("component").alias("part"))
     sizes = parts.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     placed = parts.join(sizes, "part").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
@@ -299,7 +306,10 @@ def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text: str =
     texts = df.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
     single = texts.join(copies.select("id").distinct(), "id", "left_anti")
     keyed, _ = materialize(_with_keys(single, _frequent_keys(single, rows.count())), "segment-keys")
-    candidates = single.filter("id IS NOT NULL").join(_candidate_parts(keyed), "id")
+    parts, _ = materialize(_candidate_parts(keyed), "candidate-parts")
+    # Four integers a row: a few tens of MB at most are broadcast, more is joined by a shuffle.
+    small = F.broadcast(parts) if parts.count() <= BROADCAST_ROW_LIMIT else parts
+    candidates = single.filter("id IS NOT NULL").join(small, "id")
     labels = connected_components(_verified_links(candidates))
 
     sizes = keyed.select("id", "n_shingles").distinct()
