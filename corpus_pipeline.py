@@ -24,7 +24,10 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return judge_quality(docs).filter("kept").select(*COLUMNS)
+    # Rows leave as an array of one: the filter then stays behind the measures instead of being
+    # rewritten in terms of the text, which repeats every measure many times over.
+    judged = judge_quality(docs).select(F.inline(F.array(F.struct(*COLUMNS, "kept"))))
+    return judged.filter("kept").select(*COLUMNS)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
