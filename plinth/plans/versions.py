@@ -14,30 +14,23 @@ from plinth.functions.units import nan_to_null
 from plinth.operators.ordering import lag_in_order
 from plinth.plans.models import current_versions
 from plinth.session import new_output_dir
+from plinth.sources.keyed import merge_keyed
 from plinth.sources.tables import listing_records
 
 
-def upsert_latest(spark: SparkSession, store: str, batch: DataFrame, version: int) -> DataFrame:
-    """Merge a batch into the stored current-listings table under ``store``.
+def upsert_latest(store: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch into the stored current-listings table under ``store`` and return the table.
 
-    The stored table is a series of immutable snapshots ``{store}/v=<n>``; version ``n`` is
-    the latest per ``listing_id`` of snapshot ``n - 1`` and the batch, so a stored row is only
-    replaced by a row with a greater ``updated_at``. Re-running a version writes the same
-    snapshot again (``overwrite`` of that version only), so a retried batch is idempotent.
+    A stored row is only replaced by a row of its listing with a greater ``updated_at``, so late
+    and repeated batches change nothing.
     """
-    merged = batch
-    if version > 0:
-        previous = spark.read.parquet(f"{store}/v={version - 1}")
-        merged = previous.unionByName(batch.select(*previous.columns))
-    current = current_versions(merged)
-    current.write.mode("overwrite").parquet(f"{store}/v={version}")
-    return spark.read.parquet(f"{store}/v={version}")
-
-
-def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listing holding its latest version, upserted into a stored table."""
-    store = new_output_dir(spark, "current_listings")
-    return upsert_latest(spark, store, listing_records(spark, data_dir), 0)
+    return merge_keyed(batch, store, ["listing_id"], current_versions)
+
+
+def current_listings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """One row per listing holding its latest version, upserted into the table stored under
+    ``store`` (by default a new one)."""
+    return upsert_latest(store or new_output_dir(spark, "current_listings"), listing_records(spark, data_dir))
 
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,19 @@
 Each job takes a streaming DataFrame (raw lines of whole files, or listing records) and a
 checkpoint folder, and writes its output under an output folder:
 
-* stateless jobs (ingest, blank-field scan) write each micro-batch to its own
-  ``epoch=<id>`` folder, replacing that folder if the batch is replayed after a failure, so
-  every input file lands exactly once;
-* stateful jobs (duplicate report, distinct lines, current listings) keep one state row per
-  key in the checkpointed state store (partial aggregation runs before the state shuffle)
-  and write the keys changed by each batch; reading resolves the latest row per key;
-* the daily late-cutoff counts emit a day's on-time counts once the arrival clock passed the
-  day's cutoff (append mode on a watermark that never runs ahead of arrival time) and write
-  late rows to their own table.
-
-A restart with the same checkpoint folder resumes after the last committed batch.
+* ingest and the blank-field scan write the rows of each micro-batch once;
+* the duplicate report, current listings and daily counts merge each batch into a stored table
+  with one row per key (``plinth.sources.keyed``);
+* distinct lines are appended by the batch that first sees them, which the state store knows.
+
+A batch replayed after a failure replaces its own output. A restart with the same checkpoint
+folder resumes after the last committed batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plinth.operators.quality import find_empty_cells
 from plinth.plans.models import current_versions
 from plinth.plans.raw_lines import VALIDATED_COLUMNS, raw_records, validate_lines, with_text
+from plinth.sources.keyed import merge_keyed, read_keyed
 
 LATE_AFTER_DAYS = 3
 
@@ -83,137 +82,133 @@ def read_empty_fields(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Stateful: duplicate report, distinct lines, current listings
+# Distinct lines
+
 
+def start_distinct_lines(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each distinct line to ``{out_dir}/lines`` once, in the batch that first sees it,
+    with its first occurrence there in (received_at, file_name, line_no) order.
+
+    The state holds the time of the batch that first saw each line. ``current_timestamp`` is one
+    value throughout a batch and is kept when the batch is replayed, so a line is new exactly
+    when that time is the batch's own.
+    """
+    first = (
+        with_text(lines)
+        .withColumn("_at", F.current_timestamp())
+        .groupBy(F.col("text").alias("line"))
+        .agg(
+            F.min(F.struct("received_at", "file_name", "line_no")).alias("_first"),
+            F.min("_at").alias("_first_at"),
+            F.max("_at").alias("_last_at"),
+        )
+    )
 
-def _start_changelog(updates: DataFrame, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def batch(df: DataFrame, epoch_id: int) -> None:
-        _write_epoch(df, f"{out_dir}/changes", epoch_id)
+        new = df.where(F.col("_first_at") == F.col("_last_at")).select(
+            "line", F.col("_first.file_name").alias("first_file"), F.col("_first.line_no").alias("first_line_no")
+        )
+        _write_epoch(new, f"{out_dir}/lines", epoch_id)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(batch)
-    return _start(writer, checkpoint, available_now)
+    return _start(first.writeStream.outputMode("update").foreachBatch(batch), checkpoint, available_now)
 
 
-def _latest_changes(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    cols = [c for c in changes.columns if c not in (key, "epoch")]
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+def read_distinct_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/lines").select("line", "first_file", "first_line_no")
 
 
-def start_duplicate_report(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-record line counts across batches and restarts; each batch writes the records
-    whose counts changed."""
-    counts = raw_records(lines).where(F.col("record").isNotNull()).groupBy("record").agg(F.count(F.lit(1)).alias("n"))
-    return _start_changelog(counts, out_dir, checkpoint, available_now)
+# ---------------------------------------------------------------------------------------
+# Stored tables with one row per key: duplicate report, current listings
 
 
-def read_duplicate_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current report: records seen at least twice with their counts."""
-    latest = _latest_changes(spark, out_dir, "record")
-    return latest.where(F.col("n") >= 2).select("record", F.col("n").cast("long").alias("n"))
+def _start_merge(
+    rows: DataFrame,
+    path: str,
+    key: Sequence[str],
+    one_per_key: Callable[[DataFrame], DataFrame],
+    checkpoint: str,
+    available_now: bool,
+) -> StreamingQuery:
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        df.persist()
+        merge_keyed(df, path, key, one_per_key, epoch_id)
+        df.unpersist()
 
+    return _start(rows.writeStream.foreachBatch(batch), checkpoint, available_now)
 
-def start_distinct_lines(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Each distinct line with its first occurrence in (received_at, file_name, line_no) order.
 
-    The state holds one row per distinct line; as files arrive in ``received_at`` order, a
-    line is written in the batch that first sees it and not again after a restart.
-    """
-    first = (
-        with_text(lines)
-        .groupBy(F.col("text").alias("line"))
-        .agg(F.min(F.struct("received_at", "file_name", "line_no")).alias("_first"))
-        .select("line", F.col("_first.file_name").alias("first_file"), F.col("_first.line_no").alias("first_line_no"),
-                F.col("_first.received_at").alias("first_received_at"))
-    )
-    return _start_changelog(first, out_dir, checkpoint, available_now)
+def _summed_counts(df: DataFrame) -> DataFrame:
+    return df.groupBy("record").agg(F.sum("n").alias("n"))
 
 
-def read_distinct_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    first = changes.groupBy("line").agg(
-        F.min(F.struct("first_received_at", "first_file", "first_line_no")).alias("_f")
-    )
-    return first.select("line", F.col("_f.first_file").alias("first_file"), F.col("_f.first_line_no").alias("first_line_no"))
+def start_duplicate_report(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``{out_dir}/record_counts``, the number of lines per record, up to date across
+    batches and restarts."""
+    records = raw_records(lines).where(F.col("record").isNotNull()).select("record", F.lit(1).cast("long").alias("n"))
+    return _start_merge(records, f"{out_dir}/record_counts", ["record"], _summed_counts, checkpoint, available_now)
+
+
+def read_duplicate_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current report: records seen at least twice with their counts."""
+    return read_keyed(spark, f"{out_dir}/record_counts").where(F.col("n") >= 2).select("record", "n")
 
 
 def start_current_listings(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge arriving listing records into the current version per listing: the state keeps
-    the row with the greatest ``updated_at``, so a late, older version never replaces it."""
-    return _start_changelog(current_versions(records), out_dir, checkpoint, available_now)
+    """Merge arriving records into ``{out_dir}/current``, one row per listing: the one with the
+    greatest ``updated_at``, so a late, older version never replaces it."""
+    return _start_merge(records, f"{out_dir}/current", ["listing_id"], current_versions, checkpoint, available_now)
 
 
-def read_current_listings(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    others = [c for c in columns if c != "listing_id"]
-    latest = changes.groupBy("listing_id").agg(F.max_by(F.struct(*others), F.col("updated_at")).alias("_row"))
-    return latest.select("listing_id", *[F.col(f"_row.{c}").alias(c) for c in others])
+def read_current_listings(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_keyed(spark, f"{out_dir}/current")
 
 
 # ---------------------------------------------------------------------------------------
 # Daily counts with a late cutoff
 
 
-def with_cutoff(records: DataFrame) -> DataFrame:
-    """``day`` of ``updated_at`` and its ``cutoff``: the end of the day plus 72 hours. Times are
-    compared as session-time-zone timestamps, which event-time watermarks require."""
-    day = F.to_date("updated_at")
-    return (
-        records.withColumn("day", day)
-        .withColumn("cutoff", F.to_timestamp(F.date_add(day, LATE_AFTER_DAYS + 1)))
-        .withColumn("received_at", F.col("received_at").cast("timestamp"))
+def _cutoff() -> F.Column:
+    """The end of ``day`` plus 72 hours."""
+    return F.to_timestamp(F.date_add("day", LATE_AFTER_DAYS + 1))
+
+
+def _summed_days(df: DataFrame) -> DataFrame:
+    return df.groupBy("day", "posted_by").agg(
+        F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"), F.max("received_at").alias("received_at")
     )
 
 
-def start_daily_counts(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """On-time counts per day and seller, emitted once per day after its cutoff; late rows
-    (arriving at or after the cutoff) appended to their own table.
+def start_daily_counts(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count listing versions per day of ``updated_at`` and seller, on time or late.
 
-    The watermark is set on the cutoff of on-time rows with a delay of the cutoff distance
-    (four days): it is then at most the latest arrival time seen, so a day is only closed
-    after rows arriving before its cutoff can no longer come.
+    ``{out_dir}/counts`` holds the running counts. A batch that brings the latest arrival time
+    past the cutoff of a day appends that day's on-time counts to ``{out_dir}/closed_days``.
+    Rows that arrive at or after the cutoff are also kept in ``{out_dir}/late``.
     """
-    x = with_cutoff(records)
-    on_time = (
-        x.where(F.col("received_at") < F.col("cutoff"))
-        .withWatermark("cutoff", f"{LATE_AFTER_DAYS + 1} days")
-        .groupBy("cutoff", "day", "posted_by")
-        .agg(F.count(F.lit(1)).alias("n_on_time"))
-    )
-    closed = _start(
-        on_time.writeStream.format("parquet").option("path", f"{out_dir}/closed_days").outputMode("append"),
-        f"{checkpoint}/closed_days",
-        available_now,
-    )
-    late = x.where(F.col("received_at") >= F.col("cutoff")).select("day", "posted_by", "updated_at", "received_at")
-    late_q = _start(
-        late.writeStream.format("parquet").option("path", f"{out_dir}/late").outputMode("append"),
-        f"{checkpoint}/late",
-        available_now,
-    )
-    return closed, late_q
-
-
-def read_daily_counts(spark: SparkSession, out_dir: str, records: DataFrame) -> DataFrame:
-    """Final counts after the input is exhausted: closed days from the stream's output, days
-    whose cutoff the arrival clock has not yet passed counted from the records (the groups
-    still open in the stream's state), and late rows from the late table."""
-    closed = spark.read.parquet(f"{out_dir}/closed_days").select("day", "posted_by", "n_on_time")
-    x = with_cutoff(records)
-    open_days = (
-        x.where(F.col("received_at") < F.col("cutoff"))
-        .join(closed.select("day").distinct(), "day", "left_anti")
-        .groupBy("day", "posted_by")
-        .agg(F.count(F.lit(1)).alias("n_on_time"))
-    )
-    late = spark.read.parquet(f"{out_dir}/late").select("day", "posted_by")
-    parts = (
-        closed.withColumn("n_late", F.lit(0).cast("long"))
-        .unionByName(open_days.withColumn("n_late", F.lit(0).cast("long")))
-        .unionByName(late.withColumn("n_on_time", F.lit(0).cast("long")).withColumn("n_late", F.lit(1).cast("long")))
-    )
-    # One aggregation: a null seller is its own group.
-    return parts.groupBy("day", "posted_by").agg(
-        F.sum("n_on_time").cast("long").alias("n_on_time"), F.sum("n_late").cast("long").alias("n_late")
+    dated = records.select(
+        F.to_date("updated_at").alias("day"), "posted_by", "updated_at", F.col("received_at").cast("timestamp")
     )
+    on_time = F.coalesce(F.col("received_at") < _cutoff(), F.lit(False))
+
+    def clock(counts: DataFrame | None):
+        return counts.agg(F.max("received_at")).first()[0] if counts is not None else None
+
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        spark, path = df.sparkSession, f"{out_dir}/counts"
+        df.persist()
+        _write_epoch(df.where(~on_time), f"{out_dir}/late", epoch_id)
+        rows = df.select(
+            "day", "posted_by", on_time.cast("long").alias("n_on_time"), (~on_time).cast("long").alias("n_late"), "received_at"
+        )
+        before = clock(read_keyed(spark, path, before=epoch_id))
+        counts = merge_keyed(rows, path, ["day"], _summed_days, epoch_id)
+        closed = counts.where((_cutoff() <= F.lit(clock(counts))) & (F.lit(before).isNull() | (_cutoff() > F.lit(before))))
+        _write_epoch(closed.select("day", "posted_by", "n_on_time"), f"{out_dir}/closed_days", epoch_id)
+        df.unpersist()
+
+    return _start(dated.writeStream.foreachBatch(batch), checkpoint, available_now)
+
+
+def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The running counts: ``day, posted_by, n_on_time, n_late``."""
+    return read_keyed(spark, f"{out_dir}/counts").select("day", "posted_by", "n_on_time", "n_late")
