@@ -2,10 +2,10 @@
 
 Aggregated sides (fences, brackets, model coefficients, code tables) have one row per group
 and target. A side is broadcast by hint only when the caller knows its row count and it is
-under ``BROADCAST_ROW_LIMIT``. Otherwise the join is planned as a shuffle join and adaptive
-execution measures the shuffled side at runtime: it becomes a broadcast only when its
-measured size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, and skewed
-partitions of a shuffle join are split.
+under ``BROADCAST_ROW_LIMIT``. With ``measure``, the small side is written as a table first: Spark
+then knows its bytes when it plans, and broadcasts it below ``spark.sql.autoBroadcastJoinThreshold``
+without moving the large side. Every other join is a shuffle join, which adaptive execution may
+still turn into a broadcast, and whose skewed partitions it splits.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plinth.session import new_output_dir
+
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
@@ -25,6 +27,7 @@ def join_small(
     how: str = "inner",
     *,
     small_rows: int | None = None,
+    measure: bool = False,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``on`` with null-safe key equality.
 
@@ -37,6 +40,10 @@ def join_small(
         left = big.withColumn("_jk", F.lit(1))
         right = F.broadcast(small.withColumn("_jk", F.lit(1)))
         return left.join(right, "_jk", how).drop("_jk")
+    if measure:
+        path = new_output_dir(small.sparkSession, "join-side")
+        small.write.parquet(path)
+        small = small.sparkSession.read.parquet(path)
     b = big.alias("_b")
     s = small.alias("_s")
     if small_rows is not None and small_rows <= BROADCAST_ROW_LIMIT:

@@ -7,8 +7,9 @@ systems all derive from these four k x k matrices.
 
 Each task reduces its Arrow batches with matrix products in numpy (values centred on the
 batch's column means, so sums do not cancel) and merges batches with the parallel update
-formulas of Chan, Golub and LeVeque; partition summaries (one small row per partition and
-group) are then merged per group. The work is one scan with no shuffle of input rows, and a
+formulas of Chan, Golub and LeVeque. Partition summaries (one small row per partition and
+group) are merged in two steps, first ``MERGE_AT_ONCE`` neighbouring partitions, then those
+results, so that a million partitions give no task more than a thousand of a group. The work is one scan with no shuffle of input rows, and a
 group holding most rows costs no more than any other.
 """
 
@@ -18,10 +19,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MERGE_AT_ONCE = 1000
 _STATS = ["_n", "_ma", "_caa", "_cab"]
 
 
@@ -68,43 +71,38 @@ def pairwise_moments(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
     cols = list(cols)
     by = list(by)
     k = len(cols)
-    key = by if by else ["_all"]
-    src = df.select(*[F.col(c) for c in by], *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)])
-    if not by:
-        src = src.withColumn("_all", F.lit(0))
-    key_fields = [src.schema[c] for c in key]
-    schema = _schema(key_fields)
+    src = df.select(*by, *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)])
+    schema = _schema([src.schema[c] for c in by])
+    partial_schema = T.StructType([*schema.fields, T.StructField("_part", T.IntegerType())])
     xcols = [f"_x{i}" for i in range(k)]
 
+    def table(summaries: dict) -> pd.DataFrame:
+        rows = [[*group, *(v.ravel().tolist() for v in stats)] for group, stats in summaries.items()]
+        return pd.DataFrame(rows, columns=schema.names)
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = list(zip(*[pdf[c].astype(object).where(pdf[c].notna(), None) for c in key]))
-            codes, uniques = pd.factorize(pd.Series(keys, dtype=object), use_na_sentinel=False)
             values = pdf[xcols].to_numpy(dtype=float, na_value=np.nan)
-            for g, kv in enumerate(uniques):
-                stats = batch_moments(values[codes == g])
-                acc[kv] = merge_moments(acc[kv], stats) if kv in acc else stats
-        rows = [
-            {**dict(zip(key, kv)), **{s: v.ravel().tolist() for s, v in zip(_STATS, stats)}} for kv, stats in acc.items()
-        ]
-        yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+            codes = pdf.groupby(by, dropna=False, sort=False).ngroup().to_numpy() if by else np.zeros(len(pdf), int)
+            for g, first in zip(*np.unique(codes, return_index=True)):
+                group = tuple(None if pd.isna(v := pdf[c].iloc[first]) else v for c in by)
+                stats = batch_moments(values[codes == g] if by else values)
+                acc[group] = merge_moments(acc[group], stats) if group in acc else stats
+        yield table(acc).assign(_part=TaskContext.get().partitionId())
 
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
         total = None
-        for row in pdf.to_dict("records"):
-            stats = tuple(np.asarray(row[s], dtype=float).reshape(k, k) for s in _STATS)
+        for row in pdf[_STATS].itertuples(index=False):
+            stats = tuple(np.asarray(v, dtype=float).reshape(k, k) for v in row)
             total = stats if total is None else merge_moments(total, stats)
-        out = {c: [pdf[c].iloc[0]] for c in key}
-        out.update({s: [v.ravel().tolist()] for s, v in zip(_STATS, total)})
-        return pd.DataFrame(out, columns=[f.name for f in schema.fields])
-
-    partials = src.mapInPandas(partial, schema)
-    # Partition summaries: one row per partition and group, merged per group.
-    merged = partials.groupBy(*key).applyInPandas(combine, schema)
-    return merged.drop("_all") if not by else merged
+        return table({tuple(pdf[c].iloc[0] for c in by): total})
+
+    partials = src.mapInPandas(partial, partial_schema)
+    some = partials.groupBy(*by, F.floor(F.col("_part") / MERGE_AT_ONCE)).applyInPandas(combine, schema)
+    return some.groupBy(*by).applyInPandas(combine, schema)
 
 
 def correlations_from_moments(n: np.ndarray, caa: np.ndarray, cab: np.ndarray) -> np.ndarray:

@@ -258,7 +258,7 @@ def seeded_positions(
     if not by:
         return idx.withColumnRenamed("_gidx", name).drop("_h")
     starts = idx.groupBy(*by).agg(F.min("_gidx").alias("_start"))
-    out = join_small(idx, starts, by)
+    out = join_small(idx, starts, by, measure=True)
     return out.withColumn(name, F.col("_gidx") - F.col("_start") + 1).drop("_gidx", "_start", "_h")
 
 
@@ -276,7 +276,7 @@ def train_test_split(
     x = df.withColumn("_h", row_hash(seed, *key))
     idx = global_row_index(x, [*by, "_h", *key], name="_gidx")
     stats = idx.groupBy(*by).agg(F.min("_gidx").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    out = join_small(idx, stats, by)
+    out = join_small(idx, stats, by, measure=True)
     share = Fraction(test_size).limit_denominator(1_000_000)
     # ceil(test_size * n) in integer arithmetic: 0.2 * 15 is 3.0000000000000004 in floating point.
     n_test = F.floor((F.col("_n") * share.numerator + (share.denominator - 1)) / share.denominator)

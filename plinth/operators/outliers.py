@@ -36,7 +36,7 @@ def strictly_inside(col: str) -> F.Column:
 
 def attach_bounds(df: DataFrame, bounds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Attach ``lower`` and ``upper`` to each row (a broadcast of the bounds)."""
-    return join_small(df, bounds.select(*by, "lower", "upper"), by)
+    return join_small(df, bounds.select(*by, "lower", "upper"), by, measure=True)
 
 
 def filter_iqr(df: DataFrame, col: str, k: float = 1.5, bounds: DataFrame | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def box_summary(df: DataFrame, col: str, k: float = 1.5, by: Sequence[str] = ())
         (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("upper"),
     )
     v = F.col(col)
-    extremes = join_small(vals.select(*by, col), q.select(*by, "lower", "upper"), by).groupBy(*by).agg(
+    extremes = join_small(vals.select(*by, col), q.select(*by, "lower", "upper"), by, measure=True).groupBy(*by).agg(
         F.min(F.when(v >= F.col("lower"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("upper"), v)).alias("whisker_high"),
         F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("n_outliers"),

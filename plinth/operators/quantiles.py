@@ -69,7 +69,7 @@ def select_ranks(
         sketch = cand.groupBy(*key).agg(
             F.count(F.lit(1)).alias("_m"),
             F.percentile_approx("_v", probs, accuracy).alias("_g"),
-        )
+        ).where(F.col("_m") > 0)
         if targets is None:
             targets = make_targets(sketch.select(*key, F.col("_m").alias("m"))).select(*key, "tid", F.col("k").alias("_k"))
             joined = join_small(targets, sketch, key)
@@ -104,16 +104,18 @@ def select_ranks(
             .withColumn("_rel", F.col("_k") - F.col("_below"))
             .checkpoint(eager=True)
         )
-        broken = status.where((F.col("_rel") < 0) | (F.col("_rel") >= F.col("_inside"))).limit(1).count()
-        if broken:
-            raise RuntimeError("approximate quantile sketch missed its rank bound; raise the sketch accuracy")
-
         one_value = F.col("_min_in") == F.col("_max_in")
         small = F.col("_inside") <= max_bracket
+        broken, n_sort, n_narrow = status.agg(
+            F.count_if((F.col("_rel") < 0) | (F.col("_rel") >= F.col("_inside"))),
+            F.count_if(~one_value & small),
+            F.count_if(~one_value & ~small),
+        ).first()
+        if broken:
+            raise RuntimeError("approximate quantile sketch missed its rank bound; raise the sketch accuracy")
         finished.append(status.where(one_value).select(*tkey, F.col("_min_in").alias("value")))
 
         to_sort = status.where(~one_value & small).select(*tkey, "_lo", "_hi", "_rel")
-        n_sort = to_sort.count()
         if n_sort:
             sorted_side = join_small(cand, to_sort, join_key, small_rows=n_sort)
             sorted_vals = (
@@ -125,7 +127,6 @@ def select_ranks(
             finished.append(sorted_vals)
 
         narrow = status.where(~one_value & ~small).select(*tkey, "_lo", "_hi", F.col("_rel").alias("_k"))
-        n_narrow = narrow.count()
         if not n_narrow:
             break
         nxt = join_small(cand, narrow, join_key, small_rows=n_narrow).where(in_lo & in_hi)
@@ -171,63 +172,23 @@ def exact_quantiles(
     Nulls are skipped. Returns one row per group of ``df`` (one row when ``by`` is empty),
     with null quantiles where a group has no value, and optionally its non-null count.
 
-    Groups of at most ``max_bracket`` values (default ``MAX_BRACKET``) use Spark's exact
-    percentile aggregate, whose buffer is then bounded by that size; larger groups go
-    through ``select_ranks``. One small counting job decides which groups take which path.
+    ``max_bracket`` (default ``MAX_BRACKET``) bounds how many values a task sorts for a rank; the
+    result is the same for every bound.
     """
     by = list(by)
-    max_bracket = max_bracket or MAX_BRACKET
     vals = df.select(*by, F.col(value).alias("_qv")).where(F.col("_qv").isNotNull())
-    counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).cache()
-    largest = counts.agg(F.max("_n")).first()[0] or 0
-    names = list(names)
-    if largest <= max_bracket:
-        counts.unpersist()
-        # Every group fits the bounded buffer: one exact aggregation.
-        exact = vals.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("_n"), F.percentile("_qv", [float(p) for p in probs]).alias("_q")
-        )
-        stats = exact.select(*by, "_n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    else:
-        if not by:
-            stats = _bracketed_quantiles(vals, by, probs, names, max_bracket)
-        else:
-            small_groups = counts.where(F.col("_n") <= max_bracket).select(*by)
-            large_groups = counts.where(F.col("_n") > max_bracket).select(*by)
-            small_vals = join_small(vals, small_groups, by, how="left_semi")
-            large_vals = join_small(vals, large_groups, by, how="left_semi")
-            exact = small_vals.groupBy(*by).agg(
-                F.count(F.lit(1)).alias("_n"), F.percentile("_qv", [float(p) for p in probs]).alias("_q")
-            ).select(*by, "_n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-            stats = exact.unionByName(_bracketed_quantiles(large_vals, by, probs, names, max_bracket))
-    if by:
-        groups = df.select(*by).distinct()
-        out = join_small(groups, stats, by, how="left")
-    else:
-        out = join_small(df.sparkSession.range(1).select(), stats, [], how="left")
-    out = out.withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)).cast("long"))
-    if count_name:
-        out = out.withColumnRenamed("_n", count_name)
-    else:
-        out = out.drop("_n")
-    return out
-
-
-def _bracketed_quantiles(vals: DataFrame, by: list[str], probs: Sequence[float], names: list[str], max_bracket: int) -> DataFrame:
-    ranks = select_ranks(vals, "_qv", by, quantile_targets(probs, by), max_bracket=max_bracket)
+    ranks = select_ranks(vals, "_qv", by, quantile_targets(probs, by), max_bracket=max_bracket or MAX_BRACKET)
     wide = ranks.groupBy(*by).agg(
         *[F.max(F.when(F.col("tid") == t, F.col("value"))).alias(f"_r{t}") for t in range(2 * len(probs))]
     )
-    counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    stats = join_small(counts, wide, by, how="left")
+    stats = join_small(df.groupBy(*by).agg(F.count(value).alias("_n")), wide, by, how="left")
     cols = []
     for j, (p, name) in enumerate(zip(probs, names)):
         lo = F.col(f"_r{2 * j}").cast("double")
         hi = F.col(f"_r{2 * j + 1}").cast("double")
         pos = F.lit(float(p)) * (F.col("_n") - 1)
-        frac = pos - F.floor(pos)
-        cols.append((lo + frac * (hi - lo)).alias(name))
-    return stats.select(*by, "_n", *cols)
+        cols.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
+    return stats.select(*by, *([F.col("_n").alias(count_name)] if count_name else []), *cols)
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str], by: Sequence[str] = (), *, rank_error: float = 0.001) -> DataFrame:

@@ -1,9 +1,8 @@
 """Ordinary least squares with an intercept, fitted from distributed moments.
 
-One aggregation computes, per group, the row count, the means and the population
-covariances of features and label (``covar_pop`` is a numerically stable streaming
-co-moment). The small features-by-features system is then solved per aggregated row in
-``mapInPandas``; raw rows never enter Python.
+One scan computes, per group, the row count, the means and the population covariances of
+features and label (``plinth.operators.moments``, matrix products over Arrow batches). The small
+features-by-features system is then solved per aggregated row in ``mapInPandas``.
 
 Collinear features (e.g. ``ready_to_move = 1 - under_construction``) get the minimum-norm
 solution on centred features, the answer of an SVD-based least-squares solver: the rank is
@@ -149,7 +148,7 @@ def prediction(features: Sequence[str], coefficients: str = "coefficients", inte
 def ols_predict(df: DataFrame, model: DataFrame, features: Sequence[str], by: Sequence[str] = (), name: str = "predicted") -> DataFrame:
     """Attach each group's model (a broadcast of one row per group) and evaluate it."""
     m = model.select(*by, "intercept", "coefficients")
-    return join_small(df, m, by, how="left").withColumn(name, prediction(features)).drop("intercept", "coefficients")
+    return join_small(df, m, by, how="left", measure=True).withColumn(name, prediction(features)).drop("intercept", "coefficients")
 
 
 def regression_metrics(df: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:

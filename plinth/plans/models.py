@@ -47,9 +47,11 @@ def line_fit(df: DataFrame, x: str, y: str, by: list[str]) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` per group over rows with both present:
     ``n, slope, intercept, r2`` (r2 the squared Pearson correlation); statistics null when
     fewer than two rows or ``x`` is constant."""
-    rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    # Every group keeps its row, also one without a complete pair of values.
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    rows = df.select(*by, F.when(both, F.col(x)).alias(x), F.when(both, F.col(y)).alias(y))
     agg = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(x).alias("n"),
         F.covar_pop(x, y).alias("_cxy"),
         F.var_pop(x).alias("_vx"),
         F.var_pop(y).alias("_vy"),
@@ -134,7 +136,7 @@ def listing_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     records = listing_records(spark, data_dir)
     model, codes = pooled_model(prepare_listings(records))
     current = flags_as_int(prepare_listings(current_versions(records)))
-    coded = join_small(current, codes.select("posted_by", F.col("code").alias("_code")), ["posted_by"], how="left")
+    coded = join_small(current, codes.select("posted_by", F.col("code").alias("_code")), ["posted_by"], how="left", measure=True)
     coded = coded.withColumn(
         "posted_by", F.when(F.col("posted_by").isNull(), F.lit(-1)).otherwise(F.col("_code")).cast("int")
     )
@@ -283,10 +285,12 @@ SELECT posted_by, CAST(row_number() OVER (ORDER BY posted_by) - 1 AS INTEGER) AS
 
 def _line_fit_sql(source_sql: str, group: str) -> str:
     return f"""
-WITH r AS ({source_sql}),
-a AS (SELECT {group}, count(*) AS n, covar_pop(price_gbp, square_m) AS cxy, var_pop(square_m) AS vx,
+WITH s AS ({source_sql}),
+r AS (SELECT {group}, CASE WHEN price_gbp IS NOT NULL THEN square_m END AS square_m,
+             CASE WHEN square_m IS NOT NULL THEN price_gbp END AS price_gbp FROM s),
+a AS (SELECT {group}, count(square_m) AS n, covar_pop(price_gbp, square_m) AS cxy, var_pop(square_m) AS vx,
              var_pop(price_gbp) AS vy, avg(square_m) AS mx, avg(price_gbp) AS my
-      FROM r WHERE square_m IS NOT NULL AND price_gbp IS NOT NULL GROUP BY {group})
+      FROM r GROUP BY {group})
 SELECT {group}, n,
        CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope,
        CASE WHEN n >= 2 AND vx > 0 THEN my - cxy / vx * mx END AS intercept,

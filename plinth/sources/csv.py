@@ -11,7 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from plinth.functions.text import is_decimal_text, is_integer_text
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -34,9 +36,30 @@ _READ_OPTIONS = {
 }
 
 
-def scan_csv_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Headed CSV with column types inferred from the text (an extra pass over the data)."""
-    return spark.read.options(**_READ_OPTIONS).option("inferSchema", "true").option("mode", "PERMISSIVE").csv(path)
+def scan_csv_inferred(
+    spark: SparkSession, path: str | Sequence[str], header: Sequence[str], names: Sequence[str] | None = None
+) -> DataFrame:
+    """CSV files with column types inferred from the text (an extra pass over the data).
+
+    Rows that repeat ``header`` are dropped wherever they stand, so files without a header keep
+    their first row. A column becomes int, bigint or double when all its values fit, else string.
+    """
+    names = list(names or header)
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
+    options = _READ_OPTIONS | {"header": "false", "mode": "PERMISSIVE"}
+    cells = spark.read.options(**options).schema(schema).csv(path)
+    is_header = F.lit(True)
+    for c, title in zip(schema.names, header):
+        is_header = is_header & F.trim(F.col(c)).eqNullSafe(F.lit(title))
+    rows = cells.where(~is_header)
+    tests = {
+        "int": lambda c: is_integer_text(c) & F.col(c).try_cast("int").isNotNull(),
+        "bigint": lambda c: is_integer_text(c) & F.col(c).try_cast("bigint").isNotNull(),
+        "double": is_decimal_text,
+    }
+    fits = rows.agg(*[F.bool_and(test(c)).alias(f"{c} {t}") for c in schema.names for t, test in tests.items()]).first()
+    types = {c: next((t for t in tests if fits[f"{c} {t}"]), "string") for c in schema.names}
+    return rows.select(*[F.col(c).cast(types[c]).alias(n) for c, n in zip(schema.names, names)])
 
 
 def scan_csv_strings(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -45,8 +68,10 @@ def scan_csv_strings(spark: SparkSession, path: str | Sequence[str]) -> DataFram
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headed CSV read with a fixed schema; malformed rows fail the read."""
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
+    """Headed CSV read with a fixed schema; malformed rows fail the read. Nothing between two
+    commas is null and two quotes are an empty text, as ``sink_csv`` writes them."""
+    # No text equals this null value, so an empty text isn't taken for null.
+    return spark.read.options(**_READ_OPTIONS).option("nullValue", "\u0001").schema(schema).csv(path)
 
 
 def sink_csv(df: DataFrame, path: str, header_names: Sequence[str] | None = None) -> None:

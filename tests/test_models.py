@@ -156,3 +156,11 @@ def test_approx_distinct_lines_within_five_percent(spark, sf001):
     assert got["n_lines"] == exact[0]
     assert abs(got["n_distinct_est"] - exact[1]) <= 0.05 * exact[1]
     assert got["n_surplus_est"] == got["n_lines"] - got["n_distinct_est"]
+
+
+def test_line_fit_keeps_groups_without_complete_rows(spark):
+    from plinth.plans.models import line_fit
+
+    df = spark.createDataFrame([("a", 1.0, None), ("b", 1.0, 2.0), ("b", 2.0, 4.0)], "g string, x double, y double")
+    got = {r.g: (r.n, r.slope) for r in line_fit(df, "x", "y", ["g"]).collect()}
+    assert got == {"a": (0, None), "b": (2, 2.0)}

@@ -85,3 +85,33 @@ def test_serialize_record_quotes_only_where_needed(spark):
     df = spark.createDataFrame([("a", "b,c", 'x "y"', " pad ")], "p string, q string, r string, s string")
     line = df.select(csv_io.serialize_record(["p", "q", "r", "s"]).alias("line")).first()["line"]
     assert line == 'a,"b,c","x ""y""", pad '
+
+
+def test_inferred_csv_keeps_first_rows_and_drops_headers_anywhere(spark, tmp_path):
+    from plinth.sources.csv import scan_csv_inferred
+
+    # Made-up files: one without a header, one with a second header in the middle.
+    (tmp_path / "a.csv").write_text('1,"x, y",2.5\n2,,3\n')
+    (tmp_path / "b.csv").write_text("ID,NAME,PRICE\n3,z,\nID,NAME,PRICE\n4,z,1e3\n")
+    df = scan_csv_inferred(spark, str(tmp_path), ["ID", "NAME", "PRICE"])
+    assert df.dtypes == [("ID", "int"), ("NAME", "string"), ("PRICE", "double")]
+    assert sorted(map(tuple, df.collect())) == [(1, "x, y", 2.5), (2, None, 3.0), (3, "z", None), (4, "z", 1000.0)]
+
+
+def test_csv_round_trip_tells_empty_text_from_null(spark, tmp_path):
+    from plinth.sources.csv import read_csv_typed, sink_csv
+
+    df = spark.createDataFrame([("", 1), (None, None), (" a", 2)], "t string, n int")
+    sink_csv(df, str(tmp_path / "out"))
+    back = read_csv_typed(spark, str(tmp_path / "out"), df.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_merge_keeps_newest_version_for_late_and_repeated_batches(spark, tmp_path):
+    from plinth.plans.versions import upsert_latest
+
+    rows = [(i, v, f"{i}-{v}") for i in range(40) for v in (1, 2)]
+    new, old = ([r for r in rows if r[1] == v] for v in (2, 1))
+    for batch in (new[:30], old, new, new):
+        table = upsert_latest(str(tmp_path / "store"), spark.createDataFrame(batch, "listing_id long, updated_at int, t string"))
+    assert sorted(map(tuple, table.collect())) == new

@@ -150,3 +150,13 @@ def test_bracketed_global_quantiles_with_heavy_ties(spark):
     arr = np.array(values)
     for p, nm in zip([0.1, 0.25, 0.5, 0.9], ["a", "b", "c", "d"]):
         assert got[nm] == pytest.approx(float(np.percentile(arr, p * 100)), rel=1e-12, abs=1e-12)
+
+
+def test_quantiles_do_not_depend_on_the_bracket_size(spark):
+    df = spark.range(5000).selectExpr("id % 3 AS g", "pow(id * 7919 % 5003, 1.7) / 3 AS x")
+    names = ["a", "b", "c"]
+    results = [
+        sorted(map(tuple, quantiles.exact_quantiles(df, "x", [0.25, 0.31, 0.75], names, ["g"], max_bracket=m).collect()))
+        for m in (5, 100_000)
+    ]
+    assert results[0] == results[1]
