@@ -20,11 +20,11 @@ from plinth.functions.text import (
     strip_final_cr,
     unquote_field,
 )
-from plinth.functions.units import convert_area, convert_price_cleaning
+from plinth.functions.units import convert_area, convert_price_analysis, convert_price_cleaning
 from plinth.operators.ordering import global_row_index
 from plinth.operators.quality import find_empty_cells
 from plinth.plans.common import materialize
-from plinth.schemas import CLEANED_FIELDS, CLEANED_HEADER, RAW_FIELDS, RAW_HEADER, SQFT_PER_SQM_CLEANING
+from plinth.schemas import CLEANED_FIELDS, CLEANED_HEADER, RAW_FIELDS, RAW_HEADER, SQFT_PER_SQM_ANALYSIS, SQFT_PER_SQM_CLEANING
 from plinth.session import new_output_dir
 from plinth.sources.csv import read_csv_typed, sink_csv
 from plinth.sources.tables import listing_lines
@@ -286,6 +286,62 @@ def duplicate_equality_comparison(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+# ---------------------------------------------------------------------------------------
+# Raw files prepared for analysis
+
+
+def prepare_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Data lines of raw files as typed rows for analysis, and the lines that do not fit.
+
+    Headers (blanks around names allowed) and empty lines are skipped wherever they stand. A field
+    that is empty, ``NA`` or ``NaN`` is null. A line is accepted when it has twelve fields and its
+    flags, room count, area, coordinates and price are null or numbers. Returns ``(prepared,
+    rejected)``, both read from one table written under ``out_dir``.
+    """
+    split = with_text(lines).where(F.col("text") != "").withColumn("_f", split_csv_fields(F.col("text")))
+    names = F.transform("_f", lambda f: F.btrim(f, F.lit(" \t")))
+    data = split.where(F.array_join(names, ",") != F.lit(RAW_HEADER))
+
+    def value(i: int) -> Column:
+        return F.when(~_field(i).isin("", "NA", "NaN"), _field(i))
+
+    def number(i: int) -> Column:
+        return value(i).try_cast("double")
+
+    rooms_ok = value(3).isNull() | (is_integer_text(value(3)) & value(3).try_cast("int").isNotNull())
+    ok = (F.size("_f") == RECORD_FIELDS) & rooms_ok
+    for i in (1, 2, 5, 6, 7, 9, 10, 11):
+        ok = ok & F.coalesce(is_decimal_text(value(i)), F.lit(True))
+    parsed = data.select(
+        "file_name",
+        "line_no",
+        F.when(~ok, F.col("line")).alias("_rejected"),
+        value(0).alias("posted_by"),
+        (number(1) != 0).alias("under_construction"),
+        (number(2) != 0).alias("rera"),
+        value(3).try_cast("int").alias("bhk_no"),
+        (number(6) != 0).alias("ready_to_move"),
+        (number(7) != 0).alias("resale"),
+        value(8).alias("address"),
+        number(9).alias("longitude"),
+        number(10).alias("latitude"),
+        convert_area(number(5), SQFT_PER_SQM_ANALYSIS).alias("square_m"),
+        convert_price_analysis(number(11)).alias("price_gbp"),
+    )
+    table, _ = materialize(parsed, "prepared-lines", out_dir)
+    rejected = table.where(F.col("_rejected").isNotNull()).select("file_name", "line_no", F.col("_rejected").alias("line"))
+    return table.where(F.col("_rejected").isNull()).drop("_rejected"), rejected
+
+
+def prepared_listings_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw listing files as one table ready for analysis: flags as booleans, area in square
+    metres, price in pounds. Lines that do not fit are written to quarantine."""
+    out_dir = new_output_dir(spark, "prepared_listings_from_files")
+    prepared, rejected = prepare_lines(listing_lines(spark, data_dir), out_dir)
+    rejected.write.parquet(f"{out_dir}/quarantine")
+    return prepared
+
+
 # ---------------------------------------------------------------------------------------
 # Conversion and cleaning
 

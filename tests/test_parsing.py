@@ -95,3 +95,25 @@ def test_records_use_first_twelve_fields(odd):
     got = {r["line_no"]: r["record"] for r in raw_lines.raw_records(odd).collect()}
     assert got[6] == "Dealer,0,0,2,BHK,900,1,1,Sector 3,City 2,1,2"
     assert got[7] is None and got[9] is None
+
+
+def test_prepared_lines_from_hand_written_files(spark, tmp_path):
+    from plinth.plans.raw_lines import prepare_lines
+    from plinth.schemas import RAW_HEADER
+
+    # Made-up lines: a header with blanks, nulls written three ways, and two lines that do not fit.
+    texts = [
+        RAW_HEADER.replace(",", " ,\t"),
+        'Owner,0,1,2,BHK,10.764,1,0,"Hill, Town",12.5,77,94.94\r',
+        "",
+        "NA,NaN,,,RK,,1,2,,,,NA",
+        "Owner,0,1,2.5,BHK,100,1,0,x,1,2,3",
+        "Owner,0,1,2,BHK,100,1,0,x,1,2",
+    ]
+    lines = spark.createDataFrame([("a.csv", i, t) for i, t in enumerate(texts, 1)], "file_name string, line_no long, line string")
+    prepared, rejected = prepare_lines(lines, str(tmp_path / "out"))
+    got = sorted(tuple(r)[1:] for r in prepared.collect())
+    assert got[0][:-1] == (2, "Owner", False, True, 2, True, False, "Hill, Town", 12.5, 77.0, 1.0)
+    assert abs(got[0][-1] - 100_000) < 1e-6
+    assert got[1] == (4, None, None, None, None, True, True, None, None, None, None, None)
+    assert sorted(r.line_no for r in rejected.collect()) == [5, 6]
