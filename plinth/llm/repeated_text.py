@@ -25,6 +25,8 @@ WINDOW = 50
 GRAM = 16
 #: Bytes of text that a task sorts at a time; only one key with more text than this takes more.
 SORT_BYTES = 6 << 20
+#: Memory for the segments that a task remembers while it cuts documents; only speed depends on it.
+MET_BYTES = 64 << 20
 _EMPTY = np.empty(0, np.int64)
 
 
@@ -77,60 +79,115 @@ def _keys_of_documents(docs: DataFrame) -> DataFrame:
 
 
 def _segments(docs: DataFrame) -> DataFrame:
-    """The text around each run of windows whose key is among the ``keys`` of the row."""
+    """The text around each run of windows whose key is among the ``keys`` of the row.
+
+    Text that the task has already met in a document with a smaller id is repeated for certain.
+    It leaves as a span without ``data``, under a key of its own, so a passage that many documents
+    share reaches the sort about once from each task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: dict[bytes, int] = {}
+        met_bytes = 0
         for batch in batches:
             for i in range(batch.num_rows):
-                data = batch.column("data")[i].as_py()
+                data, row_id = batch.column("data")[i].as_py(), batch.column("id")[i].as_py()
                 keys = window_keys(np.frombuffer(data, np.uint8))
                 first, last = _runs(keys)
                 shared = np.isin(keys[first], batch.column("keys")[i].values.to_numpy())
-                first, last = first[shared], last[shared]
-                text = pa.array([data[a : b + WINDOW] for a, b in zip(first.tolist(), last.tolist())], pa.binary())
-                ids = np.full(len(first), batch.column("id")[i].as_py())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[first]), pa.array(ids), pa.array(first), text], names=["key", "id", "start", "data"]
+                first, end = first[shared], last[shared] + WINDOW
+                texts = [data[a:b] for a, b in zip(first.tolist(), end.tolist())]
+                known = np.array([met.setdefault(t, row_id) < row_id for t in texts], bool)
+                new = np.flatnonzero(~known)
+                met.update((texts[k], row_id) for k in new)
+                met_bytes += int((end[new] - first[new] + 150).sum())
+                if met_bytes > MET_BYTES:
+                    met, met_bytes = {}, 0
+                spans = _joined(first[known], end[known])
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "key": np.concatenate([keys[first[new]], spans[0] ^ row_id]),
+                        "id": np.full(len(new) + len(spans[0]), row_id),
+                        "start": np.concatenate([first[new], spans[0]]),
+                        "end": np.concatenate([end[new], spans[1]]),
+                        "data": pa.array([texts[k] for k in new] + [None] * len(spans[0]), pa.binary()),
+                    }
                 )
 
-    return docs.select("id", "data", "keys").mapInArrow(run, "key bigint, id bigint, start bigint, data binary")
+    fields = "key bigint, id bigint, start bigint, end bigint, data binary"
+    return docs.select("id", "data", "keys").mapInArrow(run, fields)
 
 
-def _repeated_spans(segments: pa.Table) -> pa.RecordBatch:
-    """Spans of windows that also start in a document with a smaller id, from whole keys."""
-    texts = segments.column("data").to_pylist()
+def _joined(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in order, with those that touch made one."""
+    if not len(start):
+        return _EMPTY, _EMPTY
+    gap = np.flatnonzero(start[1:] > end[:-1])
+    return start[np.r_[0, gap + 1]], end[np.r_[gap, len(end) - 1]]
+
+
+def _repeats_between(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, start and end of each span of windows that a text with a smaller id holds too."""
     lengths = np.array([len(t) for t in texts])
     offsets = np.cumsum(lengths) - lengths
     windows = lengths - WINDOW + 1
-    segment = np.repeat(np.arange(len(texts)), windows)
-    place = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
-    bucket = equal_windows(np.frombuffer(b"".join(texts), np.uint8), offsets[segment] + place)
-    ids = segments.column("id").to_numpy()[segment]
+    text = np.repeat(np.arange(len(texts)), windows)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
+    bucket = equal_windows(np.frombuffer(b"".join(texts), np.uint8), offsets[text] + place)
     smallest = np.full(bucket.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, bucket, ids)
-    hit = np.flatnonzero(smallest[bucket] < ids)
+    np.minimum.at(smallest, bucket, ids[text])
+    hit = np.flatnonzero(smallest[bucket] < ids[text])
     if not len(hit):
-        return pa.RecordBatch.from_pydict({"id": _EMPTY, "start": _EMPTY, "end": _EMPTY})
-    breaks = np.flatnonzero((np.diff(hit) > 1) | (np.diff(segment[hit]) > 0))
+        return _EMPTY, _EMPTY, _EMPTY
+    breaks = np.flatnonzero((np.diff(hit) > 1) | (np.diff(text[hit]) > 0))
     a, b = hit[np.r_[0, breaks + 1]], hit[np.r_[breaks, len(hit) - 1]]
-    start = segments.column("start").to_numpy()[segment[a]]
-    return pa.RecordBatch.from_pydict({"id": ids[a], "start": start + place[a], "end": start + place[b] + WINDOW})
+    return text[a], place[a], place[b] + WINDOW
+
+
+def _repeated_spans(segments: pa.Table) -> pa.RecordBatch:
+    """Spans of windows that also start in a document with a smaller id, from whole keys.
+
+    Of equal segments, all but those of the smallest id are repeated as a whole. The others are
+    sorted only where different segments share their key.
+    """
+    keys, ids, start, end = (segments.column(c).to_numpy() for c in ("key", "id", "start", "end"))
+    encoded = pa.concat_arrays(segments.column("data").chunks).dictionary_encode()
+    text = encoded.indices.to_numpy()
+    smallest, key_of_text = np.full(len(encoded.dictionary), np.iinfo(np.int64).max), np.empty(len(encoded.dictionary), np.int64)
+    np.minimum.at(smallest, text, ids)
+    key_of_text[text] = keys
+    whole = smallest[text] < ids
+    found = [np.stack([ids[whole], start[whole], end[whole]])]
+
+    _, group, texts_of_key = np.unique(key_of_text, return_inverse=True, return_counts=True)
+    mixed = np.flatnonzero(texts_of_key[group] > 1)
+    if len(mixed):
+        number, a, b = _repeats_between(encoded.dictionary.take(pa.array(mixed)).to_pylist(), smallest[mixed])
+        rest = np.flatnonzero(~whole)
+        rest = rest[np.argsort(text[rest], kind="stable")]
+        low, high = (np.searchsorted(text[rest], mixed[number], side) for side in ("left", "right"))
+        span = np.repeat(np.arange(len(number)), high - low)
+        row = rest[np.arange(len(span)) - np.repeat(np.cumsum(high - low) - high, high - low)]
+        found.append(np.stack([ids[row], start[row] + a[span], start[row] + b[span]]))
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], names=["id", "start", "end"])
 
 
 def _spans_by_key(segments: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
+            yield batch.filter(batch.column("data").is_null()).select(["id", "start", "end"])
+            batch = batch.filter(batch.column("data").is_valid())
             for part in (batch.slice(i, 20_000) for i in range(0, batch.num_rows, 20_000)):
                 held.append(part)
-                if sum(b.nbytes for b in held) > SORT_BYTES:
+                several_keys = held[0].column("key")[0] != part.column("key")[-1]
+                if several_keys and sum(b.nbytes for b in held) > SORT_BYTES:
                     table = pa.Table.from_batches(held).combine_chunks()
                     keys = table.column("key").to_numpy()
                     cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
-                    if cut:
-                        yield _repeated_spans(table.slice(0, cut))
-                        held = table.slice(cut).to_batches()
-        if held and sum(b.num_rows for b in held):
+                    yield _repeated_spans(table.slice(0, cut))
+                    held = table.slice(cut).to_batches()
+        if held:
             yield _repeated_spans(pa.Table.from_batches(held))
 
     return segments.repartition("key").sortWithinPartitions("key").mapInArrow(run, "id bigint, start bigint, end bigint")
