@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default: the environment's")
+    run.add_argument("--checkpoint", help="shared work folder, where spark.checkpoint.dir names none")
     args = parser.parse_args(argv)
 
     table = jobs()
@@ -55,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     from plinth.session import build_session
 
     spark = build_session(args.master, app_name=f"plinth-{args.job}")
+    if args.checkpoint and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(args.checkpoint)
     result = table[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
