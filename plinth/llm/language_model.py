@@ -1,35 +1,41 @@
-"""Language-model scores from a weighted backoff automaton.
+"""Language-model scores from the counts of all word sequences in a corpus.
 
-The model counts words and word sequences over all training texts. Sequences above a fixed share
-of all tokens become states and arcs of an automaton; where a state has no arc for a word, a
-failure arc leads to the next shorter context at the price of a backoff weight. One pass over a
-text carries the state and adds up log probabilities. The share bounds the automaton at any size
-of the corpus. Rarer words are looked up in the full table of word counts with a join.
+The model knows every word, pair and triple of the training texts, so it grows with them. The
+probability of a word after its two predecessors mixes the share it has among the words seen there
+with its probability after one predecessor, and that with its probability alone; a context seen
+rarely passes more weight on to the shorter one.
+
+No machine holds the model. Texts are packed into chunks of bounded size. Each chunk asks for the
+counts of its distinct sequences, once each; the questions are dealt out by ranges of a 64-bit hash,
+added up there, and the sums sent back to the chunks. A frequent sequence is one entry per chunk.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from math import log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plinth.llm.text import documents
 from plinth.plans.common import materialize
 
-#: Least share of all tokens for a word in the automaton: a million words at most.
-WORD_SHARE = 1e-6
-#: The same for a sequence of two or three words: at most 50,000 of each length.
-SEQUENCE_SHARE = 2e-5
-DISCOUNT = 0.5
+#: Tokens after which a chunk is closed; a single longer text makes a longer chunk.
+CHUNK_TOKENS = 2_000_000
+#: Tokens of the corpus for each range of hashes, and the least number of ranges.
+RANGE_TOKENS, LEAST_RANGES = 1_000_000, 64
+#: Weight of the shorter context, in occurrences of the longer one.
+BACKOFF = 100.0
 #: Stands for the end of a text; no word is empty.
 END = b""
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_WORD = np.uint64(1)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -37,189 +43,163 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-def count_words(texts: DataFrame, text: str = "text") -> DataFrame:
-    """Distinct ``word``s with their count ``n``; each batch of texts is counted before the shuffle."""
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, all their first bytes before all their second ones."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: Counter[bytes] = Counter()
-            for value in batch.column(0):
-                counts.update(tokens(value.as_py()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"]
-            )
 
-    return texts.select(text).mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def count_sequences(texts: DataFrame, vocabulary, least: float, text: str = "text") -> DataFrame:
-    """Sequences of two and three frequent words that occur at least ``least`` times.
+def _chunks(texts: DataFrame, text: str) -> DataFrame:
+    """Texts as numbered words, many to a row, with their other columns as an Arrow stream."""
 
-    ``vocabulary`` is a broadcast list of words. A sequence is coded as one number in the base of
-    the vocabulary's size; a sequence cannot be more frequent than its rarest word, so those with
-    a word outside the vocabulary are not counted.
-    """
+    def chunk(number: int, words: list[bytes], lengths: list[int], parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        encoded = pa.array(words, pa.binary()).dictionary_encode()
+        hashes = pd.util.hash_array(np.array(encoded.dictionary.to_pylist(), object), categorize=False)
+        rows, sink = pa.Table.from_batches(parts).drop_columns([text]), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema) as stream:
+            stream.write_table(rows)
+        learnt = int(np.array(lengths)[rows["_learn"].to_numpy()].sum())
+        packed = (_pack(encoded.indices.to_numpy()), _pack(hashes), _pack(np.array(lengths, np.int64)))
+        values = dict(zip(("ids", "hashes", "lengths", "rows"), (*packed, zstandard.compress(sink.getvalue(), 1))))
+        return pa.RecordBatch.from_pylist([{"chunk": number, "n_tokens": len(words), "n_learnt": learnt} | values])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {w: i for i, w in enumerate(vocabulary.value)}
-        base = len(number)
+        number = TaskContext.get().partitionId() << 32
+        words, lengths, parts = [], [], []
         for batch in batches:
-            ids = [np.empty(0, np.int64)]
-            for value in batch.column(0):
-                ids.append(np.array([*(number.get(w, -1) for w in tokens(value.as_py())), -1], np.int64))
-            a = np.concatenate(ids)
-            known = a >= 0
-            two = known[:-1] & known[1:]
-            pairs = a[:-1] * base + a[1:]
-            three = two[:-1] & known[2:]
-            for order, codes in ((2, pairs[two]), (3, (pairs[:-1] * base + a[2:])[three])):
-                code, n = np.unique(codes, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"size": np.full(len(code), order, np.int32), "code": code, "n": n})
-
-    counted = texts.select(text).mapInArrow(run, "size int, code bigint, n bigint")
-    return counted.groupBy("size", "code").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-
-
-class BackoffAutomaton:
-    """States are contexts of up to two words; arcs carry log10 probabilities.
-
-    ``counts`` maps sequences of one to three word numbers to their frequency; ``single`` gives the
-    probability of each word alone.
-    """
+            first = 0
+            for i, value in enumerate(batch.column(text), 1):
+                found = tokens(value.as_py())
+                words += found
+                lengths.append(len(found))
+                full = len(words) >= CHUNK_TOKENS
+                if full or i == batch.num_rows:
+                    parts.append(batch.slice(first, i - first))
+                    first = i
+                if full:
+                    yield chunk(number, words, lengths, parts)
+                    number, words, lengths, parts = number + 1, [], [], []
+        if lengths:
+            yield chunk(number, words, lengths, parts)
+
+    schema = "chunk bigint, n_tokens bigint, n_learnt bigint, ids binary, hashes binary, lengths binary, rows binary"
+    return texts.mapInArrow(run, schema)
+
+
+def _open(chunk: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Table]:
+    """Of a chunk: the hash of each token, its place in its text, the texts' lengths and other columns."""
+    words = _unpack(chunk["hashes"], np.uint64)[_unpack(chunk["ids"], np.int32)]
+    lengths = _unpack(chunk["lengths"], np.int64)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return words, place, lengths, pa.ipc.open_stream(zstandard.decompress(chunk["rows"])).read_all()
 
-    def __init__(self, counts: dict[tuple[int, ...], int], single: list[float]) -> None:
-        following = defaultdict(list)
-        for sequence, n in counts.items():
-            if len(sequence) > 1 and sequence[:-1] in counts:
-                following[sequence[:-1]].append((sequence[-1], n))
-        self.single = [log10(p) for p in single]
-        self.state = {(): 0} | {h: i for i, h in enumerate(sorted(following, key=len), 1)}
-        self.fail = [(0, 0.0)] * len(self.state)
-        self.arcs: dict[tuple[int, int], tuple[float, int]] = {}
-        probability = {(w,): p for w, p in enumerate(single)}
-        weight = {(): 1.0}
-
-        def backed_off(context: tuple[int, ...], word: int) -> float:
-            p = 1.0
-            while (*context, word) not in probability:
-                p *= weight.get(context, 1.0)
-                context = context[1:]
-            return p * probability[*context, word]
-
-        for context in sorted(following, key=len):
-            words, seen = following[context], counts[context]
-            for word, n in words:
-                probability[*context, word] = (n - DISCOUNT) / seen
-            left = 1 - sum((n - DISCOUNT) / seen for _, n in words)
-            lower = 1 - sum(backed_off(context[1:], word) for word, _ in words)
-            weight[context] = max(left, 1e-12) / max(lower, 1e-12)
-            state = self.state[context]
-            self.fail[state] = self.state[self._longest(context[1:])], log10(weight[context])
-            for word, _ in words:
-                target = self.state[self._longest((*context, word)[-2:])]
-                self.arcs[state, word] = log10(probability[*context, word]), target
-        self.start = {w: self.state[self._longest((w,))] for w in range(len(single))}
-
-    def _longest(self, context: tuple[int, ...]) -> tuple[int, ...]:
-        while context not in self.state:
-            context = context[1:]
-        return context
-
-    def follow(self, state: int, word: int) -> tuple[float, int]:
-        """Log probability of the next word and the state after it; -1 is a word outside the model,
-        whose own probability is left to the caller."""
-        cost = 0.0
-        while state:
-            arc = self.arcs.get((state, word))
-            if arc:
-                return cost + arc[0], arc[1]
-            state, weight = self.fail[state]
-            cost += weight
-        return (cost, 0) if word < 0 else (cost + self.single[word], self.start[word])
-
-
-def _score_frequent(df: DataFrame, text: str, model) -> DataFrame:
-    """Per row the scores of its frequent words, and its other words as ``rare``."""
-    columns = [c for c in df.columns if c != text]
-    added = "n_tokens bigint, n_frequent bigint, base_part double, score_part double, rare array<binary>"
-    kept = df.select(*columns)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), added])
+
+def _sequences(words: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
+    """Hashes of all words, pairs and triples within texts; those of words are odd, the others even."""
+    pairs = words[:-1] * _FACTOR + words[1:]
+    triples = pairs[:-1] * _FACTOR + words[2:]
+    return [words | _WORD, pairs[place[1:] > 0] & ~_WORD, triples[place[2:] > 1] & ~_WORD]
+
+
+def _questions(chunks: DataFrame, bits: int) -> DataFrame:
+    """Per chunk and range of hashes: its distinct sequences in order, and how often it trains on each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, automaton = pickle.loads(model.value)
-        number, single = {w: i for i, w in enumerate(vocabulary)}, automaton.single
-        known: dict[tuple[int, int], tuple[float, int]] = {}
+        starts = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
         for batch in batches:
-            out = []
-            for value in batch.column(text):
-                found = tokens(value.as_py())
-                ids = [number.get(w, -1) for w in found]
-                state, score = 0, 0.0
-                for step in ids:
-                    key = state, step
-                    arc = known.get(key)
-                    if arc is None:
-                        arc = known[key] = automaton.follow(state, step)
-                    score += arc[0]
-                    state = arc[1]
-                rare = [w for w, i in zip(found, ids) if i < 0]
-                out.append((len(ids), len(ids) - len(rare), sum([single[i] for i in ids if i >= 0]), score, rare))
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            arrays = [pa.array(v, t) for v, t in zip(zip(*out), kinds)] if out else [pa.array([], t) for t in kinds]
-            names = [*columns, "n_tokens", "n_frequent", "base_part", "score_part", "rare"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *arrays], names=names)
-
-    return df.mapInArrow(run, schema)
+            for chunk in batch.to_pylist():
+                words, place, lengths, rows = _open(chunk)
+                learn = np.repeat(rows["_learn"].to_numpy(), lengths)
+                asked = np.unique(np.concatenate(_sequences(words, place)))
+                learnt, times = np.unique(np.concatenate(_sequences(words[learn], place[learn])), return_counts=True)
+                n = np.zeros(len(asked), np.int64)
+                n[np.searchsorted(asked, learnt)] = times
+                cuts = np.searchsorted(asked, starts)
+                out = [
+                    {"range": i, "chunk": chunk["chunk"], "asked": _pack(np.diff(a, prepend=np.uint64(0))), "n": _pack(b)}
+                    for i, (a, b) in enumerate(zip(np.split(asked, cuts), np.split(n, cuts)))
+                    if len(a)
+                ]
+                kinds = [("range", pa.int32()), ("chunk", pa.int64()), ("asked", pa.binary()), ("n", pa.binary())]
+                yield pa.RecordBatch.from_pylist(out, pa.schema(kinds))
+
+    return chunks.mapInArrow(run, "range int, chunk bigint, asked binary, n binary")
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    """Counts over all chunks for one range, in the order asked; ``n_words`` has its distinct words once."""
+    asked = [np.cumsum(_unpack(a, np.uint64), dtype=np.uint64) for a in questions["asked"].to_pylist()]
+    n = np.concatenate([_unpack(x, np.int64) for x in questions["n"].to_pylist()])
+    distinct, where = np.unique(np.concatenate(asked), return_inverse=True)
+    total = np.bincount(where, n).astype(np.int64)
+    answers = np.split(total[where], np.cumsum([len(a) for a in asked])[:-1])
+    n_words = np.zeros(len(asked), np.int64)
+    n_words[0] = np.count_nonzero(total[(distinct & _WORD) > 0])
+    return pa.table(
+        {
+            "range": questions["range"],
+            "chunk": questions["chunk"],
+            "n": pa.array([_pack(a) for a in answers], pa.binary()),
+            "n_words": n_words,
+        }
+    )
+
+
+def _probabilities(counts: list[np.ndarray], place: np.ndarray, mass: float) -> tuple[np.ndarray, np.ndarray]:
+    """Of each token, alone and after up to two words before it, from the counts of ``_sequences``."""
+    one, second, third = counts[0], np.flatnonzero(place > 0), np.flatnonzero(place > 1)
+    two = np.zeros(len(one), np.int64)
+    two[second] = counts[1]
+    alone = (one + 0.5) / mass
+    after = alone.copy()
+    after[second] = (counts[1] + BACKOFF * after[second]) / (one[second - 1] + BACKOFF)
+    after[third] = (counts[2] + BACKOFF * after[third]) / (two[third - 1] + BACKOFF)
+    return alone, after
+
+
+def _score(texts: DataFrame, text: str) -> DataFrame:
+    """Scores of the rows marked ``_scored`` under a model of those marked ``_learn``."""
+    chunks, _ = materialize(_chunks(texts, text), "text-chunks")
+    size, total = chunks.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_learnt")]).first()
+    bits = (max(LEAST_RANGES, size // RANGE_TOKENS) - 1).bit_length()
+    asked = _questions(chunks, bits).groupBy("range")
+    answers, _ = materialize(asked.applyInArrow(_answer, "range int, chunk bigint, n binary, n_words bigint"), "sequence-counts")
+    mass = total + 0.5 * ((answers.agg(F.sum("n_words")).first()[0] or 0) + 1)
+
+    def run(chunk: pa.Table, answer: pa.Table) -> pa.Table:
+        words, place, lengths, rows = _open(chunk.to_pylist()[0])
+        sequences = _sequences(words, place)
+        where = np.unique(np.concatenate(sequences), return_inverse=True)[1]
+        n = np.concatenate([_unpack(x, np.int64) for x in answer.sort_by("range")["n"].to_pylist()])[where]
+        counts = np.split(n, np.cumsum([len(s) for s in sequences])[:-1])
+        starts = np.cumsum(lengths) - lengths
+        alone, after = (np.add.reduceat(np.log10(p), starts) for p in _probabilities(counts, place, mass))
+        known = np.add.reduceat((counts[0] > 0).astype(np.int64), starts)
+        results = (lengths, known, np.full(len(lengths), total, np.int64), alone, after)
+        for name, values in zip(added.names, results):
+            rows = rows.append_column(name, pa.array(values))
+        return rows.filter(rows["_scored"]).drop_columns(["_learn", "_scored"])
+
+    added = StructType.fromDDL("n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    kept = [f for f in texts.schema if f.name not in (text, "_learn", "_scored")]
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, StructType([*kept, *added]))
 
 
 def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
     """Replace the text by ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     ``training`` holds the texts to learn from. ``base_score`` adds the log10 probabilities of the
-    single tokens, with half a count added to each; ``score`` is that of the automaton. Null and
-    empty texts consist of their end only. Without training texts every token has the same
-    probability.
+    single tokens, with half a count added to each; ``score`` is that of the tokens in their
+    context. Null and empty texts consist of their end only. Without training texts every token has
+    the same probability.
     """
-    spark = df.sparkSession
-    counts, _ = materialize(count_words(training, text), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    mass = total + 0.5 * (distinct + 1)
-    frequent = {bytes(r["word"]): r["n"] for r in counts.filter((F.col("n") >= WORD_SHARE * total) | (F.col("word") == F.lit(END))).toLocalIterator()}
-    vocabulary = sorted(frequent.keys() | {END}, key=lambda w: (-frequent.get(w, 0), w))
-    least = max(2, SEQUENCE_SHARE * total)
-    base = sum(frequent.get(w, 0) >= least for w in vocabulary)
-    sequences = {(i,): frequent.get(w, 0) for i, w in enumerate(vocabulary)}
-    kept = count_sequences(training, spark.sparkContext.broadcast(vocabulary[:base]), least, text)
-    for row in kept.toLocalIterator():
-        first, last = divmod(row["code"], base)
-        sequences[(first, last) if row["size"] == 2 else (*divmod(first, base), last)] = row["n"]
-    automaton = BackoffAutomaton(sequences, [(frequent.get(w, 0) + 0.5) / mass for w in vocabulary])
-    # Pickled with its class, so that executors need no installed copy of this package.
-    model = spark.sparkContext.broadcast(cloudpickle.dumps((vocabulary, automaton)))
-
-    rows = _score_frequent(df.withColumn("_row", F.monotonically_increasing_id()), text, model)
-    others = [c for c in df.columns if c != text]
-    own = F.struct(*[F.col(f"`{c}`") for c in others], "n_tokens", "n_frequent", "base_part", "score_part")
-    # Each row is sent once under a string that is no word, and its rare words without the rest.
-    itself = F.struct(F.concat(F.lit(" "), F.col("_row").cast("string")).cast("binary").alias("word"), own.alias("own"))
-    looked_up = F.transform("rare", lambda w: F.struct(w.alias("word"), F.lit(None).cast(rows.select(own).schema[0].dataType).alias("own")))
-    words = rows.select("_row", F.inline(F.concat(F.array(itself), looked_up)))
-    found = words.join(counts.withColumnRenamed("n", "_n"), "word", "left")
-    single = F.when(F.col("own").isNull(), F.log10((F.coalesce("_n", F.lit(0)) + 0.5) / mass)).otherwise(0.0)
-    summed = (
-        found.groupBy("_row")
-        .agg(F.first("own", ignorenulls=True).alias("own"), F.sum(single).alias("_rare"), F.count("_n").alias("_known"))
-        .select("own.*", "_rare", "_known")
-    )
-    known_end = F.lit(0 if END in frequent else 1)
-    return summed.select(
-        *[F.col(f"`{c}`") for c in others],
-        "n_tokens",
-        (F.col("n_frequent") + F.col("_known") - known_end).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base_part") + F.col("_rare")).alias("base_score"),
-        (F.col("score_part") + F.col("_rare")).alias("score"),
-    )
+    scored = df.withColumns({"_learn": F.lit(False), "_scored": F.lit(True)})
+    learnt = training.select(text).withColumns({"_learn": F.lit(True), "_scored": F.lit(False)})
+    return _score(scored.unionByName(learnt, allowMissingColumns=True), text)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,4 +209,4 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     docs = documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
-    return score_texts(docs, docs.filter(~F.col("held_out")))
+    return _score(docs.withColumns({"_learn": ~F.col("held_out"), "_scored": F.lit(True)}), "text")

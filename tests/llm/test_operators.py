@@ -144,6 +144,22 @@ def test_language_model_scores(docs, texts, nothing):
     assert all(r["score"] == 0 for r in language_model.score_texts(docs.select("doc_id", "text"), nothing).collect())
 
 
+def test_language_model_keeps_rare_sequences(spark):
+    """Pairs and triples seen twice count in a corpus of any size, here beside 200,000 other words."""
+    filler = [(" ".join(f"w{(i * 37 + k * k) % 5000}" for k in range(1000)),) for i in range(200)]
+    training = spark.createDataFrame([("amber lantern harbour",)] * 2 + filler, "text string")
+    texts = spark.createDataFrame([("amber lantern harbour",), ("harbour lantern amber",)], "text string")
+    rows = texts.withColumn("same_order", F.col("text").startswith("amber"))
+    got = {r["same_order"]: r for r in language_model.score_texts(rows, training).collect()}
+    total, distinct, k = 200 * 1001 + 2 * 4, 5000 + 4, language_model.BACKOFF
+    alone = 2.5 / (total + 0.5 * (distinct + 1))
+    second = (2 + k * alone) / (2 + k)
+    end = (2 + k * (2 + k * (202.5 / 2.5 * alone)) / (2 + k)) / (2 + k)
+    assert got[True]["score"] == pytest.approx(math.log10(alone * second * (2 + k * second) / (2 + k) * end))
+    assert got[True]["base_score"] == pytest.approx(got[False]["base_score"])
+    assert got[True]["score"] > got[False]["score"] + 3
+
+
 def test_languages(spark):
     samples = {"en": "the old house stood near the river and the wind was cold", "de": "das alte Haus stand am Fluss und der Wind war sehr kalt"}
     rows = [(f"{t} {i}", k) for k, t in samples.items() for i in range(30)]
