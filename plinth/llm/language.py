@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable
 
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.llm.text import add_text_results, documents
@@ -28,15 +28,18 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def training_excerpts(labelled: DataFrame, text: str = "text", lang: str = "lang", seed: int = 5) -> DataFrame:
-    """About ``SAMPLE_TEXTS`` excerpts per language, drawn by hash among texts of some length.
+    """Excerpts of up to ``SAMPLE_TEXTS`` distinct texts per language, those with the lowest hashes.
 
-    Rows with a null text or language are left out.
+    Copies count once, and every language with a usable text is drawn from. Rows with a null text
+    or language, or without a letter, are left out.
     """
     usable = labelled.filter(F.col(lang).isNotNull() & _has_letter(text))
-    draw = F.pmod(F.xxhash64(F.lit(seed), text), F.lit(1 << 30)) / float(1 << 30)
-    rows = usable.select(F.col(lang).alias("lang"), draw.alias("draw"), F.substring(text, 1, EXCERPT_CHARS).alias("excerpt"))
-    counts, _ = materialize(rows.groupBy("lang").agg(F.count("*").alias("n")), "language-counts")
-    return rows.join(F.broadcast(counts), "lang").filter(F.col("draw") * F.col("n") < SAMPLE_TEXTS).select("lang", "draw", "excerpt")
+    rows = usable.select(F.col(lang).alias("lang"), F.xxhash64(F.lit(seed), text).alias("draw"), F.col(text).alias("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    lowest = rows.select("lang", "draw").distinct().withColumn("rank", rank).filter(F.col("rank") <= SAMPLE_TEXTS)
+    drawn, _ = materialize(lowest.drop("rank"), "language-draw")
+    found = rows.join(F.broadcast(drawn), ["lang", "draw"])
+    return found.groupBy("lang", "draw").agg(F.min(F.substring("text", 1, EXCERPT_CHARS)).alias("excerpt"))
 
 
 def _letters(text: str) -> bytes:

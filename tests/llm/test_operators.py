@@ -169,6 +169,14 @@ def test_languages(spark):
     assert got == {"the wind near the house": "en", "der Wind am Haus": "de", None: "und", "12 !": "und"}
 
 
+def test_every_language_is_drawn_from_once_per_text(spark):
+    rows = [(f"text {'abcdefghij'[i % 10]} in {k}", k) for k in ("da", "fi", "it", "nl", "pl") for i in range(1000)]
+    rows += [(f"words {i} of many", "en") for i in range(300)]
+    drawn = language.training_excerpts(spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert len({(r["lang"], r["excerpt"]) for r in drawn}) == len(drawn)
+    assert Counter(r["lang"] for r in drawn) == {"da": 10, "fi": 10, "it": 10, "nl": 10, "pl": 10, "en": language.SAMPLE_TEXTS}
+
+
 def test_mix_reaches_targets(spark, docs, nothing):
     rows = [(i, "w " * (i % 17), None, [None, "a", "b", "c"][min(i % 7, 3)], 0, "", "") for i in range(4000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA))
