@@ -12,8 +12,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from plinth.llm.text import documents
+from plinth.operators.joins import join_small
+from plinth.operators.ordering import global_row_index
 from plinth.plans.common import materialize
 
 BINS = 1024
@@ -32,16 +35,23 @@ class Level:
     tie: list[float]
 
 
-def metadata_number(df: DataFrame, column: str) -> Column:
-    """A number in the order of the column: strings by their first six bytes, null lowest."""
-    if dict(df.dtypes)[column] in ("string", "binary"):
-        head = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0")
-        number = F.conv(head, 16, 10).cast("double")
-    else:
-        number = F.col(column).cast("double")
+def _is_text(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, (StringType, BinaryType))
+
+
+def _metadata_number(df: DataFrame, column: str) -> Column:
+    """The value of a column that holds numbers, null and NaN lowest."""
+    number = F.col(column).cast("double")
     return F.coalesce(F.nanvl(number, F.lit(-1.0)), F.lit(-1.0))
 
 
+def _number_values(rows: DataFrame, df: DataFrame, column: str, name: str) -> DataFrame:
+    """Replace the text ``name`` in ``rows`` by its place among the sorted distinct values of ``column``."""
+    values, _ = materialize(df.select(F.col(column).alias(name)).distinct(), "shard-values")
+    places = global_row_index(values, [name], "_place")
+    return join_small(rows, places, [name], "left", measure=True).withColumn(name, F.col("_place").cast("double")).drop("_place")
+
+
 def _pick(values: list, index: Column) -> Column:
     return F.get(F.lit(values), index)
 
@@ -149,7 +159,8 @@ def kd_shards(
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
     numbers = {
-        f"_d{i}": F.log(size.cast("double")) if d == "size" else metadata_number(df, d) for i, d in enumerate(dimensions)
+        f"_d{i}": F.log(size.cast("double")) if d == "size" else F.col(d) if _is_text(df, d) else _metadata_number(df, d)
+        for i, d in enumerate(dimensions)
     }
     checksum = F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
     tie = checksum * (1 << 20) + F.pmod(F.xxhash64(id_column), F.lit(1 << 20))
@@ -158,10 +169,12 @@ def kd_shards(
         size.alias("_size"),
         checksum.alias("_crc"),
         tie.cast("double").alias("_tie"),
-        F.monotonically_increasing_id().alias("_row"),
         *[number.alias(name) for name, number in numbers.items()],
     )
-    rows, _ = materialize(narrow, "shard-metadata")
+    for i, d in enumerate(dimensions):
+        if d != "size" and _is_text(df, d):
+            narrow = _number_values(narrow, df, d, f"_d{i}")
+    rows, _ = materialize(narrow.withColumn("_row", F.monotonically_increasing_id()), "shard-metadata")
     if shards is None:
         total = rows.agg(F.sum("_size")).first()[0] or 0
         shards = max(1, math.ceil(total / target_bytes))

@@ -199,6 +199,12 @@ def test_shards_are_even_and_gapless(spark, nothing):
     assert sharding.kd_shards(nothing, target_bytes=10).count() == 0
 
 
+def test_shards_tell_sources_with_a_common_start_apart(spark):
+    rows = [(i, f"text {i:04}", None, ["common_crawl", "common_voice"][i % 2], 0, "", "") for i in range(2000)]
+    got = sharding.kd_shards(spark.createDataFrame(rows, SCHEMA), shards=2).collect()
+    assert len({(r["doc_id"] % 2, r["shard"]) for r in got}) == 2
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(3, "http://a/é", b"x" * 1200, "r1"), (7, None, b"x" * 1200, "r2"), (7, "u", b"x" * 1200, "r3"), (None, "u", b"", "r4")]
     marked = archives.mark_revisits(spark.createDataFrame(pages, "page_id bigint, uri string, payload binary, row string"))
