@@ -14,7 +14,7 @@ tie-breaker, otherwise a value repeated in a third of the rows lands in one part
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import pandas as pd
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from plinth.functions.random import row_hash
 from plinth.operators.joins import join_small
+from plinth.session import new_output_dir
 
 _LOCAL_BITS = 33
 
@@ -209,6 +210,61 @@ def running_max_before(
     return seeded.mapInPandas(scan, out_schema)
 
 
+#: How a running value goes on from the total of the rows before it.
+_JOINED = {
+    "sum": lambda before, here: F.coalesce(before + here, before, here),
+    "max": F.greatest,
+    "min": F.least,
+    "bit_xor": lambda before, here: F.coalesce(before.bitwiseXOR(here), before, here),
+}
+
+
+def running_totals(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, tuple[str, Column]],
+    *,
+    before: bool = False,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add running aggregates over the rows of the same ``key`` in ``order`` (nulls first).
+
+    ``totals`` maps a column name to an aggregate (sum, max, min or bit_xor) and its value. Each
+    covers the rows up to and including the row itself, or with ``before`` only those ahead of it
+    (null for the first). Rows equal in key and order follow each other in no set order.
+
+    Rows are range partitioned on key and order and written. Windows then run within a partition
+    and key, so a key that holds a third of all rows is spread over many tasks, and what its earlier
+    partitions add up to comes from a table of the keys that span partitions, at most one for each
+    partition.
+    """
+    key, spark = list(key), df.sparkSession
+    n_parts = _partitions(df, num_partitions)
+    values = {f"_v{i}": (name, how, value) for i, (name, (how, value)) in enumerate(totals.items())}
+    path = new_output_dir(spark, "running-totals")
+    placed = df.withColumns({v: value for v, (_, _, value) in values.items()}).repartitionByRange(n_parts, *key, *order)
+    placed.withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    table = spark.read.parquet(path)
+
+    ends = table.groupBy("_pid").agg(F.min(F.struct(*key)).alias("_a"), F.max(F.struct(*key)).alias("_b"))
+    ends = ends.select("_pid", F.explode(F.array_distinct(F.array("_a", "_b"))).alias("_k")).select("_pid", "_k.*")
+    spanning = ends.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    parts = join_small(table, spanning, key, small_rows=n_parts).groupBy("_pid", *key)
+    parts = parts.agg(*[getattr(F, how)(v).alias(v) for v, (_, how, _) in values.items()])
+    earlier = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(
+        "_pid", *key, *[getattr(F, how)(v).over(earlier).alias(f"_before{v}") for v, (_, how, _) in values.items()]
+    )
+    rows = Window.partitionBy("_pid", *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    here = table.withColumns({v: getattr(F, how)(v).over(rows) for v, (_, how, _) in values.items()})
+    # A key spans partitions without a gap, so at most two keys of each partition are carried.
+    joined = join_small(here, carried, ["_pid", *key], how="left", small_rows=2 * n_parts)
+    return joined.select(
+        *df.columns, *[_JOINED[how](F.col(f"_before{v}"), F.col(v)).alias(name) for v, (name, how, _) in values.items()]
+    )
+
+
 _COPY_CHUNK = 100_000
 
 
