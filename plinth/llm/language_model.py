@@ -27,7 +27,9 @@ from plinth.llm.text import documents
 from plinth.plans.common import materialize
 
 #: Tokens after which a chunk is closed; a single longer text makes a longer chunk.
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
+#: Words held as text at once; they are kept as hashes.
+WORDS_AT_ONCE = 100_000
 #: Tokens of the corpus for each range of hashes, and the least number of ranges.
 RANGE_TOKENS, LEAST_RANGES = 1_000_000, 64
 #: Weight of the shorter context, in occurrences of the longer one.
@@ -53,36 +55,46 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash for each word; each distinct word is hashed once."""
+    encoded = pa.array(words, pa.binary()).dictionary_encode()
+    distinct = pd.util.hash_array(np.array(encoded.dictionary.to_pylist(), object), categorize=False)
+    return distinct[encoded.indices.to_numpy()]
+
+
 def _chunks(texts: DataFrame, text: str) -> DataFrame:
     """Texts as numbered words, many to a row, with their other columns as an Arrow stream."""
 
-    def chunk(number: int, words: list[bytes], lengths: list[int], parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        encoded = pa.array(words, pa.binary()).dictionary_encode()
-        hashes = pd.util.hash_array(np.array(encoded.dictionary.to_pylist(), object), categorize=False)
+    def chunk(number: int, words: list[np.ndarray], lengths: list[int], parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        hashes, ids = np.unique(np.concatenate(words), return_inverse=True)
         rows, sink = pa.Table.from_batches(parts).drop_columns([text]), pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema) as stream:
             stream.write_table(rows)
         learnt = int(np.array(lengths)[rows["_learn"].to_numpy()].sum())
-        packed = (_pack(encoded.indices.to_numpy()), _pack(hashes), _pack(np.array(lengths, np.int64)))
+        packed = (_pack(ids.astype(np.int32)), _pack(hashes), _pack(np.array(lengths, np.int64)))
         values = dict(zip(("ids", "hashes", "lengths", "rows"), (*packed, zstandard.compress(sink.getvalue(), 1))))
-        return pa.RecordBatch.from_pylist([{"chunk": number, "n_tokens": len(words), "n_learnt": learnt} | values])
+        return pa.RecordBatch.from_pylist([{"chunk": number, "n_tokens": len(ids), "n_learnt": learnt} | values])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        words, lengths, parts = [], [], []
+        words, lengths, parts, waiting, n_words = [], [], [], [], 0
         for batch in batches:
             first = 0
             for i, value in enumerate(batch.column(text), 1):
                 found = tokens(value.as_py())
-                words += found
+                waiting += found
                 lengths.append(len(found))
-                full = len(words) >= CHUNK_TOKENS
-                if full or i == batch.num_rows:
+                n_words += len(found)
+                full, ended = n_words >= CHUNK_TOKENS, i == batch.num_rows
+                if full or ended or len(waiting) >= WORDS_AT_ONCE:
+                    words.append(_hashes(waiting))
+                    waiting = []
+                if full or ended:
                     parts.append(batch.slice(first, i - first))
                     first = i
                 if full:
                     yield chunk(number, words, lengths, parts)
-                    number, words, lengths, parts = number + 1, [], [], []
+                    number, words, lengths, parts, n_words = number + 1, [], [], [], 0
         if lengths:
             yield chunk(number, words, lengths, parts)
 
@@ -163,6 +175,8 @@ def _probabilities(counts: list[np.ndarray], place: np.ndarray, mass: float) ->
 
 def _score(texts: DataFrame, text: str) -> DataFrame:
     """Scores of the rows marked ``_scored`` under a model of those marked ``_learn``."""
+    added = StructType.fromDDL("n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    texts = texts.drop(*[c for c in added.names if c != text])
     chunks, _ = materialize(_chunks(texts, text), "text-chunks")
     size, total = chunks.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_learnt")]).first()
     bits = (max(LEAST_RANGES, size // RANGE_TOKENS) - 1).bit_length()
@@ -184,7 +198,6 @@ def _score(texts: DataFrame, text: str) -> DataFrame:
             rows = rows.append_column(name, pa.array(values))
         return rows.filter(rows["_scored"]).drop_columns(["_learn", "_scored"])
 
-    added = StructType.fromDDL("n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     kept = [f for f in texts.schema if f.name not in (text, "_learn", "_scored")]
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, StructType([*kept, *added]))
 
@@ -194,7 +207,7 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text") -> DataF
 
     ``training`` holds the texts to learn from. ``base_score`` adds the log10 probabilities of the
     single tokens, with half a count added to each; ``score`` is that of the tokens in their
-    context. Null and empty texts consist of their end only. Without training texts every token has
+    context. Other columns with these names are replaced. Null and empty texts consist of their end only. Without training texts every token has
     the same probability.
     """
     scored = df.withColumns({"_learn": F.lit(False), "_scored": F.lit(True)})
