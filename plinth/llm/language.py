@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,12 +26,13 @@ MIN_MARGIN = 0.02
 UNKNOWN = "und"
 LEVEL = 6
 _NO_LETTERS = re.compile(r"[\W\d_]+")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def training_excerpts(labelled: DataFrame, text: str = "text", lang: str = "lang", seed: int = 5) -> DataFrame:
     """Excerpts of up to ``SAMPLE_TEXTS`` distinct texts per language, those with the lowest hashes.
 
-    Copies count once, and every language with a usable text is drawn from. Rows with a null text
+    An excerpt starts anywhere in its text. Copies count once, and every language with a usable text is drawn from. Rows with a null text
     or language, or without a letter, are left out.
     """
     usable = labelled.filter(F.col(lang).isNotNull() & _has_letter(text))
@@ -39,7 +41,8 @@ def training_excerpts(labelled: DataFrame, text: str = "text", lang: str = "lang
     lowest = rows.select("lang", "draw").distinct().withColumn("rank", rank).filter(F.col("rank") <= SAMPLE_TEXTS)
     drawn, _ = materialize(lowest.drop("rank"), "language-draw")
     found = rows.join(F.broadcast(drawn), ["lang", "draw"])
-    return found.groupBy("lang", "draw").agg(F.min(F.substring("text", 1, EXCERPT_CHARS)).alias("excerpt"))
+    start = F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
+    return found.groupBy("lang", "draw").agg(F.min(F.substring("text", start, F.lit(EXCERPT_CHARS))).alias("excerpt"))
 
 
 def _letters(text: str) -> bytes:
@@ -66,7 +69,8 @@ def predict_language(
 
     ``score`` is the part of the bytes that the best dictionary saves against the second best, 0
     to 1; below ``min_margin`` the prediction is marked as rejected. A text that is null or has no
-    letter, and every text when there are no dictionaries, is ``und`` with score 0.
+    letter, and every text when there are no dictionaries, is ``und`` with score 0. Of equally good
+    languages the first by name is taken. No rows give no predictions.
     """
     shared = df.sparkSession.sparkContext.broadcast(dictionaries)
 
@@ -79,7 +83,7 @@ def predict_language(
 
         def compute(value: str | None) -> tuple:
             data = _letters(value or "")
-            if not data or not compressors:
+            if not compressors or not value or not _LETTER.search(value):
                 return UNKNOWN, 0.0, True
             pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
             sizes = sorted((sum(len(c(p)) for p in pieces), name) for name, c in compressors.items())

@@ -164,9 +164,18 @@ def test_languages(spark):
     samples = {"en": "the old house stood near the river and the wind was cold", "de": "das alte Haus stand am Fluss und der Wind war sehr kalt"}
     rows = [(f"{t} {i}", k) for k, t in samples.items() for i in range(30)]
     learnt = language.train_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
-    asked = spark.createDataFrame([("the wind near the house",), ("der Wind am Haus",), (None,), ("12 !",)], "text string")
+    asked = spark.createDataFrame([("the wind near the house",), ("der Wind am Haus",), (None,), ("12 !",), ("² ½ Ⅷ",)], "text string")
     got = {r["text"]: r["lang_pred"] for r in language.predict_language(asked, learnt).collect()}
-    assert got == {"the wind near the house": "en", "der Wind am Haus": "de", None: "und", "12 !": "und"}
+    assert got == {"the wind near the house": "en", "der Wind am Haus": "de", None: "und", "12 !": "und", "² ½ Ⅷ": "und"}
+
+
+def test_excerpts_come_from_anywhere_in_a_text(spark):
+    long = " ".join(f"word{i}" for i in range(5000))
+    rows = [(f"{long} {i}", "en") for i in range(30)]
+    drawn = language.training_excerpts(spark.createDataFrame(rows, "text string, lang string")).collect()
+    places = {long.find(r["excerpt"][:50]) * 4 // len(long) for r in drawn}
+    assert len(drawn) == 30 and len(places) == 4
+    assert all(len(r["excerpt"]) == language.EXCERPT_CHARS for r in drawn)
 
 
 def test_every_language_is_drawn_from_once_per_text(spark):
@@ -206,11 +215,12 @@ def test_shards_tell_sources_with_a_common_start_apart(spark):
 
 
 def test_archive_round_trip(spark, tmp_path):
-    pages = [(3, "http://a/é", b"x" * 1200, "r1"), (7, None, b"x" * 1200, "r2"), (7, "u", b"x" * 1200, "r3"), (None, "u", b"", "r4")]
+    pages = [(3, "http://a/é", b"x" * 1200, "r1"), (7, "http://a/b%20c%2Fd", b"x" * 1200, "r2"), (7, "u", b"x" * 1200, "r3"), (None, "u", b"", "r4")]
     marked = archives.mark_revisits(spark.createDataFrame(pages, "page_id bigint, uri string, payload binary, row string"))
     back = archives.read_archives(archives.write_archives(marked, str(tmp_path))).collect()
     assert sorted(r["record_type"] for r in back) == ["response", "response", "revisit", "revisit"]
     assert {r["refers_to"] for r in back if r["record_type"] == "revisit"} == {"urn:record:7:r3"}
+    assert sorted(r["uri"] for r in back) == ["http://a/%C3%A9", "http://a/b%20c%2Fd", "u", "u"]
     assert sorted(r["payload_bytes"] for r in back) == [0, 1200, 1200, 1200]
     assert {hashlib.sha1(r["payload"]).hexdigest() == r["payload_digest"] for r in back if r["payload"] is not None} == {True}
 
