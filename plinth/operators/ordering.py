@@ -222,7 +222,7 @@ _JOINED = {
 def running_totals(
     df: DataFrame,
     key: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     totals: Mapping[str, tuple[str, Column]],
     *,
     before: bool = False,

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.operators.joins import join_small
+from plinth.operators.ordering import running_totals
+from plinth.session import new_output_dir
 
 GRID = 1000
 ACCURACY = 10000
@@ -191,6 +193,27 @@ def exact_quantiles(
     return stats.select(*by, *([F.col("_n").alias(count_name)] if count_name else []), *cols)
 
 
+def grouped_medians(df: DataFrame, value: str, by: Sequence[str], name: str = "median") -> DataFrame:
+    """The exact median of ``value`` for each group with a value, for any number and size of groups.
+
+    Equal values are counted first. The counts are then summed up in order of group and value over all
+    tasks, so neither a group nor a common value is ever held by one task. An even number of values
+    gives the mean of the middle two. Nulls are skipped.
+    """
+    by = list(by)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
+    placed = running_totals(counts, by, ["_x"], {"_upto": ("sum", F.col("_c"))})
+    path = new_output_dir(df.sparkSession, "value-ranks")
+    placed.write.parquet(path)
+    placed = df.sparkSession.read.parquet(path)
+    sizes = placed.groupBy(*by).agg(F.max("_upto").alias("_n"))
+    twice = 2 * F.col("_upto")
+    middle = join_small(placed, sizes, by, measure=True).groupBy(*by).agg(
+        F.min(F.when(twice >= F.col("_n"), F.col("_x"))).alias("_low"), F.min(F.when(twice > F.col("_n"), F.col("_x"))).alias("_high")
+    )
+    return middle.select(*by, ((F.col("_low") + F.col("_high")) / 2).alias(name))
+
+
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str], by: Sequence[str] = (), *, rank_error: float = 0.001) -> DataFrame:
     """Quantiles that are input values within ``rank_error * n`` positions of ``p * (n - 1)``.
 

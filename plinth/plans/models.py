@@ -99,13 +99,18 @@ def seller_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_codes(fenced_listings(prepared_listings(spark, data_dir))).select("posted_by", "code", "n")
 
 
-def pooled_model(prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fit the nine-feature pooled model on fenced rows; returns ``(model, codes)``."""
-    fenced = fenced_listings(prepared)
+def pooled_rows(fenced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the pooled model, all features as numbers, from listings inside the price fences,
+    and the seller code table. Rows with a missing feature are left out; a null seller has code -1."""
     codes = seller_codes(fenced)
     encoded = flags_as_int(encode_category_sorted(fenced, "posted_by", codes))
-    fit = ols_fit(complete_rows(encoded, [*POOLED_FEATURES, "price_gbp"]), POOLED_FEATURES, "price_gbp")
-    return fit, codes
+    return complete_rows(encoded, [*POOLED_FEATURES, "price_gbp"]), codes
+
+
+def pooled_model(prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit the nine-feature pooled model on fenced rows; returns ``(model, codes)``."""
+    rows, codes = pooled_rows(fenced_listings(prepared))
+    return ols_fit(rows, POOLED_FEATURES, "price_gbp"), codes
 
 
 def pooled_price_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:

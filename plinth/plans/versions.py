@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.units import nan_to_null
-from plinth.operators.ordering import lag_in_order
+from plinth.operators.ordering import lag_in_order, running_totals
 from plinth.plans.models import current_versions
 from plinth.session import new_output_dir
 from plinth.sources.keyed import merge_keyed
@@ -33,6 +33,26 @@ def current_listings(spark: SparkSession, data_dir: str, store: str | None = Non
     return upsert_latest(store or new_output_dir(spark, "current_listings"), listing_records(spark, data_dir))
 
 
+def current_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each listing version was the current one: all its columns, ``current_from`` and ``current_to``.
+
+    A version is current from its arrival until a newer one arrives; the last one has no end. A version
+    that arrives with or after a newer one was never current and has no row. Copies count once. The table
+    of any past moment holds the rows with ``current_from`` up to it and ``current_to`` null or later.
+    """
+    records = listing_records(spark, data_dir)
+    key = ["listing_id", "updated_at"]
+    others = [c for c in records.columns if c not in key]
+    versions = records.groupBy(*key).agg(F.min_by(F.struct(*others), "received_at").alias("_row")).select(*key, "_row.*")
+    newest = {"_newest": ("max", F.col("updated_at"))}
+    seen = running_totals(versions, ["listing_id"], ["received_at", F.desc("updated_at")], newest, before=True)
+    current = seen.where(F.col("_newest").isNull() | (F.col("updated_at") > F.col("_newest"))).drop("_newest")
+    # Read backwards in time, the earliest arrival so far is that of the next version.
+    following = {"current_to": ("min", F.col("received_at"))}
+    periods = running_totals(current, ["listing_id"], [F.desc("received_at")], following, before=True)
+    return periods.select(*records.columns, F.col("received_at").alias("current_from"), "current_to")
+
+
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price change between each listing version and the version just before it.
 
@@ -131,6 +151,13 @@ SELECT * FROM listing_records
 QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY updated_at DESC) = 1
 """
 
+CURRENT_LISTING_HISTORY_SQL = """
+WITH v AS (SELECT * FROM listing_records QUALIFY row_number() OVER (PARTITION BY listing_id, updated_at) = 1),
+k AS (SELECT * FROM v WHERE NOT EXISTS (SELECT 1 FROM v AS w WHERE w.listing_id = v.listing_id AND w.updated_at > v.updated_at
+                                        AND w.received_at <= v.received_at))
+SELECT *, received_at AS current_from, lead(received_at) OVER (PARTITION BY listing_id ORDER BY received_at) AS current_to FROM k
+"""
+
 LISTING_PRICE_CHANGES_SQL = """
 WITH v AS (SELECT listing_id, updated_at, any_value(CASE WHEN CAST(price_lacs AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE price_lacs END) AS price_lacs
            FROM listing_records GROUP BY listing_id, updated_at),

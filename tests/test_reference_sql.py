@@ -54,7 +54,7 @@ def test_line_job_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(con, sql))
 
 
-from plinth.plans import cleaned, models, reports, versions
+from plinth.plans import cleaned, line_files, market, models, reports, versions
 
 MORE_CASES = [
     ("cleaned_listing_read", cleaned.cleaned_listing_read, cleaned.CLEANED_LISTING_READ_SQL),
@@ -82,6 +82,11 @@ MORE_CASES = [
     ("version_count_distribution", versions.version_count_distribution, versions.VERSION_COUNT_DISTRIBUTION_SQL),
     ("price_change_summary", versions.price_change_summary, versions.PRICE_CHANGE_SUMMARY_SQL),
     ("late_version_audit", versions.late_version_audit, versions.LATE_VERSION_AUDIT_SQL),
+    ("current_listing_history", versions.current_listing_history, versions.CURRENT_LISTING_HISTORY_SQL),
+    ("filled_listings", market.filled_listings, market.FILLED_LISTINGS_SQL),
+    ("monthly_market_report", market.monthly_market_report, market.MONTHLY_MARKET_REPORT_SQL),
+    ("merged_cleaned_listings", line_files.merged_cleaned_listings, line_files.MERGED_CLEANED_LISTINGS_SQL),
+    ("raw_column_profile", line_files.raw_column_profile, line_files.RAW_COLUMN_PROFILE_SQL),
 ]
 
 
