@@ -90,22 +90,29 @@ def select_ranks(
         ).checkpoint(eager=True)
         n_brackets = brackets.count()
 
-        in_lo = F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))
-        in_hi = F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
-        below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
-        join_key = key
-        scanned = join_small(cand, brackets, join_key, small_rows=n_brackets)
-        status = (
-            scanned.groupBy(*tkey, "_k", "_lo", "_hi")
-            .agg(
-                F.count_if(below).alias("_below"),
-                F.count_if(in_lo & in_hi).alias("_inside"),
-                F.min(F.when(in_lo & in_hi, F.col("_v"))).alias("_min_in"),
-                F.max(F.when(in_lo & in_hi, F.col("_v"))).alias("_max_in"),
+        wanted = brackets.withColumn("_t", F.col("tid"))
+        # All brackets of a key travel in one row, so no value is repeated for each rank.
+        packed = wanted.groupBy(*key).agg(F.collect_list(F.struct("_t", "_k", "_lo", "_hi")).alias("_b"))
+        most = 1 if "tid" in key else (wanted.groupBy(*key).count().agg(F.max("count")).first()[0] or 1)
+        counts = []
+        for i in range(most):
+            b = F.get("_b", F.lit(i))
+            below = b["_lo"].isNotNull() & (F.col("_v") < b["_lo"])
+            inside = F.when(~below & (b["_hi"].isNull() | (F.col("_v") <= b["_hi"])), F.col("_v"))
+            counts += [
+                F.count_if(below).alias(f"_below{i}"), F.count(inside).alias(f"_inside{i}"),
+                F.min(inside).alias(f"_min{i}"), F.max(inside).alias(f"_max{i}"),
+            ]
+        counted = join_small(cand, packed, key, small_rows=n_brackets).groupBy(*key).agg(F.first("_b").alias("_b"), *counts)
+        each = [
+            F.struct(
+                *[F.get("_b", F.lit(i))[c].alias(c) for c in ("_t", "_k", "_lo", "_hi")],
+                *[F.col(f"{c}{i}").alias(n) for c, n in (("_below", "_below"), ("_inside", "_inside"), ("_min", "_min_in"), ("_max", "_max_in"))],
             )
-            .withColumn("_rel", F.col("_k") - F.col("_below"))
-            .checkpoint(eager=True)
-        )
+            for i in range(most)
+        ]
+        status = counted.select(*by, F.inline(F.array(*each))).where(F.col("_t").isNotNull()).withColumnRenamed("_t", "tid")
+        status = status.withColumn("_rel", F.col("_k") - F.col("_below")).checkpoint(eager=True)
         one_value = F.col("_min_in") == F.col("_max_in")
         small = F.col("_inside") <= max_bracket
         broken, n_sort, n_narrow = status.agg(
@@ -117,11 +124,18 @@ def select_ranks(
             raise RuntimeError("approximate quantile sketch missed its rank bound; raise the sketch accuracy")
         finished.append(status.where(one_value).select(*tkey, F.col("_min_in").alias("value")))
 
+        def inside_of(ranks: DataFrame, n: int) -> DataFrame:
+            """The candidates in the bracket of each rank, with the rank's columns."""
+            rest = [c for c in ranks.columns if c not in key]
+            joined = join_small(cand, ranks.groupBy(*key).agg(F.collect_list(F.struct(*rest)).alias("_b")), key, small_rows=n)
+            v = F.col("_v")
+            held = F.filter("_b", lambda b: (b["_lo"].isNull() | (v >= b["_lo"])) & (b["_hi"].isNull() | (v <= b["_hi"])))
+            return joined.select(*key, "_v", F.inline(held))
+
         to_sort = status.where(~one_value & small).select(*tkey, "_lo", "_hi", "_rel")
         if n_sort:
-            sorted_side = join_small(cand, to_sort, join_key, small_rows=n_sort)
             sorted_vals = (
-                sorted_side.where(in_lo & in_hi)
+                inside_of(to_sort, n_sort)
                 .groupBy(*tkey, "_rel")
                 .agg(F.sort_array(F.collect_list("_v")).alias("_arr"))
                 .select(*tkey, F.element_at("_arr", F.col("_rel").cast("int") + 1).alias("value"))
@@ -131,8 +145,7 @@ def select_ranks(
         narrow = status.where(~one_value & ~small).select(*tkey, "_lo", "_hi", F.col("_rel").alias("_k"))
         if not n_narrow:
             break
-        nxt = join_small(cand, narrow, join_key, small_rows=n_narrow).where(in_lo & in_hi)
-        cand = nxt.select(*tkey, "_v")
+        cand = inside_of(narrow, n_narrow).select(*tkey, "_v")
         targets = narrow.select(*tkey, "_k")
         key = tkey
     else:

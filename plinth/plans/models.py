@@ -162,7 +162,9 @@ def held_out_models(prepared: DataFrame, out_dir: str) -> tuple[DataFrame, DataF
     with the assignment (model, row key, features, label, ``is_test``) written under ``out_dir``."""
     keyed = number_copies(prepared, ["listing_id", "updated_at"], payload=PREPARED_COLUMNS)
     # Written once: the code table and the split both read the fenced rows.
-    fenced, _ = materialize(flags_as_int(fenced_listings(keyed)), "fenced", f"{out_dir}/fenced")
+    # Fences come from the prepared rows themselves, which have the same prices without a shuffle.
+    inside = filter_iqr(keyed, "price_gbp", bounds=price_fences(prepared))
+    fenced, _ = materialize(flags_as_int(inside), "fenced", f"{out_dir}/fenced")
     codes = seller_codes(fenced)
     sellers = fenced.where(F.col("posted_by").isin(*SELLERS)).withColumn("model", F.col("posted_by"))
     pooled = encode_category_sorted(fenced, "posted_by", codes).withColumn("model", F.lit("All"))

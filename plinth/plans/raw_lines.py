@@ -26,8 +26,8 @@ from plinth.operators.quality import find_empty_cells
 from plinth.plans.common import materialize
 from plinth.schemas import CLEANED_FIELDS, CLEANED_HEADER, RAW_FIELDS, RAW_HEADER, SQFT_PER_SQM_ANALYSIS, SQFT_PER_SQM_CLEANING
 from plinth.session import new_output_dir
-from plinth.sources.csv import read_csv_typed, sink_csv
-from plinth.sources.tables import listing_lines
+from plinth.sources.csv import read_csv_typed, serialize_record, sink_csv
+from plinth.sources.tables import listing_lines, listing_records
 
 RECORD_FIELDS = 12
 
@@ -231,15 +231,16 @@ VALIDATED_COLUMNS = ["file_name", "line_no", "received_at", *RAW_FIELDS]
 
 
 def validated_ingest(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write accepted lines as a typed listings table and rejected lines with their reason
-    to a quarantine table; returns both read back."""
-    checked, _ = materialize(validate_lines(lines), "validated_listing_ingest", out_dir)
-    accepted = checked.where(F.col("reason").isNull()).select(*VALIDATED_COLUMNS)
-    rejected = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    accepted.write.parquet(f"{out_dir}/listings")
-    rejected.write.parquet(f"{out_dir}/quarantine")
-    spark = lines.sparkSession
-    return spark.read.parquet(f"{out_dir}/listings"), spark.read.parquet(f"{out_dir}/quarantine")
+    """Write accepted lines as typed listings and rejected lines with their reason, and read both back.
+
+    Each line is written once, to the ``accepted=true`` or the ``accepted=false`` part of one table.
+    """
+    checked = validate_lines(lines).drop("text").withColumn("accepted", F.col("reason").isNull())
+    checked.write.partitionBy("accepted").parquet(f"{out_dir}/ingest")
+    # The schema is given, as a table without rows has no files to take it from.
+    table = lines.sparkSession.read.schema(checked.schema).parquet(f"{out_dir}/ingest")
+    rejected = table.where(~F.col("accepted")).select("file_name", "line_no", "line", "reason")
+    return table.where("accepted").select(*VALIDATED_COLUMNS), rejected
 
 
 def validated_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,6 +250,25 @@ def validated_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted
 
 
+def exported_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed listing records as lines of a raw file, for tools that read such files; each distinct
+    line once, with its number of records. Values are quoted only where they need it, nulls are empty."""
+    lines = listing_records(spark, data_dir).select(serialize_record(RAW_FIELDS).alias("line"))
+    return lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+
+
+def text_file_inventory(lines: DataFrame) -> DataFrame:
+    """Lines, header lines, empty lines and longest line of each text file in ``file_name, line``, to
+    compare a delivery with what its sender reports."""
+    text = with_text(lines).select("file_name", "text")
+    return text.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("text") == F.lit(RAW_HEADER)).alias("n_headers"),
+        F.count_if(F.col("text") == "").alias("n_empty"),
+        F.max(F.length("text")).alias("longest"),
+    )
+
+
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected raw lines per file and reason."""
     checked, _ = materialize(validate_lines(listing_lines(spark, data_dir)), "quarantine_reason_counts")

@@ -1,7 +1,6 @@
 """Readers and writers: Parquet tables, text lines, CSV files and key/value reports."""
 
 from plinth.sources.csv import (
-    attach_header,
     read_csv_typed,
     scan_csv_inferred,
     scan_csv_strings,
@@ -13,7 +12,7 @@ from plinth.sources.tables import cleaned_lines, count_report_lines, listing_lin
 from plinth.sources.text import parse_keyed_counts, scan_keyed_counts, scan_text_lines, sink_key_value_text
 
 __all__ = [
-    "attach_header", "cleaned_lines", "count_report_lines", "listing_lines", "listing_records",
+    "cleaned_lines", "count_report_lines", "listing_lines", "listing_records",
     "parse_keyed_counts", "read_csv_typed", "read_table", "scan_csv_inferred", "scan_csv_strings",
     "scan_keyed_counts", "scan_text_lines", "serialize_record", "sink_csv", "sink_csv_by_segment",
     "sink_key_value_text",

@@ -36,13 +36,13 @@ _READ_OPTIONS = {
 }
 
 
-def scan_csv_inferred(
+def scan_csv_strings(
     spark: SparkSession, path: str | Sequence[str], header: Sequence[str], names: Sequence[str] | None = None
 ) -> DataFrame:
-    """CSV files with column types inferred from the text (an extra pass over the data).
+    """CSV files with every value left as text, in columns ``names`` (by default those of ``header``).
 
     Rows that repeat ``header`` are dropped wherever they stand, so files without a header keep
-    their first row. A column becomes int, bigint or double when all its values fit, else string.
+    their first row. An empty value is null.
     """
     names = list(names or header)
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
@@ -51,20 +51,26 @@ def scan_csv_inferred(
     is_header = F.lit(True)
     for c, title in zip(schema.names, header):
         is_header = is_header & F.trim(F.col(c)).eqNullSafe(F.lit(title))
-    rows = cells.where(~is_header)
+    return cells.where(~is_header).toDF(*names)
+
+
+def scan_csv_inferred(
+    spark: SparkSession, path: str | Sequence[str], header: Sequence[str], names: Sequence[str] | None = None
+) -> DataFrame:
+    """As ``scan_csv_strings``, with column types inferred from the text (an extra pass over the data).
+
+    A column becomes int, bigint or double when all its values fit, else string.
+    """
+    names = list(names or header)
+    rows = scan_csv_strings(spark, path, header, [f"_c{i}" for i in range(len(names))])
     tests = {
         "int": lambda c: is_integer_text(c) & F.col(c).try_cast("int").isNotNull(),
         "bigint": lambda c: is_integer_text(c) & F.col(c).try_cast("bigint").isNotNull(),
         "double": is_decimal_text,
     }
-    fits = rows.agg(*[F.bool_and(test(c)).alias(f"{c} {t}") for c in schema.names for t, test in tests.items()]).first()
-    types = {c: next((t for t in tests if fits[f"{c} {t}"]), "string") for c in schema.names}
-    return rows.select(*[F.col(c).cast(types[c]).alias(n) for c, n in zip(schema.names, names)])
-
-
-def scan_csv_strings(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Headed CSV with every value left as text."""
-    return spark.read.options(**_READ_OPTIONS).option("mode", "PERMISSIVE").csv(path)
+    fits = rows.agg(*[F.bool_and(test(c)).alias(f"{c} {t}") for c in rows.columns for t, test in tests.items()]).first()
+    types = {c: next((t for t in tests if fits[f"{c} {t}"]), "string") for c in rows.columns}
+    return rows.select(*[F.col(c).cast(types[c]).alias(n) for c, n in zip(rows.columns, names)])
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -81,11 +87,6 @@ def sink_csv(df: DataFrame, path: str, header_names: Sequence[str] | None = None
     out.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
-def attach_header(df: DataFrame, names: Sequence[str], path: str) -> None:
-    """Name the columns of headerless data and write it with a header line."""
-    sink_csv(df, path, header_names=names)
-
-
 def sink_csv_by_segment(df: DataFrame, by: str, path: str) -> None:
     """One headed CSV folder per value of ``by`` (``{path}/{by}=value``), without that column."""
     df.write.mode("errorifexists").options(**_WRITE_OPTIONS).partitionBy(by).csv(path)

@@ -115,3 +115,34 @@ def test_merge_keeps_newest_version_for_late_and_repeated_batches(spark, tmp_pat
     for batch in (new[:30], old, new, new):
         table = upsert_latest(str(tmp_path / "store"), spark.createDataFrame(batch, "listing_id long, updated_at int, t string"))
     assert sorted(map(tuple, table.collect())) == new
+
+
+def test_csv_text_keeps_first_rows_and_all_spellings(spark, tmp_path):
+    # Made-up files: one without a header, one with a second header in the middle.
+    (tmp_path / "a.csv").write_text('1,"x, y",2.50\n2,,3\n')
+    (tmp_path / "b.csv").write_text("ID,NAME,PRICE\n03,z,NA\nID,NAME,PRICE\n")
+    df = csv_io.scan_csv_strings(spark, str(tmp_path), ["ID", "NAME", "PRICE"], ["id", "name", "price"])
+    assert {t for _, t in df.dtypes} == {"string"} and df.columns == ["id", "name", "price"]
+    assert sorted(map(tuple, df.collect())) == [("03", "z", "NA"), ("1", "x, y", "2.50"), ("2", None, "3")]
+
+
+def test_exported_lines_read_back_as_the_records(spark, sf0001):
+    from plinth.plans.raw_lines import exported_listing_lines
+    from plinth.schemas import RAW_FIELDS
+    from plinth.sources.tables import listing_records
+
+    records = listing_records(spark, sf0001).select(*RAW_FIELDS)
+    back = csv_io.parse_csv_lines(exported_listing_lines(spark, sf0001), "line", records.schema, keep=["n"])
+    expected = records.groupBy(*RAW_FIELDS).count().fillna("", ["posted_by", "bhk_or_rk", "address"])
+    got = back.fillna("", ["posted_by", "bhk_or_rk", "address"]).groupBy(*RAW_FIELDS).agg({"n": "sum"})
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_inventory_counts_the_lines_of_each_file(spark, tmp_path):
+    from plinth.plans.raw_lines import text_file_inventory
+    from plinth.schemas import RAW_HEADER
+
+    (tmp_path / "a.csv").write_text(f"{RAW_HEADER}\r\nlong line\n\n")
+    (tmp_path / "b.csv").write_text("x\n")
+    got = text_file_inventory(text_io.scan_text_lines(spark, str(tmp_path))).orderBy("file_name").collect()
+    assert [tuple(r)[1:] for r in got] == [(3, 1, 1, len(RAW_HEADER)), (1, 0, 0, 1)]
