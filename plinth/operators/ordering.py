@@ -17,10 +17,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plinth.functions.random import row_hash
 from plinth.operators.joins import join_small
@@ -73,51 +71,22 @@ def lag_in_order(
 ) -> DataFrame:
     """Add the previous row's ``values`` in ``order`` (null for the first row) as ``name``.
 
-    Within each sorted range partition a pandas shift over Arrow batches carries the last
-    values across batches; the first row of a partition takes the last values of the
-    nearest non-empty partition before it, from a table with one row per partition. Only
-    the order and value columns pass through Python.
+    Windows give the previous row within each range partition. The first row of a partition takes the
+    last values of the nearest partition before it, from a table with one row per partition.
     """
     values = [values] if isinstance(values, str) else list(values)
     names = [name] if isinstance(name, str) else list(name)
     cols = list(dict.fromkeys([*order, *values]))
     ranked = _sorted_partitions(df.select(*cols), order, num_partitions).checkpoint(eager=True)
-    out_schema = T.StructType(
-        ranked.schema.fields
-        + [T.StructField(n, df.schema[v].dataType, True) for v, n in zip(values, names)]
-        + [T.StructField("_first", T.BooleanType(), False)]
-    )
-
-    def shift(batches):
-        last = None
-        started = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            first = pd.Series(False, index=pdf.index)
-            if not started:
-                first.iloc[0] = True
-                started = True
-            extra = {}
-            for j, (v, n) in enumerate(zip(values, names)):
-                prev = pdf[v].shift(1).astype("object")
-                prev.iloc[0] = None if last is None else last[j]
-                extra[n] = prev.where(pd.notna(prev), None)
-            last = [None if pd.isna(pdf[v].iloc[-1]) else pdf[v].iloc[-1] for v in values]
-            yield pdf.assign(_first=first, **extra)
-
-    shifted = ranked.mapInPandas(shift, out_schema)
-    order_key = F.struct(*[F.col(c) for c in order])
-    tails = ranked.groupBy("_pid").agg(
-        *[F.max_by(F.col(v), order_key).alias(f"_tail{j}") for j, v in enumerate(values)]
-    )
-    w = Window.orderBy("_pid")
-    carried = tails.select("_pid", *[F.lag(f"_tail{j}").over(w).alias(f"_carry{j}") for j in range(len(values))])
-    n_parts = _partitions(df, num_partitions)
-    joined = join_small(shifted, carried, ["_pid"], small_rows=n_parts)
-    for j, n in enumerate(names):
-        joined = joined.withColumn(n, F.when(F.col("_first"), F.col(f"_carry{j}")).otherwise(F.col(n)))
-    return joined.drop("_pid", "_first", *[f"_carry{j}" for j in range(len(values))])
+    within = Window.partitionBy("_pid").orderBy(*order)
+    shifted = ranked.withColumns({n: F.lag(v).over(within) for v, n in zip(values, names)} | {"_at": F.row_number().over(within)})
+    # A struct around the values keeps a null in the last row apart from a partition without rows.
+    last = F.max_by(F.struct(*[F.col(v).alias(n) for v, n in zip(values, names)]), F.struct(*order))
+    tails = ranked.groupBy("_pid").agg(last.alias("_last"))
+    carried = tails.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_carry"))
+    joined = join_small(shifted, carried, ["_pid"], small_rows=_partitions(df, num_partitions))
+    first = F.col("_at") == 1
+    return joined.withColumns({n: F.when(first, F.col("_carry")[n]).otherwise(F.col(n)) for n in names}).drop("_pid", "_at", "_carry")
 
 
 def running_max_before(
@@ -132,82 +101,14 @@ def running_max_before(
     """Add the greatest non-null numeric ``value`` among earlier rows (in ``order``) with the
     same ``key``; null when there is none (compare times as epoch microseconds). Rows that tie in ``order`` do not see each other.
 
-    A segmented scan: rows are range partitioned on (key, order) and sorted, so a run of equal
-    (key, order) never spans two partitions. Within a partition, runs are collapsed and a
-    pandas cumulative maximum per key runs over the Arrow batches. A key continued from
-    earlier partitions starts from their maximum, taken from a table with one row per
-    partition. No task holds more than its range of rows, even for a key holding a third.
-    ``extra`` columns are carried through unchanged.
+    Rows equal in key and order are first reduced to their maximum. No task holds more than its range
+    of rows, even for a key holding a third. ``extra`` columns are carried through unchanged.
     """
-    key = list(key)
-    order = list(order)
-    cols = list(dict.fromkeys([*key, *order, value, *extra]))
-    ranked = _sorted_partitions(df.select(*cols), [*key, *order], num_partitions).checkpoint(eager=True)
-    n_parts = _partitions(df, num_partitions)
-
-    # Per partition: its first and last key, and the maximum value of its last key's rows.
-    key_struct = F.struct(*[F.col(c) for c in key])
-    pos = F.struct(*[F.col(c) for c in [*key, *order]])
-    ends = ranked.groupBy("_pid").agg(F.min_by(key_struct, pos).alias("_fk"), F.max_by(key_struct, pos).alias("_lk"))
-    last_rows = join_small(ranked, ends.select("_pid", "_lk"), ["_pid"], small_rows=n_parts).where(key_struct == F.col("_lk"))
-    tail = last_rows.groupBy("_pid").agg(F.max(value).alias("_tmax"))
-    parts = join_small(ends, tail, ["_pid"], small_rows=n_parts)
-    run = Window.partitionBy("_lk").orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
-    by_pid = Window.orderBy("_pid")
-    parts = parts.withColumn("_runmax", F.max("_tmax").over(run))
-    carry = parts.select(
-        "_pid",
-        F.when(F.lag("_lk").over(by_pid) == F.col("_fk"), F.lag("_runmax").over(by_pid)).alias("_carry"),
-    )
-    seeded = join_small(ranked, carry, ["_pid"], small_rows=n_parts)
-
-    vtype = df.schema[value].dataType
-    out_schema = T.StructType([*[ranked.schema[c] for c in cols], T.StructField(name, vtype, True)])
-    runcols = [*key, *order]
-
-    def both_max(a, b):
-        return pd.concat([pd.Series(a).reset_index(drop=True), pd.Series(b).reset_index(drop=True)], axis=1).max(axis=1)
-
-    def scan(batches):
-        state = None  # (last run key, last run order, max before last run, max through last run)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            if state is None:
-                c = pdf["_carry"].iloc[0]
-                c = None if pd.isna(c) else c
-                state = (tuple(pdf[key].iloc[0]), None, c, c)
-            run_id = pdf[runcols].ne(pdf[runcols].shift(1)).any(axis=1).cumsum()
-            runs = pdf.groupby(run_id, sort=False).agg(
-                **{c: (c, "first") for c in runcols}, _rmax=(value, "max")
-            ).reset_index(drop=True)
-            key_id = runs[key].ne(runs[key].shift(1)).any(axis=1).cumsum()
-            # cummax leaves NaN at runs without values; carry the maximum so far across them.
-            cm = runs.groupby(key_id)["_rmax"].cummax().groupby(key_id).ffill()
-            prev = cm.groupby(key_id).shift(1).astype(object)
-            first_key = tuple(runs[key].iloc[0])
-            if state[0] == first_key:
-                same = key_id == key_id.iloc[0]
-                prev[same] = both_max(prev[same], [state[3]] * int(same.sum())).values
-                if state[1] is not None and tuple(runs[order].iloc[0]) == state[1]:
-                    prev.iloc[0] = state[2]
-                else:
-                    prev.iloc[0] = state[3]
-            last = len(runs) - 1
-            last_prev = prev.iloc[last]
-            last_prev = None if pd.isna(last_prev) else last_prev
-            through = both_max([last_prev], [runs["_rmax"].iloc[last]]).iloc[0]
-            state = (
-                tuple(runs[key].iloc[last]),
-                tuple(runs[order].iloc[last]),
-                last_prev,
-                None if pd.isna(through) else through,
-            )
-            values = prev.reindex(run_id.values - 1).reset_index(drop=True)
-            yield pdf[cols].assign(**{name: values.where(values.notna(), None)})
-
-    return seeded.mapInPandas(scan, out_schema)
+    at = [*key, *order]
+    runs = df.groupBy(*at).agg(F.max(value).alias("_most"))
+    before = running_totals(runs, key, order, {name: ("max", F.col("_most"))}, before=True, num_partitions=num_partitions)
+    cols = list(dict.fromkeys([*at, value, *extra]))
+    return join_small(df.select(*cols), before.drop("_most"), at, how="left")
 
 
 #: How a running value goes on from the total of the rows before it.
