@@ -27,7 +27,7 @@ from plinth.llm.text import documents
 from plinth.plans.common import materialize
 
 #: Tokens after which a chunk is closed; a single longer text makes a longer chunk.
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
 #: Words held as text at once; they are kept as hashes.
 WORDS_AT_ONCE = 100_000
 #: Tokens of the corpus for each range of hashes, and the least number of ranges.
@@ -38,6 +38,8 @@ BACKOFF = 100.0
 END = b""
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORD = np.uint64(1)
+#: Bits of a sequence's hash that are compared. The others would take a fifth of the shuffled bytes.
+_KEPT = ~np.uint64(0xFF)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -114,7 +116,7 @@ def _sequences(words: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
     """Hashes of all words, pairs and triples within texts; those of words are odd, the others even."""
     pairs = words[:-1] * _FACTOR + words[1:]
     triples = pairs[:-1] * _FACTOR + words[2:]
-    return [words | _WORD, pairs[place[1:] > 0] & ~_WORD, triples[place[2:] > 1] & ~_WORD]
+    return [words & _KEPT | _WORD, pairs[place[1:] > 0] & _KEPT, triples[place[2:] > 1] & _KEPT]
 
 
 def _questions(chunks: DataFrame, bits: int) -> DataFrame:
