@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.operators.joins import join_small
-from plinth.operators.ordering import train_test_split
 
 _RANK_TOL = 1e-10
 
@@ -161,27 +160,6 @@ def regression_metrics(df: DataFrame, label: str, predicted: str, by: Sequence[s
     ).select(*by, "mse", (F.lit(1.0) - F.try_divide(F.col("mse"), F.col("_var"))).alias("r2"))
 
 
-def evaluate_held_out(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    key: Sequence[str],
-    by: Sequence[str] = (),
-    test_size: float = 0.2,
-    seed: int = 42,
-) -> tuple[DataFrame, DataFrame]:
-    """Split each group's complete rows into exactly ``ceil(test_size * n)`` test rows and the
-    rest, fit on train, score on test.
-
-    Returns ``(report, assignment)``: one report row per group with ``n_train, n_test,
-    intercept, coefficients, mse, r2``, and the rows with their ``is_test`` flag.
-    """
-    by = list(by)
-    rows = complete_rows(df, [*features, label])
-    assignment = train_test_split(rows, key, test_size, seed, by)
-    return held_out_report(assignment, features, label, by), assignment
-
-
 def held_out_report(assignment: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
     """Fit on ``is_test = false`` rows and score the ``is_test = true`` rows, per group.
 
