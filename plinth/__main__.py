@@ -14,9 +14,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from plinth.plans import cleaned, comparables, line_files, listings, market, models, price_study, raw_lines, reports, versions
+from plinth.plans import cleaned, comparables, homes, line_files, listings, market, models, price_study, raw_lines, reports, versions
 
-MODULES = [listings, raw_lines, line_files, reports, cleaned, models, versions, market, comparables, price_study]
+MODULES = [listings, raw_lines, line_files, reports, cleaned, models, versions, market, comparables, homes, price_study]
 
 
 def jobs() -> dict[str, Callable]:
