@@ -24,10 +24,11 @@ PREPARED_COLUMNS = [
 ]
 
 
-def prepare_listings(records: DataFrame) -> DataFrame:
+def prepare_listings(records: DataFrame, *also: str) -> DataFrame:
     """Typed listings ready for analysis: flags as booleans (null stays null), longitude and
     latitude with NaN as null, area in square metres (/ 10.764) and price in pounds
-    (lacs * 100000 / 94.94, NaN giving null). Duplicates and versions are kept."""
+    (lacs * 100000 / 94.94, NaN giving null). Duplicates and versions are kept, and the columns
+    named by ``also`` as they are."""
     return records.select(
         "listing_id",
         "updated_at",
@@ -40,6 +41,7 @@ def prepare_listings(records: DataFrame) -> DataFrame:
         nan_to_null("latitude").alias("latitude"),
         convert_area(nan_to_null("square_ft"), SQFT_PER_SQM_ANALYSIS).alias("square_m"),
         convert_price_analysis(nan_to_null("price_lacs")).alias("price_gbp"),
+        *also,
     )
 
 

@@ -1,6 +1,6 @@
-"""Listings with their gaps filled, and the monthly market report.
+"""Listings with their gaps filled, the monthly market report, and local price levels.
 
-Both need medians of very many groups, some of which hold a large part of all rows.
+All need medians of very many groups, some of which hold a large part of all rows.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from plinth.functions.text import city_of, is_blank
 from plinth.operators.joins import join_small
 from plinth.operators.quantiles import grouped_medians
+from plinth.operators.trailing import trailing_medians
 from plinth.plans.common import materialize
-from plinth.plans.listings import PREPARED_COLUMNS, PREPARED_LISTINGS_SQL, prepared_listings
+from plinth.plans.listings import PREPARED_COLUMNS, PREPARED_LISTINGS_SQL, prepare_listings, prepared_listings
+from plinth.sources.tables import listing_records
 
 COORDINATES = ["longitude", "latitude"]
 
@@ -97,6 +99,33 @@ def monthly_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_small(counts, medians, REPORT_KEY, how="left")
 
 
+LEVEL_DAYS = 90
+
+
+def trailing_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local price level known when each listing version was posted, as a feature for models.
+
+    ``level`` is the median price per square metre over the other versions of the same city and number of
+    bedrooms that arrived in the 90 days before the version's ``updated_at``, and ``n_peers`` their number.
+    What arrives later never changes a row, so a model that learns from it does not look ahead.
+    """
+    listings = prepare_listings(listing_records(spark, data_dir), "received_at")
+    unit_price = F.when(F.col("square_m") > 0, F.col("price_gbp") / F.col("square_m"))
+    # Null without a city or a number of bedrooms.
+    group = F.concat(F.col("bhk_no").cast("string"), F.lit(" "), city_of("address"))
+    key = ["listing_id", "updated_at"]
+    row = F.struct(group.alias("group"), F.col("received_at").alias("at"), unit_price.alias("value"))
+    # Copies of a version are equal.
+    versions, _ = materialize(listings.select(*key, row.alias("_row")).groupBy(*key).agg(F.min("_row").alias("_row")).select(*key, "_row.*"), "listing-levels")
+    start, end = F.col("updated_at") - F.expr(f"INTERVAL {LEVEL_DAYS} DAYS"), F.col("updated_at")
+    itself = (F.col("at") >= start) & (F.col("at") < end)
+    windows = versions.select(
+        F.struct(*key).alias("id"), "group", start.alias("start"), end.alias("end"), F.when(itself, F.col("value")).alias("own")
+    )
+    levels = trailing_medians(versions.where("group IS NOT NULL AND value IS NOT NULL"), windows)
+    return levels.select("id.*", F.col("n").alias("n_peers"), F.col("median").alias("level"))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above.
 
@@ -121,3 +150,16 @@ SELECT month, grouping(city) = 1 AS all_cities, city, grouping(bhk_no) = 1 AS al
        median(price_gbp) AS median_price, median(CASE WHEN square_m > 0 THEN price_gbp / square_m END) AS median_unit_price
 FROM l GROUP BY GROUPING SETS ((month, city, bhk_no), (month, city), (month, bhk_no), (month))
 """
+
+TRAILING_PRICE_LEVELS_SQL = """
+WITH v AS (SELECT DISTINCT ON (listing_id, updated_at) listing_id, updated_at, received_at, bhk_no,
+                  CASE WHEN contains(address, ',') THEN regexp_extract(address, ',([^,]*)$', 1) END AS city,
+                  CASE WHEN square_ft > 0 AND CAST(square_ft AS VARCHAR) <> 'nan' AND CAST(price_lacs AS VARCHAR) NOT IN ('nan', '-nan')
+                       THEN price_lacs * 100000 / 94.94 / (square_ft / 10.764) END AS unit_price
+           FROM listing_records)
+SELECT v.listing_id, v.updated_at, count(p.unit_price) AS n_peers, median(p.unit_price) AS level
+FROM v LEFT JOIN v AS p ON p.city = v.city AND p.bhk_no = v.bhk_no AND p.received_at < v.updated_at
+                       AND p.received_at >= v.updated_at - INTERVAL 90 DAYS
+                       AND (p.listing_id <> v.listing_id OR p.updated_at <> v.updated_at)
+GROUP BY v.listing_id, v.updated_at
+"""

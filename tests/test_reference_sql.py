@@ -85,6 +85,7 @@ MORE_CASES = [
     ("current_listing_history", versions.current_listing_history, versions.CURRENT_LISTING_HISTORY_SQL),
     ("filled_listings", market.filled_listings, market.FILLED_LISTINGS_SQL),
     ("monthly_market_report", market.monthly_market_report, market.MONTHLY_MARKET_REPORT_SQL),
+    ("trailing_price_levels", market.trailing_price_levels, market.TRAILING_PRICE_LEVELS_SQL),
     ("merged_cleaned_listings", line_files.merged_cleaned_listings, line_files.MERGED_CLEANED_LISTINGS_SQL),
     ("raw_column_profile", line_files.raw_column_profile, line_files.RAW_COLUMN_PROFILE_SQL),
 ]
