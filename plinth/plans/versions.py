@@ -24,7 +24,7 @@ def upsert_latest(store: str, batch: DataFrame) -> DataFrame:
     A stored row is only replaced by a row of its listing with a greater ``updated_at``, so late
     and repeated batches change nothing.
     """
-    return merge_keyed(batch, store, ["listing_id"], current_versions)
+    return merge_keyed(batch, store, current_versions)
 
 
 def current_listings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

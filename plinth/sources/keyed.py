@@ -1,50 +1,62 @@
 """Stored tables with one row per key, merged batch by batch.
 
-Keys are dealt to buckets by their hash. A merge rewrites only the buckets that its batch touches,
-as ``{path}/version=<n>/key_bucket=<b>``, and readers take the newest version of each bucket. A merge
-repeated under the same version reads older versions only, so it gives the same table again. Older
-versions stay where they are; their owner decides how long to keep them.
+A merge writes its own rows as a new part and leaves the stored table alone, so a small batch writes
+little however large the table is. Parts are ``{path}/version=<n>/since=<m>`` and stand for all merges from
+``m`` to ``n``. A merge takes in the newest parts where they are of similar size, so few parts are live, each
+larger than the ones after it, and a row is written again about as often as the table doubles. Readers
+put the live parts together.
+
+A merge repeated under the same version reads older versions only and replaces itself. Parts that a newer
+one stands for stay where they are; their owner decides how long to keep them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKETS = 16
+#: A part is taken in when it has at most this many times the rows of those after it.
+SIMILAR = 2
 
 
-def _versions(spark: SparkSession, path: str, before: int | None) -> DataFrame | None:
+def _live_parts(spark: SparkSession, path: str, before: int | None) -> tuple[DataFrame | None, list[tuple[int, int, int]]]:
+    """All stored rows, and ``version``, ``since`` and rows of each part that counts, newest first."""
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return None
-    return stored if before is None else stored.where(F.col("version") < before)
+        return None, []
+    # One row for each merge, counted from the files' footers.
+    parts = stored.groupBy("version", "since").agg(F.count(F.lit(1)).alias("n")).collect()
+    live = []
+    for version, since, n in sorted(map(tuple, parts), reverse=True):
+        if before is None or version < before:
+            live.append((version, since, n))
+            before = since
+    return stored, live
 
 
-def _newest(stored: DataFrame) -> DataFrame:
-    """The rows of each bucket's newest version; the table of versions has ``BUCKETS`` rows."""
-    newest = stored.groupBy("key_bucket").agg(F.max("version").alias("version"))
-    return stored.join(F.broadcast(newest), ["key_bucket", "version"])
+def _together(stored: DataFrame, parts: list[tuple[int, int, int]]) -> DataFrame:
+    return stored.where(F.col("version").isin([version for version, _, _ in parts])).drop("version", "since")
 
 
-def read_keyed(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def read_keyed(
+    spark: SparkSession, path: str, one_per_key: Callable[[DataFrame], DataFrame], before: int | None = None
+) -> DataFrame | None:
     """The stored table, or as it was before version ``before``; None if nothing was stored."""
-    stored = _versions(spark, path, before)
-    return None if stored is None else _newest(stored).drop("key_bucket", "version")
+    stored, live = _live_parts(spark, path, before)
+    if stored is None:
+        return None
+    table = _together(stored, live)
+    return table if len(live) == 1 else one_per_key(table).select(*table.columns)
 
 
 def merge_keyed(
-    batch: DataFrame,
-    path: str,
-    key: Sequence[str],
-    one_per_key: Callable[[DataFrame], DataFrame],
-    version: int | None = None,
+    batch: DataFrame, path: str, one_per_key: Callable[[DataFrame], DataFrame], version: int | None = None
 ) -> DataFrame:
     """Merge ``batch`` into the table under ``path`` and return the whole table.
 
@@ -53,16 +65,17 @@ def merge_keyed(
     batch replaces itself); by default it follows the newest stored one.
     """
     spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int").alias("key_bucket")
-    stored = _versions(spark, path, version)
-    merged = one_per_key(batch)
-    if stored is not None:
-        touched = batch.select(bucket).distinct()
-        old = _newest(stored).join(F.broadcast(touched), "key_bucket", "left_semi")
-        merged = one_per_key(old.select(*merged.columns).unionByName(merged))
-        if version is None:
-            last = stored.agg(F.max("version")).first()[0]
-            version = 0 if last is None else last + 1
-    merged.select("*", bucket).write.mode("overwrite").partitionBy("key_bucket").parquet(f"{path}/version={version or 0}")
-    table = read_keyed(spark, path)
-    return merged if table is None else table.select(*merged.columns)
+    stored, live = _live_parts(spark, path, version)
+    if version is None:
+        version = live[0][0] + 1 if live else 0
+    taken, rows = 0, 0
+    for i, (_, _, n) in enumerate(live):
+        if i and n > SIMILAR * rows:
+            break
+        taken, rows = i + 1 if i else 0, rows + n
+    merged, since = one_per_key(batch), version
+    if taken:
+        since = live[taken - 1][1]
+        merged = one_per_key(_together(stored, live[:taken]).select(*merged.columns).unionByName(merged))
+    merged.write.mode("overwrite").parquet(f"{path}/version={version}/since={since}")
+    return read_keyed(spark, path, one_per_key).select(*merged.columns)

@@ -14,7 +14,7 @@ folder resumes after the last committed batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,14 +124,13 @@ def read_distinct_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 def _start_merge(
     rows: DataFrame,
     path: str,
-    key: Sequence[str],
     one_per_key: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     available_now: bool,
 ) -> StreamingQuery:
     def batch(df: DataFrame, epoch_id: int) -> None:
         df.persist()
-        merge_keyed(df, path, key, one_per_key, epoch_id)
+        merge_keyed(df, path, one_per_key, epoch_id)
         df.unpersist()
 
     return _start(rows.writeStream.foreachBatch(batch), checkpoint, available_now)
@@ -145,22 +144,22 @@ def start_duplicate_report(lines: DataFrame, out_dir: str, checkpoint: str, avai
     """Keep ``{out_dir}/record_counts``, the number of lines per record, up to date across
     batches and restarts."""
     records = raw_records(lines).where(F.col("record").isNotNull()).select("record", F.lit(1).cast("long").alias("n"))
-    return _start_merge(records, f"{out_dir}/record_counts", ["record"], _summed_counts, checkpoint, available_now)
+    return _start_merge(records, f"{out_dir}/record_counts", _summed_counts, checkpoint, available_now)
 
 
 def read_duplicate_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current report: records seen at least twice with their counts."""
-    return read_keyed(spark, f"{out_dir}/record_counts").where(F.col("n") >= 2).select("record", "n")
+    return read_keyed(spark, f"{out_dir}/record_counts", _summed_counts).where(F.col("n") >= 2).select("record", "n")
 
 
 def start_current_listings(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge arriving records into ``{out_dir}/current``, one row per listing: the one with the
     greatest ``updated_at``, so a late, older version never replaces it."""
-    return _start_merge(records, f"{out_dir}/current", ["listing_id"], current_versions, checkpoint, available_now)
+    return _start_merge(records, f"{out_dir}/current", current_versions, checkpoint, available_now)
 
 
 def read_current_listings(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_keyed(spark, f"{out_dir}/current")
+    return read_keyed(spark, f"{out_dir}/current", current_versions)
 
 
 # ---------------------------------------------------------------------------------------
@@ -200,8 +199,8 @@ def start_daily_counts(records: DataFrame, out_dir: str, checkpoint: str, availa
         rows = df.select(
             "day", "posted_by", on_time.cast("long").alias("n_on_time"), (~on_time).cast("long").alias("n_late"), "received_at"
         )
-        before = clock(read_keyed(spark, path, before=epoch_id))
-        counts = merge_keyed(rows, path, ["day"], _summed_days, epoch_id)
+        before = clock(read_keyed(spark, path, _summed_days, epoch_id))
+        counts = merge_keyed(rows, path, _summed_days, epoch_id)
         closed = counts.where((_cutoff() <= F.lit(clock(counts))) & (F.lit(before).isNull() | (_cutoff() > F.lit(before))))
         _write_epoch(closed.select("day", "posted_by", "n_on_time"), f"{out_dir}/closed_days", epoch_id)
         df.unpersist()
@@ -211,4 +210,4 @@ def start_daily_counts(records: DataFrame, out_dir: str, checkpoint: str, availa
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The running counts: ``day, posted_by, n_on_time, n_late``."""
-    return read_keyed(spark, f"{out_dir}/counts").select("day", "posted_by", "n_on_time", "n_late")
+    return read_keyed(spark, f"{out_dir}/counts", _summed_days).select("day", "posted_by", "n_on_time", "n_late")
