@@ -6,6 +6,11 @@ similar sets agree on whole segments, and those serve as index keys. A few segme
 needed are made, and each set leaves out as many of its most frequent ones: empty segments and
 those of a passage that many documents share. Sets that share a key are compared by a bitmap that bounds
 their difference from below; what it leaves over is decided by the sets themselves.
+
+A group that is too large for one task is cut into blocks. First each block meets one chosen block,
+which joins nearly all members of a group of near copies; then only those that still stand apart
+from the largest component meet all blocks. No link between components is lost, and work grows with
+the group and not with its square.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.operators.components import connected_components
@@ -28,8 +33,11 @@ from plinth.plans.common import materialize
 SHINGLE_WORDS = 5
 #: Documents whose keys are counted to tell frequent keys; only the speed depends on them.
 SAMPLE_DOCUMENTS = 4000
-#: Documents that one task compares with each other; larger groups are cut into blocks.
+#: Documents in a block of a group that is compared by texts, and shingles in one.
 BLOCK_DOCUMENTS = 1000
+BLOCK_SHINGLES = 2_000_000
+#: Documents in a block of those that share a key, compared by bitmaps.
+BLOCK_KEYS = 10_000
 BITMAP_BYTES = 32
 #: Sets under one key that are compared pair by pair; of more sets, each that still stands apart
 #: is compared with all others.
@@ -121,7 +129,7 @@ def _folded(bitmap: bytes, size: int) -> np.ndarray:
 
 
 def _with_keys(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``id``, ``n_shingles``, two bitmaps and index ``keys`` of each row of ``id``, ``text``.
+    """``id``, ``content``, ``n_shingles``, two bitmaps and index ``keys`` of each row with a ``text``.
 
     ``bitmap`` has a fixed size; ``wide`` has about a bit per shingle and serves where many sets
     share a key.
@@ -140,16 +148,17 @@ def _with_keys(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 keys.append(segment_keys(found, shared.value) if len(found) else keys[0])
             ends = pa.array(np.cumsum([*map(len, keys)]), pa.int32())
             lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys).view(np.int64)))
-            columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(bitmaps, pa.binary()), pa.array(wide, pa.binary()), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "bitmap", "wide", "keys"])
+            made = [pa.array(sizes, pa.int64()), pa.array(bitmaps, pa.binary()), pa.array(wide, pa.binary()), lists]
+            names = ["id", "content", "n_shingles", "bitmap", "wide", "keys"]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("content"), *made], names=names)
 
-    fields = "id bigint, n_shingles bigint, bitmap binary, wide binary, keys array<bigint>"
-    return texts.select("id", "text").mapInArrow(run, fields)
+    fields = "id bigint, content binary, n_shingles bigint, bitmap binary, wide binary, keys array<bigint>"
+    return texts.select("id", "content", "text").mapInArrow(run, fields)
 
 
 def _frequent_keys(texts: DataFrame, rows: int) -> np.ndarray:
     share = min(1.0, SAMPLE_DOCUMENTS / max(rows, 1))
-    sample = texts.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = texts.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 60)) < int(share * (1 << 60)))
     keys = _with_keys(sample, np.empty(0, np.uint64)).select(F.explode("keys").alias("key"))
     common = keys.groupBy("key").count().filter("count > 3").select("key")
     return np.sort(np.array([r["key"] for r in common.toLocalIterator()], np.int64).view(np.uint64))
@@ -202,7 +211,8 @@ def _possible_links(key: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bitmaps
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
     counts = np.diff(np.r_[starts, len(key)])
     end, place = np.repeat(starts + counts, counts), np.arange(len(key))
-    bits = np.frombuffer(b"".join([x[:BITMAP_BYTES] for x in bitmaps]), np.uint64).reshape(-1, BITMAP_BYTES // 8)
+    narrow = [x if len(x) == BITMAP_BYTES else _folded(x, BITMAP_BYTES).tobytes() for x in bitmaps]
+    bits = np.frombuffer(b"".join(narrow), np.uint64).reshape(-1, BITMAP_BYTES // 8)
     small, found = np.repeat(counts <= SMALL_GROUP, counts), [np.empty((0, 3), np.int64)]
     for distance in range(1, SMALL_GROUP):
         i = place[small & (place + distance < end)]
@@ -259,8 +269,8 @@ def _closer_links(links: DataFrame, keyed: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "a bigint, b bigint").union(links.filter("compared = 0").select("a", "b"))
 
 
-def _verified_links(candidates: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that join the truly similar ones among candidates of the same ``part``."""
+def _verified_links(texts: DataFrame, slots: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join the truly similar ones among texts of the same group and slot."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         shingles = Shingles()
@@ -269,25 +279,90 @@ def _verified_links(candidates: DataFrame) -> DataFrame:
         first = pd.Series(ids).groupby(groups).transform("min").to_numpy()
         return pd.DataFrame({"a": ids, "b": first})[ids != first]
 
-    return candidates.groupBy("part", "i", "j").applyInPandas(run, "a bigint, b bigint")
+    # Three integers a row: a few tens of MB at most are broadcast, more is joined by a shuffle.
+    small = F.broadcast(slots) if slots.count() <= BROADCAST_ROW_LIMIT else slots
+    return texts.select("id", "text").join(small, "id").groupBy("group", "slot").applyInPandas(run, "a bigint, b bigint")
+
 
+def _block(salt: int, blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(salt)), F.col(blocks) if isinstance(blocks, str) else blocks)
 
-def _candidate_parts(keyed: DataFrame) -> DataFrame:
-    """Rows ``id``, ``part``, ``i``, ``j``: which documents have to be compared in one task.
 
-    Documents that may be similar belong to one part. A part of more than ``BLOCK_DOCUMENTS`` is cut
-    into blocks, and each pair of blocks is a task.
+def _first_slots(members: DataFrame) -> DataFrame:
+    """Deal members ``id`` of a ``group``, cut into ``blocks``, to a ``slot`` for each task.
+
+    Block 0 goes to every other block.
     """
-    keys = keyed.select(F.explode("keys").alias("key"), "id")
-    shared = keys.withColumn("_n", F.count("*").over(Window.partitionBy("key"))).filter("_n > 1")
-    known = shared.join(keyed.select("id", "n_shingles", "bitmap", "wide"), "id")
-    bitmap = F.when(F.col("_n") > SMALL_GROUP, F.col("wide")).otherwise(F.col("bitmap"))
-    links, _ = materialize(_links_by_key(known.select("key", "id", "n_shingles", bitmap.alias("bitmap"))), "key-links")
-    parts = connected_components(_closer_links(links, keyed)).select(F.col("node").alias("id"), F.col("component").alias("part"))
-    sizes = parts.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    placed = parts.join(sizes, "part").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return placed.select("id", "part", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    others = F.when(_block(0, "blocks") == 0, F.sequence(F.lit(1).cast("bigint"), F.col("blocks") - 1))
+    slots = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(
+        F.coalesce(others, F.array(_block(0, "blocks")))
+    )
+    return members.select("*", F.explode(slots).alias("slot"))
+
+
+def _remaining_slots(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Deal the members of cut groups again, so that all that stand apart meet the whole group.
+
+    Those outside a group's largest component form blocks of their own, and each meets all blocks.
+    Of two members in different components at least one is outside, so no link is missed.
+    """
+    cut = members.filter("blocks > 1").join(components.withColumnRenamed("node", "id"), "id", "left")
+    cut = cut.withColumn("component", F.coalesce("component", "id"))
+    counts = cut.groupBy("group", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("group").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("in_largest")
+    )
+    apart = largest.filter("all > in_largest").select("group", "largest", ((F.col("all") - F.col("in_largest")) / F.col("all")).alias("share"))
+    placed = cut.join(apart, "group").withColumn("rows", F.ceil(F.col("share") * F.col("blocks")))
+    every_row = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("rows") - 1), lambda r: r * F.col("blocks") + _block(0, "blocks"))
+    every_block = F.transform(
+        F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda b: _block(1, "rows") * F.col("blocks") + b
+    )
+    slots = F.when(F.col("component") == F.col("largest"), every_row).otherwise(F.array_union(every_row, every_block))
+    return placed.select(*members.columns, F.explode(slots).alias("slot"))
+
+
+def _key_members(keyed: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``id``, key as ``group``, ``n`` and ``blocks`` of the documents that share a key with others.
+
+    Frequent keys are counted before they are shuffled; the others are small enough for a window.
+    """
+    keys = keyed.select(F.explode("keys").alias("group"), "id")
+    table = pa.table({"group": pa.array(frequent.view(np.int64))})
+    common = F.broadcast(keyed.sparkSession.createDataFrame(table))
+    counts = keys.join(common, "group").groupBy("group").agg(F.count("*").alias("n"))
+    rare = keys.join(common, "group", "left_anti").withColumn("n", F.count("*").over(Window.partitionBy("group")))
+    members = rare.unionByName(keys.join(F.broadcast(counts), "group")).filter("n > 1")
+    return members.withColumn("blocks", F.ceil(F.col("n") / BLOCK_KEYS))
+
+
+def _candidate_parts(keyed: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``id``, ``group`` and ``blocks``: documents that may be similar belong to one group."""
+    members, _ = materialize(_key_members(keyed, frequent), "shared-keys")
+
+    def links_within(slots: DataFrame) -> DataFrame:
+        known = slots.join(keyed.select("id", "n_shingles", "bitmap", "wide"), "id")
+        bitmap = F.when(F.col("n") > SMALL_GROUP, F.col("wide")).otherwise(F.col("bitmap"))
+        key = F.when(F.col("blocks") == 1, F.col("group")).otherwise(F.xxhash64("group", "slot"))
+        links = _links_by_key(known.select(key.alias("key"), "id", "n_shingles", bitmap.alias("bitmap")))
+        return _closer_links(materialize(links, "key-links")[0], keyed)
+
+    parts = _linked_components(members, links_within)
+    sized = parts.select(F.col("node").alias("id"), F.col("component").alias("group")).join(keyed.select("id", "n_shingles"), "id")
+    share = F.count("*") / BLOCK_DOCUMENTS + F.sum("n_shingles") / BLOCK_SHINGLES
+    sizes = sized.groupBy("group").agg(F.ceil(share).alias("blocks"))
+    return sized.select("id", "group").distinct().join(sizes, "group")
+
+
+def _linked_components(members: DataFrame, links_within: Callable[[DataFrame], DataFrame], known: DataFrame | None = None) -> DataFrame:
+    """Components of the links that ``links_within`` finds among members of a slot, and ``known`` ones."""
+    links, _ = materialize(links_within(_first_slots(members)), "first-links")
+    links = links if known is None else links.union(known)
+    components = connected_components(links)
+    if members.filter("blocks > 1").isEmpty():
+        return components
+    slots, _ = materialize(_remaining_slots(members, components), "remaining-slots")
+    return components if slots.isEmpty() else connected_components(links.union(links_within(slots)))
 
 
 def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -295,30 +370,30 @@ def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text: str =
 
     Rows link when the Jaccard similarity of their sets of lower-cased five-word shingles is at
     least 0.8; ``component_id`` is the smallest id reachable by links. Texts without words link
-    with nothing. Equal texts are compared once. Ids are integers; rows with equal ids belong to
-    the same component, and rows with a null id have none.
+    with nothing. Equal texts are compared once. Ids are integers. Rows with equal ids and different
+    texts stand for one document: what links with one of the texts is in the component of all that
+    have words. Rows with a null id have no component.
     """
-    content = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
-    rows, _ = materialize(df.select(F.col(id_column).cast("bigint").alias("id"), content.alias("content")), "contents")
+    texts = df.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = texts.withColumn("content", F.unhex(F.sha2("text", 256)))
+    worded = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    rows, _ = materialize(texts.select("id", "content", worded.alias("worded")), "contents")
     first = rows.groupBy("content").agg(F.min("id").alias("first"))
-    copies, _ = materialize(rows.join(first, "content").filter("id != first").select("id", "first"), "copies")
-
-    texts = df.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
-    single = texts.join(copies.select("id").distinct(), "id", "left_anti")
-    keyed, _ = materialize(_with_keys(single, _frequent_keys(single, rows.count())), "segment-keys")
-    parts, _ = materialize(_candidate_parts(keyed), "candidate-parts")
-    # Four integers a row: a few tens of MB at most are broadcast, more is joined by a shuffle.
-    small = F.broadcast(parts) if parts.count() <= BROADCAST_ROW_LIMIT else parts
-    candidates = single.filter("id IS NOT NULL").join(small, "id")
-    labels = connected_components(_verified_links(candidates))
-
-    sizes = keyed.select("id", "n_shingles").distinct()
-    whole = rows.select("id").join(copies.distinct(), "id", "left").withColumn("first", F.coalesce("first", "id"))
-    found = whole.join(sizes.withColumnRenamed("id", "first"), "first", "left").join(
-        labels.withColumnRenamed("node", "first"), "first", "left"
-    )
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first")).otherwise(F.col("id"))
-    return found.select(F.col("id").alias(id_column), F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), component.alias("component_id"))
+    copies, _ = materialize(rows.join(first, "content").filter("id != first"), "copies")
+    single = texts.join(copies.select("id", "content").distinct(), ["id", "content"], "left_anti")
+
+    frequent = _frequent_keys(single, rows.count())
+    keyed, _ = materialize(_with_keys(single, frequent), "segment-keys")
+    parts, _ = materialize(_candidate_parts(keyed, frequent), "candidate-parts")
+    several = rows.groupBy("id").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a != b")
+    same_id = copies.filter("worded").join(several.select("id"), "id", "left_semi").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    labels = _linked_components(parts, lambda slots: _verified_links(texts.filter(worded), slots), same_id)
+
+    classes = keyed.groupBy("content").agg(F.max("n_shingles").alias("n_shingles"), F.min("id").alias("node")).join(labels, "node", "left")
+    found = rows.join(classes, "content")
+    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("id"))
+    component = F.when(F.col("id").isNotNull(), component)
+    return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,38 @@ def test_near_duplicate_groups(docs, texts, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_large_groups_of_near_duplicates_are_cut_into_blocks(spark, monkeypatch):
+    """Chains of near copies with a common passage, where no block alone holds a whole chain."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 6)
+    monkeypatch.setattr(near_duplicates, "BLOCK_KEYS", 5)
+    rng = random.Random(5)
+    made = []
+    for chain in range(3):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(70)]
+        for step in range(25):
+            words[2 * step % 70] = f"c{chain}s{step}"
+            made.append(" ".join(words + ["and", "the", "same", "ending", "in", "all", "of", "them"] * 2))
+    rng.shuffle(made)
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string").repartition(4)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, made)]
+    similar = [[b for b, y in enumerate(sets) if 100 * len(x & y) >= 80 * len(x | y)] for x in sets]
+    before, smallest = None, list(range(len(made)))
+    while smallest != before:
+        before, smallest = smallest, [min(smallest[b] for b in near) for near in similar]
+    got = by_id(near_duplicates.near_duplicate_groups(docs))
+    assert {i: r["component_id"] for i, r in got.items()} == dict(enumerate(smallest))
+
+
+def test_near_duplicates_with_repeated_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (2, b), (3, a), (3, b + " more"), (3, ""), (4, c), (4, c), (None, c), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = Counter(tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect())
+    assert got == Counter(
+        [(1, 36, 1), (2, 36, 1), (3, 36, 1), (3, 37, 1), (3, 0, 3), (4, 36, 4), (4, 36, 4), (None, 36, None), (5, 0, 5)]
+    )
+
+
 def test_repeated_passages(docs, texts, nothing):
     got, seen = by_id(repeated_text.remove_repeated_text(docs)), set()
     for i, t in enumerate(texts):
