@@ -9,8 +9,9 @@ their difference from below; what it leaves over is decided by the sets themselv
 
 A group that is too large for one task is cut into blocks. First each block meets one chosen block,
 which joins nearly all members of a group of near copies; then only those that still stand apart
-from the largest component meet all blocks. No link between components is lost, and work grows with
-the group and not with its square.
+from the largest component meet all blocks. No link between components is lost. Work grows with
+the group times the number of blocks that stand apart: little for near copies, up to the square of
+the group where most members only look alike.
 """
 
 from __future__ import annotations
