@@ -18,6 +18,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -110,7 +111,8 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
         for first in rows:
             name = f"{uuid.uuid4().hex}.wacz"
             with store.open_output_stream(f"{root}/{name}") as stream:
-                size, n = write_package(stream, _chain(first, rows), date)
+                # Unlike a generator, chain() leaves the rows open for the next package when it is dropped.
+                size, n = write_package(stream, chain([first], rows), date)
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "bytes": [size], "records": [n]})
 
     columns = records.select("record", "uri", "payload", "digest", "refers_to")
@@ -118,11 +120,6 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     return listed
 
 
-def _chain(first: dict, rest: Iterator[dict]) -> Iterator[dict]:
-    yield first
-    yield from rest
-
-
 def read_directory(file, size: int) -> dict[str, tuple[int, int]]:
     """Start and length of each stored member, from the central directory of a ZIP file.
 

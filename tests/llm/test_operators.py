@@ -257,6 +257,15 @@ def test_archive_round_trip(spark, tmp_path):
     assert {hashlib.sha1(r["payload"]).hexdigest() == r["payload_digest"] for r in back if r["payload"] is not None} == {True}
 
 
+def test_archives_hold_the_rows_after_a_full_package(spark, tmp_path):
+    n = archives.PACKAGE_RECORDS + 5
+    record, digest = F.concat(F.lit("urn:record:"), "id").alias("record"), F.sha1(F.lit(b"")).alias("digest")
+    rows = spark.range(0, n, 1, 1).select(record, F.lit("u").alias("uri"), F.lit(b"").alias("payload"), digest, F.lit(None).cast("string").alias("refers_to"))
+    written = archives.write_archives(rows, str(tmp_path))
+    assert sorted(r["records"] for r in written.collect()) == [5, archives.PACKAGE_RECORDS]
+    assert archives.read_archives(written, with_payload=False).select("record").distinct().count() == n
+
+
 def test_directory_with_64_bit_fields(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
     file = io.BytesIO()
