@@ -23,6 +23,8 @@ from plinth.session import new_output_dir
 SAMPLE_PLACES, BOX_PLACES, MOST_BOXES = 200_000, 2000, 20_000
 #: Boxes that a place visits in one round after its first, and searches of one box in one task.
 BOXES_AT_ONCE, SEARCHES_AT_ONCE = 8, 50_000
+#: Boxes listed as close to each.
+CLOSE_BOXES = 32
 _CELLS = 4_000_000
 
 
@@ -32,29 +34,72 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def cut_boxes(points: np.ndarray, most: float) -> list[tuple[float, float, float, float]]:
-    """Boxes ``(x0, y0, x1, y1)`` that cover the plane, with at most ``most`` of the points if they differ."""
-    open_, boxes = [(points, (-np.inf, -np.inf, np.inf, np.inf))], []
-    while open_:
-        inside, box = open_.pop()
-        if len(inside) > most:
-            for axis in np.argsort(inside.min(axis=0) - inside.max(axis=0)):
+class Boxes:
+    """Boxes that cover the plane, the cuts that lead to each, and which boxes are close to which.
+
+    ``borders`` has a row ``x0, y0, x1, y1`` for each box, numbered from ``first``. A box holds at most
+    ``most`` of the points if they differ.
+    """
+
+    def __init__(self, points: np.ndarray, most: float, first: int = 0) -> None:
+        borders, cuts = [], []
+        open_ = [(points, (-np.inf, -np.inf, np.inf, np.inf), None)]
+        while open_:
+            inside, box, parent = open_.pop()
+            if parent is not None:
+                cuts[parent[0]][parent[1]] = len(cuts)
+            for axis in np.argsort(inside.min(axis=0) - inside.max(axis=0)) if len(inside) > most else ():
                 at = float(np.median(inside[:, axis]))
                 left = inside[:, axis] < at
                 if left.any():
                     low, high = list(box), list(box)
                     low[axis + 2] = high[axis] = at
-                    open_ += [(inside[left], tuple(low)), (inside[~left], tuple(high))]
+                    open_ += [(inside[left], tuple(low), (len(cuts), 2)), (inside[~left], tuple(high), (len(cuts), 3))]
+                    cuts.append([int(axis), at, 0, 0])
                     break
             else:
-                boxes.append(box)
-        else:
-            boxes.append(box)
-    return boxes
-
-
-def _make_boxes(candidates: DataFrame) -> dict:
-    """Numbered boxes for each group: an array with their number and borders."""
+                cuts.append([-1, 0.0, len(borders), len(borders)])
+                borders.append(box)
+        self.first, self.borders = first, np.array(borders)
+        self.axis, self.at, self.low, self.high = (np.array(c) for c in zip(*cuts))
+        self.close, self.gap = self._close_boxes()
+
+    def _close_boxes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The boxes closest to each, in order of number, and the squared distance to the next one."""
+        x0, y0, x1, y1 = self.borders.T
+        n, close, gap = len(x0), [], []
+        if n <= CLOSE_BOXES:
+            return np.tile(np.arange(n, dtype=np.int32), (n, 1)), np.full(n, np.inf)
+        for part in _in_parts(x0, n):
+            dx = np.maximum(np.maximum(x0 - x1[part, None], x0[part, None] - x1), 0)
+            dy = np.maximum(np.maximum(y0 - y1[part, None], y0[part, None] - y1), 0)
+            far = dx * dx + dy * dy
+            order = np.argpartition(far, CLOSE_BOXES, axis=1)
+            close.append(np.sort(order[:, :CLOSE_BOXES], axis=1).astype(np.int32))
+            gap.append(np.take_along_axis(far, order[:, CLOSE_BOXES : CLOSE_BOXES + 1], axis=1)[:, 0])
+        return np.concatenate(close), np.concatenate(gap)
+
+    def holding(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The box that holds each place, found by following the cuts."""
+        node = np.zeros(len(x), np.int64)
+        while True:
+            axis = self.axis[node]
+            inner = axis >= 0
+            if not inner.any():
+                return self.low[node]
+            down = np.where(np.where(axis == 0, x, y) < self.at[node], self.low[node], self.high[node])
+            node = np.where(inner, down, node)
+
+    def distances(self, x: np.ndarray, y: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+        """Squared distances from each place to some boxes, the same for all places or a row for each."""
+        x0, y0, x1, y1 = np.moveaxis(self.borders[boxes], -1, 0)
+        dx = np.maximum(np.maximum(x0 - x[:, None], x[:, None] - x1), 0)
+        dy = np.maximum(np.maximum(y0 - y[:, None], y[:, None] - y1), 0)
+        return dx * dx + dy * dy
+
+
+def _make_boxes(candidates: DataFrame) -> dict[int, Boxes]:
+    """Boxes for each group, numbered over all groups."""
     sizes = {r["group"]: r["n"] for r in candidates.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
     share = min(1.0, SAMPLE_PLACES / max(total, 1))
@@ -63,9 +108,8 @@ def _make_boxes(candidates: DataFrame) -> dict:
     points = {k: v[["x", "y"]].to_numpy() for k, v in sample.groupby("group")}
     most, boxes, number = max(BOX_PLACES, total / MOST_BOXES) * share, {}, 0
     for group in sizes:
-        found = cut_boxes(points.get(group, np.zeros((0, 2))), max(most, 1.0))
-        boxes[group] = np.array([(number + i, *b) for i, b in enumerate(found)])
-        number += len(found)
+        boxes[group] = Boxes(points.get(group, np.zeros((0, 2))), max(most, 1.0), number)
+        number += len(boxes[group].borders)
     return boxes
 
 
@@ -74,43 +118,50 @@ def _in_parts(x: np.ndarray, width: int) -> Iterator[slice]:
     return (slice(i, i + step) for i in range(0, len(x), step))
 
 
-def _place_in_boxes(boxes: dict):
+def _place_in_boxes(boxes: dict[int, Boxes]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for group, rows in batch.groupby("group"):
-                number, x0, y0, x1, y1 = boxes[group].T
-                x, y, found = rows["x"].to_numpy()[:, None], rows["y"].to_numpy()[:, None], []
-                for part in _in_parts(x, len(number)):
-                    inside = (x[part] >= x0) & (x[part] < x1) & (y[part] >= y0) & (y[part] < y1)
-                    found.append(number[inside.argmax(axis=1)])
-                yield rows.assign(box=np.concatenate(found).astype(np.int32))
+                held = boxes[group].holding(rows["x"].to_numpy(), rows["y"].to_numpy())
+                yield rows.assign(box=(boxes[group].first + held).astype(np.int32))
 
     return run
 
 
-def _next_boxes(boxes: dict):
-    """Add ``boxes``, those that a place must still look through: none when it is done."""
+def _next_boxes(boxes: dict[int, Boxes]):
+    """Add ``boxes``, those that a place must still look through: none when it is done.
+
+    Mostly the boxes close to the one that holds the place are all that its reach can touch. Only
+    places with a longer reach are compared with every box.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = batch.column("group").to_numpy(zero_copy_only=False)
             x, y, reach, seen = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("x", "y", "reach", "seen"))
             found: list[list[int]] = [[]] * len(x)
-            for group in set(groups.tolist()) & boxes.keys():
-                rows = np.flatnonzero(groups == group)
-                number, x0, y0, x1, y1 = boxes[group].T
-                for part in _in_parts(rows, len(number)):
-                    at = rows[part]
-                    dx = np.maximum(np.maximum(x0 - x[at, None], x[at, None] - x1), 0)
-                    dy = np.maximum(np.maximum(y0 - y[at, None], y[at, None] - y1), 0)
-                    near = dx * dx + dy * dy
-                    for i, far in zip(at, near):
-                        if seen[i] == 0:
-                            found[i] = [int(number[far.argmin()])]
-                        else:
-                            within = np.flatnonzero(far <= reach[i])
-                            order = within[np.argsort(far[within], kind="stable")]
-                            found[i] = number[order[seen[i] : seen[i] + BOXES_AT_ONCE]].astype(int).tolist()
+
+            def choose(at: np.ndarray, group: Boxes, numbers: np.ndarray) -> None:
+                far = group.distances(x[at], y[at], numbers)
+                numbers = np.broadcast_to(numbers, far.shape)
+                for i in np.flatnonzero((seen[at] == 0) | ((far <= reach[at, None]).sum(axis=1) > seen[at])):
+                    row, near, place = numbers[i], far[i], at[i]
+                    if seen[place] == 0:
+                        found[place] = [group.first + int(row[near.argmin()])]
+                    else:
+                        within = np.flatnonzero(near <= reach[place])
+                        order = within[np.argsort(near[within], kind="stable")]
+                        found[place] = (group.first + row[order[seen[place] : seen[place] + BOXES_AT_ONCE]]).tolist()
+
+            for name in set(groups.tolist()) & boxes.keys():
+                group, rows = boxes[name], np.flatnonzero(groups == name)
+                held = group.holding(x[rows], y[rows])
+                near = np.where(seen[rows] == 0, 0, reach[rows]) < group.gap[held]
+                near |= group.gap[held] == np.inf
+                for part in _in_parts(rows[near], group.close.shape[1]):
+                    choose(rows[near][part], group, group.close[held[near][part]])
+                for part in _in_parts(rows[~near], len(group.borders)):
+                    choose(rows[~near][part], group, np.arange(len(group.borders)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))], names=[*batch.schema.names, "boxes"])
 
     return run
@@ -118,22 +169,28 @@ def _next_boxes(boxes: dict):
 
 def _search(k: int):
     """The ``k`` nearest points of one box for each searching place."""
-    entry = pa.list_(pa.struct([("d", pa.float64()), ("id", pa.int64()), ("value", pa.float64())]))
 
     def run(places: pa.Table, points: pa.Table) -> pa.Table:
-        px, py, ids, values = (points[c].to_numpy() for c in ("x", "y", "id", "value"))
-        x, y, found = places["x"].to_numpy(), places["y"].to_numpy(), []
-        for part in _in_parts(x, len(px)):
+        # In order of id, the first of equally far points is the one to take.
+        points = points.sort_by("id")
+        px, py = points["x"].to_numpy(), points["y"].to_numpy()
+        x, y, n = places["x"].to_numpy(), places["y"].to_numpy(), min(k, len(points))
+        chosen, distances = np.zeros((len(x), n), np.int64), np.zeros((len(x), n))
+        for part in _in_parts(x, len(px)) if n else ():
             dx, dy = x[part, None] - px, y[part, None] - py
-            for far in dx * dx + dy * dy:
-                if len(far) > k:
-                    near = np.flatnonzero(far <= np.partition(far, k - 1)[k - 1])
-                else:
-                    near = np.arange(len(far))
-                near = near[np.lexsort((ids[near], far[near]))[:k]]
-                found.append([{"d": d, "id": i, "value": v} for d, i, v in zip(far[near].tolist(), ids[near].tolist(), values[near].tolist())])
-        columns = [places["group"].cast(pa.int32()), places["x"], places["y"], pa.array(found, entry)]
-        return pa.table(columns, names=["group", "x", "y", "best"])
+            far = dx * dx + dy * dy
+            near = far <= np.partition(far, n - 1, axis=1)[:, n - 1 : n]
+            for i in np.flatnonzero(near.sum(axis=1) > n):
+                able = np.flatnonzero(near[i])
+                near[i, able[np.argsort(far[i, able], kind="stable")[n:]]] = False
+            able = np.nonzero(near)[1].reshape(-1, n)
+            there = np.take_along_axis(far, able, axis=1)
+            order = np.argsort(there, axis=1, kind="stable")
+            chosen[part], distances[part] = np.take_along_axis(able, order, axis=1), np.take_along_axis(there, order, axis=1)
+        taken = points.select(["id", "value"]).take(pa.array(chosen.ravel())).combine_chunks()
+        columns = [pa.array(distances.ravel()), *[pa.concat_arrays(taken[c].chunks) if taken[c].num_chunks else pa.array([], t) for c, t in (("id", pa.int64()), ("value", pa.float64()))]]
+        best = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * n, pa.int32()), pa.StructArray.from_arrays(columns, ["d", "id", "value"]))
+        return pa.table([places["group"].cast(pa.int32()), places["x"], places["y"], best], names=["group", "x", "y", "best"])
 
     return run
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from plinth.plans.models import current_versions
 
 def test_neighbours_equal_all_pairs(spark, monkeypatch):
     """Dense and empty regions, equal distances, a crowded place and a group with few candidates."""
-    for name, value in {"SAMPLE_PLACES": 200, "BOX_PLACES": 15, "SEARCHES_AT_ONCE": 20, "BOXES_AT_ONCE": 2}.items():
+    for name, value in {"SAMPLE_PLACES": 200, "BOX_PLACES": 15, "SEARCHES_AT_ONCE": 20, "BOXES_AT_ONCE": 2, "CLOSE_BOXES": 5}.items():
         monkeypatch.setattr(neighbours, name, value)
     rng = np.random.default_rng(4)
     xy = np.concatenate([rng.normal(0, 0.01, (250, 2)), rng.uniform(-9, 9, (80, 2)), rng.integers(3, 8, (120, 2)), np.full((60, 2), 5.5)])
@@ -32,6 +33,22 @@ def test_neighbours_equal_all_pairs(spark, monkeypatch):
         assert best == pairs[:7]
 
 
+def test_places_are_compared_with_few_boxes(monkeypatch):
+    """The boxes to visit are the right ones, though a place is not held against all of them."""
+    rng = np.random.default_rng(5)
+    boxes, compared = neighbours.Boxes(rng.normal(0, 1, (20_000, 2)), 20), []
+    x, y = rng.normal(0, 1, (2, 3000))
+    reach, seen = np.full(3000, 1e-4), np.arange(3000) % 2
+    far = boxes.distances(x, y, np.arange(len(boxes.borders)))
+    expected = [[int(d.argmin())] if not s else np.flatnonzero(d <= 1e-4)[np.argsort(d[d <= 1e-4], kind="stable")][1:9].tolist() for d, s in zip(far, seen)]
+    plain = neighbours.Boxes.distances
+    monkeypatch.setattr(neighbours.Boxes, "distances", lambda *a: compared.append((found := plain(*a)).size) or found)
+    rows = pa.RecordBatch.from_pydict({"group": np.ones(3000, np.int32), "x": x, "y": y, "reach": reach, "seen": seen})
+    (got,) = neighbours._next_boxes({1: boxes})(iter([rows]))
+    assert got.column("boxes").to_pylist() == expected
+    assert len(boxes.borders) > 1000 and sum(compared) < 100 * len(x)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_comparable_prices_equal_all_pairs(spark, scale):
     folder = os.path.join(DATA_ROOT, scale)
