@@ -25,6 +25,8 @@ from plinth.operators.joins import join_small
 from plinth.session import new_output_dir
 
 _LOCAL_BITS = 33
+#: Rows of a range that one task sorts for running totals.
+RANGE_ROWS = 500_000
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -138,10 +140,12 @@ def running_totals(
     Rows are range partitioned on key and order and written. Windows then run within a partition
     and key, so a key that holds a third of all rows is spread over many tasks, and what its earlier
     partitions add up to comes from a table of the keys that span partitions, at most one for each
-    partition.
+    partition. Unless ``num_partitions`` is given, their number grows with the rows, so that the memory
+    of a task does not.
     """
     key, spark = list(key), df.sparkSession
-    n_parts = _partitions(df, num_partitions)
+    usual = _partitions(df, None)
+    n_parts = num_partitions or max(usual, df.count() // RANGE_ROWS + 1)
     values = {f"_v{i}": (name, how, value) for i, (name, (how, value)) in enumerate(totals.items())}
     path = new_output_dir(spark, "running-totals")
     placed = df.withColumns({v: value for v, (_, _, value) in values.items()}).repartitionByRange(n_parts, *key, *order)
@@ -158,7 +162,8 @@ def running_totals(
         "_pid", *key, *[getattr(F, how)(v).over(earlier).alias(f"_before{v}") for v, (_, how, _) in values.items()]
     )
     rows = Window.partitionBy("_pid", *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
-    here = table.withColumns({v: getattr(F, how)(v).over(rows) for v, (_, how, _) in values.items()})
+    dealt = table.repartition(n_parts, "_pid", *key) if n_parts > usual else table
+    here = dealt.withColumns({v: getattr(F, how)(v).over(rows) for v, (_, how, _) in values.items()})
     # A key spans partitions without a gap, so at most two keys of each partition are carried.
     joined = join_small(here, carried, ["_pid", *key], how="left", small_rows=2 * n_parts)
     return joined.select(

@@ -87,3 +87,12 @@ def test_running_max_before_matches_brute_force_across_batches(spark):
         best[(k, t)] = max(earlier) if earlier else None
     assert len(got) == len(rows)
     assert all(r["m"] == best[(r["k"], r["t"])] for r in got)
+
+
+def test_running_totals_use_more_tasks_for_more_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ordering, "RANGE_ROWS", 50)
+    monkeypatch.setattr(ordering, "new_output_dir", lambda *_: f"{tmp_path}/ranges")
+    df = spark.range(2000).select((F.col("id") % 3).alias("k"), "id")
+    got = ordering.running_totals(df, ["k"], ["id"], {"s": ("sum", F.col("id"))}).collect()
+    assert all(r.s == sum(range(r.k, r.id + 1, 3)) for r in got) and len(got) == 2000
+    assert spark.read.parquet(f"{tmp_path}/ranges").groupBy("_pid").count().agg(F.max("count")).first()[0] <= 150
