@@ -29,6 +29,8 @@ from plinth.session import new_output_dir
 from plinth.sources.tables import listing_records
 
 LABEL = "price_gbp"
+#: Listings that one task holds while trees are fitted.
+TREE_ROWS = 500_000
 
 
 def month_of(time: str) -> Column:
@@ -61,7 +63,9 @@ def price_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     vector = VectorAssembler(inputCols=POOLED_FEATURES, outputCol="features")
     trees = GBTRegressor(labelCol=LABEL, predictionCol="nonlinear", maxIter=30, maxDepth=5, maxBins=64, stepSize=0.2, seed=SEED)
-    model = trees.fit(vector.transform(train))
+    # The fit keeps its input as it is dealt, and files of a compact table hold very many rows.
+    dealt = train.repartition(max(n_train // TREE_ROWS + 1, spark.sparkContext.defaultParallelism), *RECORD_KEY) if n_train > TREE_ROWS else train
+    model = trees.fit(vector.transform(dealt))
     model.write().save(f"{out_dir}/boosted-trees")
     scored = model.transform(vector.transform(ols_predict(test, ols_fit(train, POOLED_FEATURES, LABEL), POOLED_FEATURES, name="linear")))
     predicted, _ = materialize(scored.select(*RECORD_KEY, F.col(LABEL).alias("actual"), "linear", "nonlinear"), "predictions", f"{out_dir}/predictions")
