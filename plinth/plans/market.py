@@ -65,6 +65,8 @@ def filled_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPORT_KEY = ["month", "all_cities", "city", "all_bhk", "bhk_no"]
+#: Listings whose prices one task counts before they are shuffled; each counts for four rows of the report.
+REPORT_ROWS = 250_000
 
 
 def monthly_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +84,9 @@ def monthly_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = rows.groupBy("listing_id", "month").agg(F.max_by("_row", "updated_at").alias("_row")).select("month", "_row.*")
     unit_price = F.when(F.col("square_m") > 0, F.col("price_gbp") / F.col("square_m"))
     latest, _ = materialize(latest.select("month", "city", "bhk_no", "price_gbp", unit_price.alias("unit_price")), "monthly-listings")
+    # Files of this compact table hold very many rows.
+    if (n := latest.count()) > REPORT_ROWS:
+        latest = latest.repartition(max(n // REPORT_ROWS + 1, spark.sparkContext.defaultParallelism))
 
     def level(all_cities: bool, all_bhk: bool) -> Column:
         city, rooms = (F.lit(None) if every else F.col(c) for c, every in (("city", all_cities), ("bhk_no", all_bhk)))
