@@ -37,11 +37,21 @@ def with_text(lines: DataFrame) -> DataFrame:
     return lines.withColumn("text", strip_final_cr("line"))
 
 
+_FIELD = r'(?:[^",]++|"[^"]*+")*+'
+_RECORD = rf"\A({_FIELD}(?:,{_FIELD}){{{RECORD_FIELDS - 1}}})"
+
+
 def record_of(text: Column) -> Column:
     """The first twelve fields of a line joined by commas (quotes kept); null when the line
-    has fewer than twelve fields."""
+    has fewer than twelve fields.
+
+    Where quotes are paired, as nearly always, one pass from the start finds the fields. Other lines
+    are split from their end, which looks through the rest of the line at each comma.
+    """
     fields = split_csv_fields(text)
-    return F.when(F.size(fields) >= RECORD_FIELDS, F.array_join(F.slice(fields, 1, RECORD_FIELDS), ","))
+    split = F.when(F.size(fields) >= RECORD_FIELDS, F.array_join(F.slice(fields, 1, RECORD_FIELDS), ","))
+    paired = (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 0
+    return F.when(paired, F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))).otherwise(split)
 
 
 def raw_records(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ one stands for stay where they are; their owner decides how long to keep them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 #: A part is taken in when it has at most this many times the rows of those after it.
 SIMILAR = 2
+_PART = re.compile(r"/version=(\d+)/since=(\d+)/[^/]*$")
 
 
 def _live_parts(spark: SparkSession, path: str, before: int | None) -> tuple[DataFrame | None, list[tuple[int, int, int]]]:
@@ -30,14 +32,15 @@ def _live_parts(spark: SparkSession, path: str, before: int | None) -> tuple[Dat
         if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None, []
-    # One row for each merge, counted from the files' footers.
-    parts = stored.groupBy("version", "since").agg(F.count(F.lit(1)).alias("n")).collect()
-    live = []
-    for version, since, n in sorted(map(tuple, parts), reverse=True):
+    # The folder names tell which parts count; only the footers of those are read.
+    found = {tuple(map(int, _PART.search(file).groups())) for file in stored.inputFiles()}
+    since_of = {}
+    for version, since in sorted(found, reverse=True):
         if before is None or version < before:
-            live.append((version, since, n))
-            before = since
-    return stored, live
+            since_of[version] = before = since
+    rows = stored.where(F.col("version").isin(list(since_of))).groupBy("version").agg(F.count(F.lit(1)).alias("n"))
+    sizes = dict(map(tuple, rows.collect()))
+    return stored, [(version, since, sizes[version]) for version, since in since_of.items() if version in sizes]
 
 
 def _together(stored: DataFrame, parts: list[tuple[int, int, int]]) -> DataFrame:

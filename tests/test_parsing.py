@@ -3,6 +3,8 @@ build, against a brute-force character scanner."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +119,13 @@ def test_prepared_lines_from_hand_written_files(spark, tmp_path):
     assert abs(got[0][-1] - 100_000) < 1e-6
     assert got[1] == (4, None, None, None, None, True, True, None, None, None, None, None)
     assert sorted(r.line_no for r in rejected.collect()) == [5, 6]
+
+
+def test_records_equal_split_lines(spark):
+    """Paired and unpaired quotes, line breaks and empty fields, made up at random for the test."""
+    rng = random.Random(3)
+    lines = ["".join(rng.choice(',,,,,,"a\n é') for _ in range(rng.randrange(60))) for _ in range(3000)] + ODD_LINES
+    df = spark.createDataFrame([(line,) for line in lines], "line string").select("line", raw_lines.record_of(F.col("line")).alias("record"))
+    for line, record in df.collect():
+        fields = brute_split(line)
+        assert record == (",".join(fields[:12]) if len(fields) >= 12 else None)
