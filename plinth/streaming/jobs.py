@@ -6,7 +6,7 @@ checkpoint folder, and writes its output under an output folder:
 * ingest and the blank-field scan write the rows of each micro-batch once;
 * the duplicate report, current listings and daily counts merge each batch into a stored table
   with one row per key (``plinth.sources.keyed``);
-* distinct lines are appended by the batch that first sees them, which the state store knows.
+* distinct lines are appended by the batch that first sees them, which the lines written before tell.
 
 A batch replayed after a failure replaces its own output. A restart with the same checkpoint
 folder resumes after the last committed batch.
@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plinth.operators.joins import BROADCAST_ROW_LIMIT, join_small
 from plinth.operators.quality import find_empty_cells
 from plinth.plans.models import current_versions
 from plinth.plans.raw_lines import VALIDATED_COLUMNS, raw_records, validate_lines, with_text
 from plinth.sources.keyed import merge_keyed, read_keyed
 
 LATE_AFTER_DAYS = 3
+#: Distinct lines of a batch that are written to one file.
+LINES_PER_FILE = 100_000
 
 
 def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
@@ -85,32 +88,38 @@ def read_empty_fields(spark: SparkSession, out_dir: str) -> DataFrame:
 # Distinct lines
 
 
+def _seen_before(first: DataFrame, n: int, stored: DataFrame) -> DataFrame:
+    """The ``line`` of stored rows that the ``n`` rows of ``first`` hold too, and a few more.
+
+    Stored rows stay where they are: only hashes of the new lines are sent to them.
+    """
+    hashes = first.select(F.xxhash64("line").alias("_hash"))
+    # One integer a row: a few tens of MB at most are broadcast, more is joined by a shuffle.
+    small = F.broadcast(hashes) if n <= 3 * BROADCAST_ROW_LIMIT else hashes
+    return stored.select("line", F.xxhash64("line").alias("_hash")).join(small, "_hash", "left_semi").select("line")
+
+
 def start_distinct_lines(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each distinct line to ``{out_dir}/lines`` once, in the batch that first sees it,
     with its first occurrence there in (received_at, file_name, line_no) order.
 
-    The state holds the time of the batch that first saw each line. ``current_timestamp`` is one
-    value throughout a batch and is kept when the batch is replayed, so a line is new exactly
-    when that time is the batch's own.
+    The lines that earlier batches wrote are the set of seen lines, so a batch writes only what is
+    new, and nothing has to be kept in memory between batches.
     """
-    first = (
-        with_text(lines)
-        .withColumn("_at", F.current_timestamp())
-        .groupBy(F.col("text").alias("line"))
-        .agg(
-            F.min(F.struct("received_at", "file_name", "line_no")).alias("_first"),
-            F.min("_at").alias("_first_at"),
-            F.max("_at").alias("_last_at"),
-        )
-    )
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        new = df.where(F.col("_first_at") == F.col("_last_at")).select(
-            "line", F.col("_first.file_name").alias("first_file"), F.col("_first.line_no").alias("first_line_no")
-        )
-        _write_epoch(new, f"{out_dir}/lines", epoch_id)
-
-    return _start(first.writeStream.outputMode("update").foreachBatch(batch), checkpoint, available_now)
+        first = df.groupBy(F.col("text").alias("line")).agg(F.min(F.struct("received_at", "file_name", "line_no")).alias("_first"))
+        first = first.select("line", F.col("_first.file_name").alias("first_file"), F.col("_first.line_no").alias("first_line_no"))
+        first.persist()
+        new, n = first, first.count()
+        if epoch_id:
+            stored = df.sparkSession.read.schema(first.schema).parquet(f"{out_dir}/lines").where(F.col("epoch") < epoch_id)
+            new = join_small(first, _seen_before(first, n, stored), ["line"], "left_anti")
+        # Every later batch opens these files, so they are few.
+        _write_epoch(new.coalesce(n // LINES_PER_FILE + 1), f"{out_dir}/lines", epoch_id)
+        first.unpersist()
+
+    return _start(with_text(lines).writeStream.foreachBatch(batch), checkpoint, available_now)
 
 
 def read_distinct_lines(spark: SparkSession, out_dir: str) -> DataFrame:
