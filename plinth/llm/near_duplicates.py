@@ -366,6 +366,17 @@ def _linked_components(members: DataFrame, links_within: Callable[[DataFrame], D
     return components if slots.isEmpty() else connected_components(links.union(links_within(slots)))
 
 
+def _without(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """``texts`` but for the rows that ``copies`` names by ``id`` and ``content``.
+
+    The texts stay where they are unless there are very many copies. Rows with equal ids are told apart by
+    a 64-bit hash of their content.
+    """
+    marks = copies.select("id", F.xxhash64("content").alias("mark")).distinct()
+    small = F.broadcast(marks) if copies.count() <= BROADCAST_ROW_LIMIT else marks
+    return texts.withColumn("mark", F.xxhash64("content")).join(small, ["id", "mark"], "left_anti").drop("mark")
+
+
 def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``n_shingles`` and ``component_id`` for every row of ``df``, next to its id.
 
@@ -381,7 +392,7 @@ def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text: str =
     rows, _ = materialize(texts.select("id", "content", worded.alias("worded")), "contents")
     first = rows.groupBy("content").agg(F.min("id").alias("first"))
     copies, _ = materialize(rows.join(first, "content").filter("id != first"), "copies")
-    single = texts.join(copies.select("id", "content").distinct(), ["id", "content"], "left_anti")
+    single = _without(texts, copies)
 
     frequent = _frequent_keys(single, rows.count())
     keyed, _ = materialize(_with_keys(single, frequent), "segment-keys")

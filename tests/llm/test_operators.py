@@ -274,3 +274,18 @@ def test_directory_with_64_bit_fields(monkeypatch):
         package.writestr("second", "b" * 50)
     found = archives.read_directory(file, len(file.getvalue()))
     assert {k: file.getvalue()[a : a + n] for k, (a, n) in found.items()} == {"first": b"a" * 40, "second": b"b" * 50}
+
+
+@pytest.mark.parametrize("limit", [10, 0])
+def test_texts_stay_in_place_when_few_copies_are_left_out(spark, monkeypatch, limit):
+    monkeypatch.setattr(near_duplicates, "BROADCAST_ROW_LIMIT", limit)
+    texts = spark.createDataFrame([(1, b"x", "x"), (2, b"x", "x"), (2, b"y", "y"), (None, b"x", "x")], "id bigint, content binary, text string")
+    copies = spark.createDataFrame([(2, b"x", 1)] * 2, "id bigint, content binary, first bigint")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = near_duplicates._without(texts, copies)
+        assert sorted(map(tuple, left.select("id", "text").collect()), key=repr) == [(1, "x"), (2, "y"), (None, "x")]
+        plan = left._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ("BroadcastHashJoin" in plan) == (limit > 0)
