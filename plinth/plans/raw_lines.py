@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plinth.functions.text import (
     empty_to_null,
+    has_paired_quotes,
     is_decimal_text,
     is_flag_text,
     is_integer_text,
@@ -50,8 +51,7 @@ def record_of(text: Column) -> Column:
     """
     fields = split_csv_fields(text)
     split = F.when(F.size(fields) >= RECORD_FIELDS, F.array_join(F.slice(fields, 1, RECORD_FIELDS), ","))
-    paired = (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 0
-    return F.when(paired, F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))).otherwise(split)
+    return F.when(has_paired_quotes(text), F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))).otherwise(split)
 
 
 def raw_records(lines: DataFrame) -> DataFrame:
@@ -197,13 +197,17 @@ def _field(i: int) -> Column:
     return unquote_field(F.try_element_at(F.col("_f"), F.lit(i + 1)))
 
 
-def validation_reason(fields: str = "_f") -> Column:
+def _value(i: int) -> Column:
+    return F.try_element_at(F.col("_values"), F.lit(i + 1))
+
+
+def validation_reason(fields: str = "_values") -> Column:
     """First failing check of a data line, null when it is valid: ``field_count`` (not
     twelve fields), ``flag`` (fields 1, 2, 6, 7 not 0 or 1), ``bhk_no`` (field 3 not an
     integer), ``number`` (fields 5, 9, 10, 11 not decimal numbers)."""
-    flags_ok = is_flag_text(_field(1)) & is_flag_text(_field(2)) & is_flag_text(_field(6)) & is_flag_text(_field(7))
-    bhk_ok = is_integer_text(_field(3)) & _field(3).try_cast("int").isNotNull()
-    nums_ok = is_decimal_text(_field(5)) & is_decimal_text(_field(9)) & is_decimal_text(_field(10)) & is_decimal_text(_field(11))
+    flags_ok = is_flag_text(_value(1)) & is_flag_text(_value(2)) & is_flag_text(_value(6)) & is_flag_text(_value(7))
+    bhk_ok = is_integer_text(_value(3)) & _value(3).try_cast("int").isNotNull()
+    nums_ok = is_decimal_text(_value(5)) & is_decimal_text(_value(9)) & is_decimal_text(_value(10)) & is_decimal_text(_value(11))
     return (
         F.when(F.size(F.col(fields)) != RECORD_FIELDS, F.lit("field_count"))
         .when(~flags_ok, F.lit("flag"))
@@ -216,24 +220,27 @@ def typed_fields() -> list[Column]:
     """The twelve raw fields typed: texts unquoted with empty as null, flags and rooms as
     int, area, coordinates and price as double."""
     return [
-        empty_to_null(_field(0)).alias("posted_by"),
-        _field(1).try_cast("int").alias("under_construction"),
-        _field(2).try_cast("int").alias("rera"),
-        _field(3).try_cast("int").alias("bhk_no"),
-        empty_to_null(_field(4)).alias("bhk_or_rk"),
-        _field(5).try_cast("double").alias("square_ft"),
-        _field(6).try_cast("int").alias("ready_to_move"),
-        _field(7).try_cast("int").alias("resale"),
-        empty_to_null(_field(8)).alias("address"),
-        _field(9).try_cast("double").alias("longitude"),
-        _field(10).try_cast("double").alias("latitude"),
-        _field(11).try_cast("double").alias("price_lacs"),
+        empty_to_null(_value(0)).alias("posted_by"),
+        _value(1).try_cast("int").alias("under_construction"),
+        _value(2).try_cast("int").alias("rera"),
+        _value(3).try_cast("int").alias("bhk_no"),
+        empty_to_null(_value(4)).alias("bhk_or_rk"),
+        _value(5).try_cast("double").alias("square_ft"),
+        _value(6).try_cast("int").alias("ready_to_move"),
+        _value(7).try_cast("int").alias("resale"),
+        empty_to_null(_value(8)).alias("address"),
+        _value(9).try_cast("double").alias("longitude"),
+        _value(10).try_cast("double").alias("latitude"),
+        _value(11).try_cast("double").alias("price_lacs"),
     ]
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Every data line with ``reason`` (null when accepted) and its typed fields."""
-    p = parsed_lines(lines).withColumn("reason", validation_reason())
+    # Each field is unquoted once here. Within every check and cast that reads it, the generated code
+    # would grow past the size that the JVM compiles.
+    p = parsed_lines(lines).withColumn("_values", F.transform("_f", unquote_field))
+    p = p.withColumn("reason", validation_reason())
     return p.select("file_name", "line_no", "received_at", "line", "text", "reason", *typed_fields())
 
 

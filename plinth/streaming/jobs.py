@@ -51,7 +51,7 @@ def start_listing_ingest(lines: DataFrame, out_dir: str, checkpoint: str, availa
     their reason to ``{out_dir}/quarantine``."""
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        checked = validate_lines(df).cache()
+        checked = validate_lines(df).drop("text").cache()
         _write_epoch(checked.where(F.col("reason").isNull()).select(*VALIDATED_COLUMNS), f"{out_dir}/listings", epoch_id)
         _write_epoch(
             checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),

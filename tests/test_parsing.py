@@ -4,6 +4,7 @@ build, against a brute-force character scanner."""
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,12 @@ def test_split_matches_brute_force(odd):
         assert list(r["f"]) == brute_split(text)
 
 
+def test_split_of_very_many_quoted_parts(spark):
+    parts = '""' * 50_000
+    df = spark.createDataFrame([(f"a,{parts},b",)], "line string")
+    assert list(df.select(split_csv_fields("line").alias("f")).first()["f"]) == ["a", parts, "b"]
+
+
 def test_unquote_and_blank(spark):
     df = spark.createDataFrame([('"a ""b"""',), ('""',), ('"',), ("\t ",), ("x",)], "f string")
     got = df.select(unquote_field("f").alias("u"), is_blank("f").alias("b")).collect()
@@ -81,6 +88,13 @@ def test_validation_reasons(odd):
     assert 7 not in got and 11 not in got  # empty line and header are skipped
 
 
+def test_validation_is_small_enough_to_be_compiled(odd, capsys):
+    # The JVM only interprets methods of more than 8000 bytes, which takes several times longer.
+    raw_lines.validate_lines(odd).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_empty_cells_of_odd_lines(odd):
     cells = raw_lines.find_empty_cells(raw_lines.with_text(odd), "text", ["line_no"]).collect()
     got = sorted((r["line_no"], r["column_index"]) for r in cells)
